@@ -60,9 +60,9 @@ def rebuild_on_drift(df: DataFrame, path: str, date_column: str | None = None) -
 
 # ---------------------------------------------------------------- full refresh
 
-def full_refresh(df: DataFrame, path: str, date_column: str | None = None) -> int:
+def full_refresh(df: DataFrame, path: str, date_column: str | None = None) -> bool:
     """Replace all rows with ``df``, keeping the stored column order; an empty ``df``
-    leaves the table unchanged. Returns the rows written."""
+    leaves the table unchanged. Returns whether it wrote."""
     spark = df.sparkSession
     stored = wh.stored_schema(spark, path)
     if stored is not None and not schema_drifted(df.schema, stored):
@@ -145,35 +145,37 @@ def dedupe_batch(batch: DataFrame, keys: Sequence[str], order: str | None) -> Da
 
 
 def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: str | None = None,
-           date_column: str | None = None) -> int:
+           date_column: str | None = None) -> None:
     """Insert new keys and replace existing ones whole with the batch row; never delete.
 
     NULL keys are rejected. Several batch rows for one key keep the greatest
     ``order``. On a table partitioned by the day of ``date_column`` only the
     days holding an old version of a batch key, and the batch's own days, are
     rewritten. A missing table is created from the batch. Rerunning the same
-    batch leaves the same table. Returns the rows written.
+    batch leaves the same table.
     """
     spark = batch.sparkSession
     reject_null_keys(batch, keys)
     batch = dedupe_batch(batch, keys, order)
     if not wh.table_exists(spark, path):
         if date_column:
-            return wh.replace_table(partitioned(batch, date_column), path, DAY)
-        return wh.replace_table(batch, path)
+            wh.replace_table(partitioned(batch, date_column), path, DAY)
+        else:
+            wh.replace_table(batch, path)
+        return
     target = wh.read_table(spark, path, keep_partition=True)
     batch = batch.select(*[c for c in target.columns if c != DAY])
     if wh.partition_column(spark, path) != DAY:
-        return wh.replace_table(merge_by_key(target, batch, keys), path)
+        wh.replace_table(merge_by_key(target, batch, keys), path)
+        return
     batch = partitioned(batch, date_column)
     batch_keys = batch.select(*keys).distinct()
     # Days holding an old version of a batch key, plus the batch's own days; only
     # partition values reach the driver. Those days are rewritten whole: their
     # rows that the batch does not replace, plus the batch.
-    touched = sorted(set(_days_of(target.join(batch_keys, list(keys), "left_semi"))) | set(_days_of(batch)),
-                     key=lambda d: (d is None, d))
+    touched = _days_of(target.join(batch_keys, list(keys), "left_semi").select(DAY).unionByName(batch.select(DAY)))
     kept = target.where(_day_in(touched)).join(batch_keys, list(keys), "left_anti")
-    return wh.replace_days(kept.unionByName(batch), path, DAY, days=touched)
+    wh.replace_days(kept.unionByName(batch), path, DAY, days=touched)
 
 
 def _day_in(days: Sequence[dt.date | None]):
@@ -186,7 +188,7 @@ def _day_in(days: Sequence[dt.date | None]):
 
 # ---------------------------------------------------------------- marts by day
 
-def backfill(model: DataFrame, path: str, column: str, run_date: dt.date | str) -> int:
+def backfill(model: DataFrame, path: str, column: str, run_date: dt.date | str) -> bool:
     """Rebuild the table from the model's first date through the run date in one job.
 
     Rows with a NULL or later date are not loaded.
@@ -201,7 +203,8 @@ def backfill(model: DataFrame, path: str, column: str, run_date: dt.date | str)
 def refresh_lookback(model: DataFrame, path: str, column: str, run_date: dt.date | str,
                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> int:
     """Replace the days from run date minus ``lookback_days`` through the run date with the
-    model's rows of those days; days left without rows end empty, other days are untouched."""
+    model's rows of those days; days left without rows end empty, other days are untouched.
+    Returns the number of day partitions replaced or emptied."""
     d = as_date(run_date)
     start = d - dt.timedelta(days=lookback_days)
     window = partitioned(model.where(on_days(column, start, d)), column)
@@ -251,15 +254,15 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS)
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
-def replace_newest(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> int:
+def replace_newest(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``batch`` (one row per key) in a replica laid out by key hash, replacing
     the stored row of each of its keys. Keys compare NULL-safely, so a NULL key is
-    a key like any other. Only the buckets of the batch's keys are rewritten.
-    Returns the rows written."""
+    a key like any other. Only the buckets of the batch's keys are rewritten."""
     spark = batch.sparkSession
     batch = bucketed(batch, keys, buckets)
     if not wh.table_exists(spark, path):
-        return wh.replace_table(batch, path, BUCKET)
+        wh.replace_table(batch, path, BUCKET)
+        return
     target = wh.read_table(spark, path, keep_partition=True)
     touched = [str(r[0]) for r in batch.select(BUCKET).distinct().collect()]
     t, b = target.alias("t"), batch.select(BUCKET, *keys).alias("b")
@@ -267,4 +270,31 @@ def replace_newest(batch: DataFrame, path: str, keys: Sequence[str], buckets: in
     for k in keys:
         cond = cond & F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}"))
     kept = t.where(F.col(f"t.{BUCKET}").isin([int(v) for v in touched])).join(b, cond, "left_anti")
-    return wh.replace_partitions(kept.unionByName(batch.select(*target.columns)), path, BUCKET, values=touched)
+    wh.replace_partitions(kept.unionByName(batch.select(*target.columns)), path, BUCKET, values=touched)
+
+
+def upsert_split(batch: DataFrame, path: str, keys: Sequence[str], order: str | None = None) -> tuple[bool, int]:
+    """Keyed upsert of an extract into an unpartitioned table, in two steps: rows of new
+    keys are appended, then rows of existing keys replace theirs whole. Never deletes.
+
+    NULL keys are rejected; several rows for one key keep the greatest
+    ``order``. A missing table is created from the batch. Returns whether rows
+    were appended and how many rows were replaced; rerunning the same batch
+    changes nothing.
+    """
+    from innsure.operators.relational import existing_rows, new_rows
+
+    spark = batch.sparkSession
+    reject_null_keys(batch, keys)
+    batch = dedupe_batch(batch, keys, order)
+    if not wh.table_exists(spark, path):
+        return wh.replace_table(batch, path), 0
+    target = wh.read_table(spark, path)
+    batch = batch.select(*target.columns)
+    appended = wh.append_rows(new_rows(batch, target, keys), path)
+    current = wh.read_table(spark, path)
+    existing = existing_rows(batch, target, keys)
+    replaced = existing.count()
+    if replaced:
+        wh.replace_table(merge_by_key(current, existing, keys), path)
+    return appended, replaced

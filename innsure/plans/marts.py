@@ -26,7 +26,9 @@ from innsure.plans.views import (Lookups, booking_attributes, claims_payout_rows
                                  live_policies, payments_by_policy, user_links_by_policy)
 from innsure.sources.tables import SourceTables
 
-_NULL_TEXT = typed_constant(None, "string")
+
+def _null_text():
+    return typed_constant(None, "string")
 
 
 def _policy_frame(src: SourceTables, lookups: Lookups, markers: Sequence[str]) -> DataFrame:
@@ -80,13 +82,13 @@ def mart_claims(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKERS
             .join(_covered_users(src), "policy_id", "left")
             .join(payments_by_policy(live, src.transaction_histories), "policy_id", "left"))
     return rows.select(
-        F.col("number").alias("policy_number"), "transaction_id", _NULL_TEXT.alias("refno"),
+        F.col("number").alias("policy_number"), "transaction_id", _null_text().alias("refno"),
         F.col("booking_date").alias("purchase_time"), F.col("created_at").alias("policy_activation_time"),
         F.col("start_date").alias("policy_started_time"), F.col("end_date").alias("policy_expired_time"),
         "partner_id", "partner_name", F.lit("Partnership API").alias("channel"),
         F.lit("Accomodation").alias("category_lob"), F.col("insurance_partner_id").alias("insurance_id"),
         "insurance_name", F.col("booking_date").alias("recon_time"), F.col("covered_user_id").alias("user_id"),
-        "policy_id", _NULL_TEXT.alias("invoice_id"), _NULL_TEXT.alias("invoice_number"),
+        "policy_id", _null_text().alias("invoice_id"), _null_text().alias("invoice_number"),
         F.col("code").alias("partner_transaction_id"),
         gross_premium("product_price", "room", "days").alias("gwp"),
         "claim_id", "claim_number", F.col("claim_created_at").alias("claim_submission_time"),
@@ -168,16 +170,16 @@ def mart_revised(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKER
             .join(payments_by_policy(live, src.transaction_histories), "policy_id", "left"))
     zero = F.lit(0)
     return rows.select(
-        F.col("number").alias("policy_number"), "transaction_id", _NULL_TEXT.alias("refno"),
+        F.col("number").alias("policy_number"), "transaction_id", _null_text().alias("refno"),
         F.col("booking_date").alias("policy_purchase_time"), F.col("created_at").alias("policy_activation_time"),
         F.col("start_date").alias("policy_started_time"), F.col("end_date").alias("policy_expired_time"),
         F.col("status").alias("policy_status"), "partner_id", "partner_name",
         F.lit("Partnership API").alias("channel"), F.lit("Travel").alias("client_category"),
         F.lit("Accomodation").alias("product_category"), F.lit("Accomodation").alias("product_group"),
         F.col("insurance_partner_id").alias("insurance_id"), "insurance_name",
-        F.col("covered_user_id").alias("user_id"), "policy_id", _NULL_TEXT.alias("invoice_id"),
-        _NULL_TEXT.alias("invoice_number"), F.col("code").alias("partner_transaction_id"), "payment_type",
-        _NULL_TEXT.alias("payment_bank"), "currency", "country",
+        F.col("covered_user_id").alias("user_id"), "policy_id", _null_text().alias("invoice_id"),
+        _null_text().alias("invoice_number"), F.col("code").alias("partner_transaction_id"), "payment_type",
+        _null_text().alias("payment_bank"), "currency", "country",
         total.alias("gwp_local"), to_usd(total, "country_id", usd_rules).alias("gwp_usd"),
         zero.alias("nwp_local"), zero.alias("nwp_usd"), zero.alias("total_commission_local"),
         zero.alias("total_commission_usd"), zero.alias("total_commission_to_partner_local"),

@@ -61,33 +61,37 @@ def conform_replica(df: DataFrame) -> DataFrame:
     return format_temporals(mask_sensitive(df))
 
 
-def replicate_full(source: DataFrame, replica: str) -> int:
+def replicate_full(source: DataFrame, replica: str) -> bool:
     """Replace the replica with the conformed source; an empty source leaves it as it was.
 
-    Returns the rows written (0 when skipped).
+    Returns whether it wrote.
     """
     return wh.replace_table(conform_replica(source), replica)
 
 
-def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_date: dt.date | str) -> int:
+def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_date: dt.date | str) -> bool:
     """Merge the run day's rows into the replica, newest version per key.
 
     Only the run day's rows are read. A replica that is missing or drifted is
-    rebuilt from every source row dated up to the run date. Returns the rows
-    written (0 when the day has none).
+    rebuilt from every source row dated up to the run date. Returns whether it
+    wrote (not when the day has no rows).
     """
     spark = source.sparkSession
     d = as_date(run_date)
-    conformed = conform_replica(source)
-    if mt.schema_drifted(conformed.schema, wh.stored_schema(spark, replica)) and wh.table_exists(spark, replica):
-        history = conformed.where(F.col(spec.date_column) < F.lit(
+    # The newest version is chosen on the source's own times, before they are
+    # cut to seconds, so versions within one second never tie.
+    if wh.table_exists(spark, replica) and mt.schema_drifted(conform_replica(source).schema,
+                                                              wh.stored_schema(spark, replica)):
+        history = source.where(F.col(spec.date_column) < F.lit(
             dt.datetime.combine(d + dt.timedelta(days=1), dt.time())))
-        newest = mt.dedupe_batch(history, spec.keys, spec.date_column)
+        newest = conform_replica(mt.dedupe_batch(history, spec.keys, spec.date_column))
         return wh.replace_table(mt.partitioned(newest, spec.date_column), replica, mt.DAY)
-    batch = scan_table_day(conformed, spec.date_column, d)
+    batch = scan_table_day(source, spec.date_column, d)
     if batch.isEmpty():
-        return 0
-    return mt.upsert(batch, replica, spec.keys, order=spec.date_column, date_column=spec.date_column)
+        return False
+    newest = conform_replica(mt.dedupe_batch(batch, spec.keys, spec.date_column))
+    mt.upsert(newest, replica, spec.keys, date_column=spec.date_column)
+    return True
 
 
 def replica_path(warehouse: str, table: str) -> str:
@@ -95,7 +99,7 @@ def replica_path(warehouse: str, table: str) -> str:
 
 
 def replicate_table(spark: SparkSession, source_root: str, warehouse: str, spec: ReplicationSpec,
-                    run_date: dt.date | str) -> int:
+                    run_date: dt.date | str) -> bool:
     source = read_source(spark, source_root, spec.table)
     replica = replica_path(warehouse, spec.table)
     if spec.date_column is None:

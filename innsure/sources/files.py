@@ -41,11 +41,11 @@ def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
             .json(path))
 
 
-def load_ndjson(spark: SparkSession, path: str, target: str) -> int:
+def load_ndjson(spark: SparkSession, path: str, target: str) -> bool:
     """Bulk-append staged JSON lines to a stored table, read with the table's schema.
 
     A malformed line fails the whole load and leaves the table as it was.
-    Returns the rows appended.
+    Returns whether rows were appended.
     """
     schema = wh.stored_schema(spark, target)
     if schema is None:
@@ -58,6 +58,6 @@ def load_ndjson(spark: SparkSession, path: str, target: str) -> int:
         spark.conf.set("spark.sql.caseSensitive", spark_conf)
 
 
-def write_chunked(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> int:
+def write_chunked(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> bool:
     """Write a table whose files hold at most ``rows_per_file`` rows each."""
     return wh.replace_table(df, path, max_records_per_file=rows_per_file)

@@ -124,25 +124,26 @@ def with_day_partition(df: DataFrame, source_col: str, partition_col: str) -> Da
     return df.withColumn(partition_col, F.to_date(F.col(source_col)))
 
 
-def _stage(df: DataFrame, path: str, partition_col: str | None, max_records_per_file: int | None = None) -> str:
-    staging = _sibling(path, "staging")
-    writer = df.write.mode("error")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+def _stage(df: DataFrame, staging: str, partition_col: str | None,
+           max_records_per_file: int | None = None) -> None:
     if partition_col:
         # Rebalance by day: few files per day, and adaptive execution splits a
         # peak day over several tasks instead of giving it to one.
         df = df.hint("rebalance", partition_col)
-        writer = df.write.mode("error").partitionBy(partition_col)
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer = df.write.mode("error")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(staging)
-    return staging
 
 
-def _count_staged(spark: SparkSession, staging: str, schema: T.StructType) -> int:
-    # Parquet footers answer a plain count; no row data is read.
-    return spark.read.schema(schema).parquet(staging).count()
+def _staged_rows_exist(spark: SparkSession, staging: str, schema: T.StructType,
+                       partition_col: str | None) -> bool:
+    if partition_col:
+        # Spark creates a partition folder only for a partition that received rows.
+        return any(d.startswith(f"{partition_col}=") for d in HadoopFS(spark, staging).list_dirs(staging))
+    return not spark.read.schema(schema).parquet(staging).isEmpty()
 
 
 def _value_of(folder: str) -> str | None:
@@ -151,19 +152,19 @@ def _value_of(folder: str) -> str | None:
 
 
 def replace_table(df: DataFrame, path: str, partition_col: str | None = None,
-                  max_records_per_file: int | None = None) -> int:
+                  max_records_per_file: int | None = None) -> bool:
     """Replace a table's definition and rows with ``df`` (which may read the table itself).
 
-    Returns the rows written. An empty ``df`` leaves the table as it was and returns 0.
-    ``df`` must already carry ``partition_col`` when one is given.
+    Returns whether it wrote: an empty ``df`` leaves the table as it was and
+    returns False. ``df`` must already carry ``partition_col`` when one is given.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
-    staging = _stage(df, path, partition_col, max_records_per_file)
+    staging = _sibling(path, "staging")
     try:
-        rows = _count_staged(spark, staging, df.schema)
-        if rows == 0:
-            return 0
+        _stage(df, staging, partition_col, max_records_per_file)
+        if not _staged_rows_exist(spark, staging, df.schema, partition_col):
+            return False
         fs.write_text(f"{staging}/{SCHEMA_FILE}", _meta(df.schema, partition_col))
         retired = None
         if fs.exists(path):
@@ -172,7 +173,7 @@ def replace_table(df: DataFrame, path: str, partition_col: str | None = None,
         fs.rename(staging, path)
         if retired:
             fs.delete_own(retired)
-        return rows
+        return True
     finally:
         if fs.exists(staging):
             fs.delete_own(staging)
@@ -188,17 +189,18 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     name, None for NULL) is listed in ``values`` or lies in ``value_range``
     (inclusive, compared as text), which ends empty when ``df`` has no rows
     for it. Other partitions are untouched. The stored table must exist and be
-    partitioned by ``partition_col``. Returns the rows written.
+    partitioned by ``partition_col``. Returns the number of partitions replaced
+    or emptied.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
     if partition_column(spark, path) != partition_col:
         raise ValueError(f"{path} is not a table partitioned by {partition_col}")
-    staging = _stage(df, path, partition_col)
+    staging = _sibling(path, "staging")
     retired = _sibling(path, "retired")
     wanted = set(values or ())
     try:
-        rows = _count_staged(spark, staging, df.schema)
+        _stage(df, staging, partition_col)
         prefix = f"{partition_col}="
         staged = {d for d in fs.list_dirs(staging) if d.startswith(prefix)}
         existing = {d for d in fs.list_dirs(path) if d.startswith(prefix)}
@@ -215,7 +217,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
             fs.rename(f"{staging}/{folder}", f"{path}/{folder}")
         for folder in sorted(listed - staged):
             fs.rename(f"{path}/{folder}", f"{retired}/{folder}")
-        return rows
+        return len(staged | listed)
     finally:
         for own in (staging, retired):
             if fs.exists(own):
@@ -238,8 +240,9 @@ def create_empty_table(spark: SparkSession, schema: T.StructType, path: str,
     fs.write_text(f"{path.rstrip('/')}/{SCHEMA_FILE}", _meta(schema, partition_col))
 
 
-def append_rows(df: DataFrame, path: str) -> int:
-    """Append rows to an existing unpartitioned table; no-op and 0 on empty input.
+def append_rows(df: DataFrame, path: str) -> bool:
+    """Append rows to an existing unpartitioned table; returns False (and does nothing) on
+    empty input.
 
     New files are committed by Spark's output committer into the table folder.
     """
@@ -247,15 +250,15 @@ def append_rows(df: DataFrame, path: str) -> int:
     schema = stored_schema(spark, path)
     if schema is None:
         raise FileNotFoundError(f"no table at {path}")
-    staging = _stage(df.to(schema), path, None)
+    staging = _sibling(path, "staging")
     fs = HadoopFS(spark, path)
     try:
-        rows = _count_staged(spark, staging, schema)
-        if rows == 0:
-            return 0
+        _stage(df.to(schema), staging, None)
+        if not _staged_rows_exist(spark, staging, schema, None):
+            return False
         for name in _data_files(spark, staging):
             fs.rename(f"{staging}/{name}", f"{path.rstrip('/')}/{name}")
-        return rows
+        return True
     finally:
         if fs.exists(staging):
             fs.delete_own(staging)
