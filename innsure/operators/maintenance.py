@@ -114,7 +114,7 @@ def drop_superseded(spark: SparkSession, path: str, keys: Sequence[str], column:
         return
     hit = target.where(on_day(column, day)).select(*keys).distinct()
     touched = _days_of(target.join(hit, list(keys), "left_semi"))
-    rows = target.where(_day_in(touched))
+    rows = wh.read_days(spark, path, touched)
     wh.replace_days(without_superseded(rows, keys, column, day), path, DAY, days=touched)
 
 
@@ -174,18 +174,10 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: str | None =
     # partition values reach the driver. Those days are rewritten whole: their
     # rows that the batch does not replace, plus the batch.
     touched = _days_of(target.join(batch_keys, list(keys), "left_semi").select(DAY).unionByName(batch.select(DAY)))
-    kept = target.where(_day_in(touched)).join(batch_keys, list(keys), "left_anti")
+    kept = wh.read_days(spark, path, touched).join(batch_keys, list(keys), "left_anti")
     wh.replace_days(kept.unionByName(batch), path, DAY, days=touched)
 
 
-def _day_in(days: Sequence[dt.date | None]):
-    real = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(real) if real else F.lit(False)
-    if None in days:
-        cond = cond | F.col(DAY).isNull()
-    return cond
-
-
 # ---------------------------------------------------------------- marts by day
 
 def backfill(model: DataFrame, path: str, column: str, run_date: dt.date | str) -> bool:
@@ -263,14 +255,14 @@ def replace_newest(batch: DataFrame, path: str, keys: Sequence[str], buckets: in
     if not wh.table_exists(spark, path):
         wh.replace_table(batch, path, BUCKET)
         return
-    target = wh.read_table(spark, path, keep_partition=True)
+    columns = wh.read_table(spark, path, keep_partition=True).columns
     touched = [str(r[0]) for r in batch.select(BUCKET).distinct().collect()]
-    t, b = target.alias("t"), batch.select(BUCKET, *keys).alias("b")
+    b = batch.select(BUCKET, *keys).alias("b")
     cond = F.col(f"t.{BUCKET}") == F.col(f"b.{BUCKET}")
     for k in keys:
         cond = cond & F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}"))
-    kept = t.where(F.col(f"t.{BUCKET}").isin([int(v) for v in touched])).join(b, cond, "left_anti")
-    wh.replace_partitions(kept.unionByName(batch.select(*target.columns)), path, BUCKET, values=touched)
+    kept = wh.read_partitions(spark, path, touched).alias("t").join(b, cond, "left_anti")
+    wh.replace_partitions(kept.unionByName(batch.select(*columns)), path, BUCKET, values=touched)
 
 
 def upsert_split(batch: DataFrame, path: str, keys: Sequence[str], order: str | None = None) -> tuple[bool, int]:

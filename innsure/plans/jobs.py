@@ -21,7 +21,8 @@ from innsure.operators.conform import (date_spine, exclude_patterns, filter_date
                                        mask_sensitive, null_sentinels, stamp_run_date)
 from innsure.plans import marts, views
 from innsure.plans.build import build_marts
-from innsure.plans.replication import (REPLICATION_SPECS, replica_path, replicate_all, replicate_table)
+from innsure.plans.replication import (REPLICATION_SPECS, replay_days, replica_path, replicate_all,
+                                       replicate_table)
 from innsure.sources import warehouse as wh
 from innsure.sources.files import read_ndjson, write_chunked, write_ndjson
 from innsure.sources.scans import catalog_columns, probe_nonempty, scan_table_day
@@ -285,10 +286,7 @@ def replay_daily_increments(spark: SparkSession, root: str, warehouse: str | Non
     each merge written before the next starts."""
     wh_root = _warehouse(spark, warehouse, "replay")
     spec = next(s for s in REPLICATION_SPECS if s.table == "claims")
-    day = first_day
-    while day <= last_day:
-        replicate_table(spark, root, wh_root, spec, day)
-        day += dt.timedelta(days=1)
+    replay_days(read_source(spark, root, "claims"), replica_path(wh_root, "claims"), spec, first_day, last_day)
     return wh.read_table(spark, replica_path(wh_root, "claims"))
 
 

@@ -129,3 +129,81 @@ def replicate_all(spark: SparkSession, source_root: str, warehouse: str, run_dat
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(one, specs))
     return spark.createDataFrame(results, "table_name string, load_mode string, rows bigint")
+
+
+def _previous_days(source: DataFrame, replica: str, spec: ReplicationSpec, first: dt.date,
+                   last: dt.date) -> dict[dt.date, list[dt.date | None]]:
+    """For each day in [first, last] with rows, the replica days that hold the previous
+    version of one of its keys when that day is applied (plus the day itself).
+
+    One job over the keys' version days; only (day, previous day) pairs of
+    partition values reach the driver, never keys.
+    """
+    from pyspark.sql import Window
+
+    spark = source.sparkSession
+    keys = list(spec.keys)
+    in_range = scan_days(source, spec.date_column, first, last)
+    versions = in_range.select(*keys, F.to_date(spec.date_column).alias("day")).distinct()
+    if wh.table_exists(spark, replica):
+        stored = wh.read_table(spark, replica, keep_partition=True).select(*keys, F.col(mt.DAY).alias("day"))
+        versions = versions.unionByName(stored.where(F.col("day") < F.lit(first)))
+    prev = F.lag("day").over(Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_first()))
+    pairs = (versions.select("day", prev.alias("prev"))
+             .where(F.col("day") >= F.lit(first)).select("day", "prev").distinct().collect())
+    plan: dict[dt.date, set] = {}
+    for r in pairs:
+        plan.setdefault(r.day, {r.day})
+        if r.prev is not None:
+            plan[r.day].add(r.prev)
+    return {d: sorted(v) for d, v in sorted(plan.items())}
+
+
+def scan_days(source: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
+    from innsure.functions.temporal import on_days
+    return source.where(on_days(column, first, last))
+
+
+def replay_days(source: DataFrame, replica: str, spec: ReplicationSpec, first: dt.date | str,
+                last: dt.date | str) -> int:
+    """Apply the daily increment of every day from ``first`` through ``last``, in order,
+    each day's merge committed before the next starts (so a stop resumes from the
+    next day). Returns the number of days applied.
+
+    One job writes all the range's increments (newest version per key and day,
+    conformed) as a day-partitioned table next to the replica; rows with a
+    NULL key fail it. One more job plans, per day, the replica days holding
+    the previous versions of its keys (:func:`_previous_days`). Each day is
+    then one staged write of just those days, reading only that day's
+    increment partition. Days without rows are skipped.
+    """
+    spark = source.sparkSession
+    first, last = as_date(first), as_date(last)
+    keys = list(spec.keys)
+    plan = _previous_days(source, replica, spec, first, last)
+    if not plan:
+        return 0
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    raw = scan_days(source, spec.date_column, first, last)
+    guarded = raw.withColumn(keys[0], F.when(null_key, F.raise_error(F.lit(
+        f"rows with a NULL key among {keys}"))).otherwise(F.col(keys[0])))
+    by_day = mt.partitioned(guarded, spec.date_column)
+    newest = mt.dedupe_batch(by_day, keys + [mt.DAY], spec.date_column)
+    increments = f"{replica.rstrip('/')}.increments-{first.isoformat()}-{last.isoformat()}"
+    wh.replace_table(conform_replica(newest), increments, mt.DAY)
+    fs = wh.HadoopFS(spark, increments)
+    try:
+        for day, touched in plan.items():
+            batch = wh.read_days(spark, increments, [day])
+            if not wh.table_exists(spark, replica):
+                wh.replace_table(batch, replica, mt.DAY)
+                continue
+            target = wh.read_days(spark, replica, touched)
+            kept = target.join(batch.select(*keys), keys, "left_anti")
+            wh.replace_days(kept.unionByName(batch.select(*target.columns)), replica, mt.DAY, days=touched,
+                            rebalance=False)
+    finally:
+        fs.delete_own(increments)
+    return len(plan)

@@ -115,6 +115,30 @@ def read_table(spark: SparkSession, path: str, keep_partition: bool = False) ->
     return df
 
 
+def read_partitions(spark: SparkSession, path: str, values: Iterable[str | None]) -> DataFrame:
+    """Read only the listed partitions of a stored table, keeping the partition column.
+
+    Only those partition folders are listed, so a step that touches a few days
+    of a table with years of day folders does not list all of them.
+    """
+    schema = stored_schema(spark, path)
+    part = partition_column(spark, path)
+    if schema is None or part is None:
+        raise FileNotFoundError(f"no partitioned table at {path}")
+    fs = HadoopFS(spark, path)
+    root = path.rstrip("/")
+    folders = [f"{root}/{part}={NULL_PARTITION if v is None else v}" for v in values]
+    folders = [f for f in folders if fs.exists(f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
+def read_days(spark: SparkSession, path: str, days: Iterable[dt.date | None]) -> DataFrame:
+    """:func:`read_partitions` for a table partitioned by a DATE column."""
+    return read_partitions(spark, path, [None if d is None else d.isoformat() for d in days])
+
+
 def _meta(schema: T.StructType, partition_col: str | None) -> str:
     return json.dumps({"schema": json.loads(schema.json()), "partition_col": partition_col})
 
@@ -125,8 +149,8 @@ def with_day_partition(df: DataFrame, source_col: str, partition_col: str) -> Da
 
 
 def _stage(df: DataFrame, staging: str, partition_col: str | None,
-           max_records_per_file: int | None = None) -> None:
-    if partition_col:
+           max_records_per_file: int | None = None, rebalance: bool = True) -> None:
+    if partition_col and rebalance:
         # Rebalance by day: few files per day, and adaptive execution splits a
         # peak day over several tasks instead of giving it to one.
         df = df.hint("rebalance", partition_col)
@@ -181,7 +205,7 @@ def replace_table(df: DataFrame, path: str, partition_col: str | None = None,
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
                        values: Iterable[str | None] | None = None,
-                       value_range: tuple[str, str] | None = None) -> int:
+                       value_range: tuple[str, str] | None = None, rebalance: bool = True) -> int:
     """Replace whole partitions of a stored table with the rows of ``df``.
 
     ``df`` carries ``partition_col``. Every partition present in ``df`` is
@@ -190,7 +214,8 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     (inclusive, compared as text), which ends empty when ``df`` has no rows
     for it. Other partitions are untouched. The stored table must exist and be
     partitioned by ``partition_col``. Returns the number of partitions replaced
-    or emptied.
+    or emptied. ``rebalance=False`` skips the shuffle that evens out file
+    sizes, for small rewrites of a few partitions.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
@@ -200,7 +225,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     retired = _sibling(path, "retired")
     wanted = set(values or ())
     try:
-        _stage(df, staging, partition_col)
+        _stage(df, staging, partition_col, rebalance=rebalance)
         prefix = f"{partition_col}="
         staged = {d for d in fs.list_dirs(staging) if d.startswith(prefix)}
         existing = {d for d in fs.list_dirs(path) if d.startswith(prefix)}
@@ -225,11 +250,11 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
 
 
 def replace_days(df: DataFrame, path: str, partition_col: str, days: Iterable[dt.date | None] | None = None,
-                 day_range: tuple[dt.date, dt.date] | None = None) -> int:
+                 day_range: tuple[dt.date, dt.date] | None = None, rebalance: bool = True) -> int:
     """:func:`replace_partitions` for a table partitioned by a DATE column."""
     values = None if days is None else [None if d is None else d.isoformat() for d in days]
     rng = None if day_range is None else (day_range[0].isoformat(), day_range[1].isoformat())
-    return replace_partitions(df, path, partition_col, values, rng)
+    return replace_partitions(df, path, partition_col, values, rng, rebalance)
 
 
 def create_empty_table(spark: SparkSession, schema: T.StructType, path: str,
