@@ -42,10 +42,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str
     rank.append(o.alias("_order"))
     if tiebreak is not None:
         rank.append(F.col(tiebreak).alias("_tiebreak"))
-    packed = F.struct(*rank, F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-    return (df.groupBy(*keys)
-            .agg(F.max(packed).alias("_newest"))
-            .select("_newest._row.*"))
+    rest = [c for c in df.columns if c not in keys]
+    packed = F.struct(*rank, F.struct(*[F.col(c) for c in rest]).alias("_row"))
+    # Keys come out of the grouping itself, so filters on them (for example the
+    # join keys of a later join) are pushed below the aggregate to the scan.
+    newest = df.groupBy(*keys).agg(F.max(packed).alias("_newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"_newest._row.{c}").alias(c) for c in df.columns])
 
 
 def left_join(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:

@@ -123,6 +123,9 @@ def claims_payout_view(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_
 
 # ---------------------------------------------------------------- endorsements
 
+# Endorsement columns the marts use; the payload is never read for them.
+ENDORSEMENT_COLUMNS = ("id", "partner_transaction_id", "endorsment_type", "endorsment_time", "updated_at")
+
 def latest_endorsement_per_type(endorsments: DataFrame) -> DataFrame:
     """Newest endorsement row per (partner transaction, type); NULL time ranks first, ties to
     the greatest id. Pre-aggregated before the shuffle, so a retry storm on one transaction
@@ -134,7 +137,7 @@ def latest_endorsement_per_type(endorsments: DataFrame) -> DataFrame:
 def policy_latest_endorsements(policies: DataFrame, endorsments: DataFrame,
                                markers: Sequence[str] = DEFAULT_TEST_MARKERS) -> DataFrame:
     """Live policies left-joined on transaction id alone to the latest endorsement of each type."""
-    latest = latest_endorsement_per_type(endorsments).select(
+    latest = latest_endorsement_per_type(endorsments.select(*ENDORSEMENT_COLUMNS)).select(
         F.col("partner_transaction_id").alias("transaction_id"), "endorsment_type",
         F.col("updated_at").alias("last_endorse_time"), F.col("endorsment_time").alias("endorse_started_time"),
         F.col("id").alias("endorsement_id"))
@@ -261,7 +264,7 @@ def payments_by_policy(live: DataFrame, transaction_histories: DataFrame) -> Dat
 
 def endorsements_by_policy(live: DataFrame, endorsments: DataFrame) -> DataFrame:
     """Latest endorsement per type re-keyed to ``policy_id`` (inner: only policies that have one)."""
-    latest = latest_endorsement_per_type(endorsments).select(
+    latest = latest_endorsement_per_type(endorsments.select(*ENDORSEMENT_COLUMNS)).select(
         F.col("partner_transaction_id").alias("transaction_id"), "endorsment_type",
         F.col("updated_at").alias("last_endorse_time"), F.col("endorsment_time").alias("endorse_started_time"))
     keys = live.select(F.col("id").alias("policy_id"), "transaction_id")

@@ -60,8 +60,10 @@ def newest_per_key_stream(stream: DataFrame, keys: Sequence[str], order: str, ti
     rank.append(o.alias("_order"))
     if tiebreak:
         rank.append(F.col(tiebreak).alias("_tiebreak"))
-    packed = F.struct(*rank, F.struct(*[F.col(c) for c in stream.columns]).alias("_row"))
-    return stream.groupBy(*keys).agg(F.max(packed).alias("_newest")).select("_newest._row.*")
+    rest = [c for c in stream.columns if c not in keys]
+    packed = F.struct(*rank, F.struct(*[F.col(c) for c in rest]).alias("_row"))
+    newest = stream.groupBy(*keys).agg(F.max(packed).alias("_newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"_newest._row.{c}").alias(c) for c in stream.columns])
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True) -> None:
