@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,7 +199,7 @@ def format_temporals(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def date_spine(spark: SparkSession, start: Column, end: Column) -> DataFrame:
-    """One row ``day`` per calendar day from ``start`` through ``end``; none when start > end."""
-    return (spark.range(1)
-            .select(F.explode(F.when(start <= end, F.sequence(start, end))).alias("day")))
+def date_spine(bounds: DataFrame, start: Column, end: Column) -> DataFrame:
+    """One row ``day`` per calendar day from ``start`` through ``end``, evaluated over the
+    (usually one-row) ``bounds``; none when start > end, never counting down."""
+    return bounds.select(F.explode(F.when(start <= end, F.sequence(start, end))).alias("day"))

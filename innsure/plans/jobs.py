@@ -228,9 +228,7 @@ def refresh_date_spine(spark: SparkSession, root: str, run_date: dt.date = DEFAU
     d = as_date(run_date)
     first = first_date(_live_model(spark, root), "created_at")
     start = F.greatest(F.coalesce(F.col("first_date"), F.lit(d)), F.lit(d - dt.timedelta(days=lookback_days)))
-    bounds = first.select(start.alias("start"), F.lit(d).alias("end"))
-    return bounds.select(F.explode(F.when(F.col("start") <= F.col("end"),
-                                          F.sequence("start", "end"))).alias("day"))
+    return date_spine(first, start, F.lit(d))
 
 
 # ---------------------------------------------------------------- exports

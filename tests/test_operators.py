@@ -95,9 +95,10 @@ def test_null_sentinels_exact_match(spark):
 
 
 def test_date_spine_bounds(spark):
-    days = date_spine(spark, F.lit(dt.date(2020, 8, 14)), F.lit(dt.date(2020, 10, 13))).collect()
+    one = spark.range(1)
+    days = date_spine(one, F.lit(dt.date(2020, 8, 14)), F.lit(dt.date(2020, 10, 13))).collect()
     assert len(days) == 61 and days[0].day == dt.date(2020, 8, 14)
-    assert date_spine(spark, F.lit(dt.date(2020, 10, 14)), F.lit(dt.date(2020, 10, 13))).count() == 0
+    assert date_spine(one, F.lit(dt.date(2020, 10, 14)), F.lit(dt.date(2020, 10, 13))).count() == 0
 
 
 def test_counts_and_first_date(spark):
