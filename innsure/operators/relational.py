@@ -50,9 +50,49 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str
     return newest.select(*[F.col(c) if c in keys else F.col(f"_newest._row.{c}").alias(c) for c in df.columns])
 
 
-def left_join(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:
-    """Many-to-one or one-to-many left join: unmatched fact rows stay with NULLs."""
-    return fact.join(dim, on, "left")
+def join_lookups(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Chain of many-to-one left joins to dimensions, each ``(dimension, key column)``.
+
+    Unmatched fact rows stay, with NULL dimension columns. Mark small
+    dimensions with :func:`bounded_broadcast` so the chain needs no shuffle.
+    """
+    out = fact
+    for dim, key in lookups:
+        out = out.join(dim, key, "left")
+    return out
+
+
+def join_fanout(parent: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
+    """One-to-many left joins of several child tables on one key: each parent row is
+    repeated once per combination of its children's rows, or kept once with NULLs
+    for a child it has none of. All joins share ``key``, so Spark shuffles each
+    input once by it and never reshuffles the multiplied rows."""
+    out = parent
+    for child in children:
+        out = out.join(child, key, "left")
+    return out
+
+
+def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``left`` that have a match in ``right``, once per match."""
+    return left.join(right, on, "inner")
+
+
+def join_latest(df: DataFrame, history: DataFrame, on: str | Sequence[str], keys: Sequence[str], order: str,
+                tiebreak: str | None = None, null_order_first: bool = True) -> DataFrame:
+    """Left join to the newest ``history`` row per ``keys`` (see :func:`latest_per_key`)."""
+    return df.join(latest_per_key(history, keys, order, tiebreak, null_order_first), on, "left")
+
+
+def join_daily_rate(df: DataFrame, rates: DataFrame, ts: str, rate_day: str = "trx_date",
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left join each row to the rate row of the calendar day of ``ts``; a day without a
+    rate stays NULL (nothing is carried forward). Rates are one row per day, so they
+    are broadcast after a size check."""
+    day = F.to_date(F.col(ts))
+    keyed = df.withColumn("_rate_day", day)
+    r = bounded_broadcast(rates.withColumnRenamed(rate_day, "_rate_day"), max_rows)
+    return keyed.join(r, "_rate_day", "left").drop("_rate_day")
 
 
 def existing_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from innsure.functions.claim_stage import DEFAULT_PLATFORM
 from innsure.functions.markers import DEFAULT_TEST_MARKERS
 from innsure.functions.money import DEFAULT_USD_RULES, gross_premium, net_revenue, premium_per_night, to_usd
 from innsure.operators.conform import typed_constant
-from innsure.operators.relational import bounded_broadcast
+from innsure.operators.relational import join_daily_rate, join_fanout, join_inner, join_lookups
 from innsure.plans.views import (Lookups, booking_attributes, claims_payout_rows, endorsements_by_policy,
                                  live_policies, payments_by_policy, user_links_by_policy)
 from innsure.sources.tables import SourceTables
@@ -34,14 +34,16 @@ def _null_text():
 def _policy_frame(src: SourceTables, lookups: Lookups, markers: Sequence[str]) -> DataFrame:
     """Live policies with their booking, partner and insurer names: one row per policy."""
     pol = live_policies(src.policies, markers).withColumnRenamed("id", "policy_id")
-    return (pol.join(booking_attributes(src.bookings), "booking_id", "left")
-            .join(lookups.kind("partner", "partner_id", "partner_name"), "partner_id", "left")
-            .join(lookups.kind("insurer", "insurance_partner_id", "insurance_name"), "insurance_partner_id", "left"))
+    return join_lookups(pol, [
+        (booking_attributes(src.bookings), "booking_id"),
+        (lookups.kind("partner", "partner_id", "partner_name"), "partner_id"),
+        (lookups.kind("insurer", "insurance_partner_id", "insurance_name"), "insurance_partner_id"),
+    ])
 
 
 def _product_lines(src: SourceTables, lookups: Lookups) -> DataFrame:
     lines = src.products_policies.select("policy_id", "product_id", "product_price")
-    return lines.join(lookups.kind("product", "product_id", "product_name"), "product_id", "left")
+    return join_lookups(lines, [(lookups.kind("product", "product_id", "product_name"), "product_id")])
 
 
 def _covered_users(src: SourceTables) -> DataFrame:
@@ -77,10 +79,11 @@ def mart_claims(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKERS
     lookups = Lookups(src.lookups)
     live = live_policies(src.policies, markers)
     claims = claims_payout_rows(src, lookups, markers, platform)
-    rows = (claims.join(_policy_frame(src, lookups, markers), "policy_id", "inner")
-            .join(_product_lines(src, lookups), "policy_id", "left")
-            .join(_covered_users(src), "policy_id", "left")
-            .join(payments_by_policy(live, src.transaction_histories), "policy_id", "left"))
+    rows = join_fanout(join_inner(claims, _policy_frame(src, lookups, markers), "policy_id"), [
+        _product_lines(src, lookups),
+        _covered_users(src),
+        payments_by_policy(live, src.transaction_histories),
+    ], "policy_id")
     return rows.select(
         F.col("number").alias("policy_number"), "transaction_id", _null_text().alias("refno"),
         F.col("booking_date").alias("purchase_time"), F.col("created_at").alias("policy_activation_time"),
@@ -125,12 +128,13 @@ def mart_master_transaction(src: SourceTables, markers: Sequence[str] = DEFAULT_
     lookups = Lookups(src.lookups)
     live = live_policies(src.policies, markers)
     total = gross_premium("product_price", "room", "days")
-    rows = (_policy_frame(src, lookups, markers)
-            .join(_country_names(lookups), "country_id", "left")
-            .join(_product_lines(src, lookups), "policy_id", "left")
-            .join(user_links_by_policy(live, src.user_policies, user_link), "policy_id", "left")
-            .join(endorsements_by_policy(live, src.endorsments), "policy_id", "left")
-            .join(payments_by_policy(live, src.transaction_histories), "policy_id", "left"))
+    policies = join_lookups(_policy_frame(src, lookups, markers), [(_country_names(lookups), "country_id")])
+    rows = join_fanout(policies, [
+        _product_lines(src, lookups),
+        user_links_by_policy(live, src.user_policies, user_link),
+        endorsements_by_policy(live, src.endorsments),
+        payments_by_policy(live, src.transaction_histories),
+    ], "policy_id")
     return rows.select(
         F.col("number").alias("policy_number"), "policy_id", "transaction_id",
         F.col("insurance_number").alias("insurance_policy_number"),
@@ -155,19 +159,18 @@ def mart_revised(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKER
     number, latest endorsement per type and payment attempts."""
     lookups = Lookups(src.lookups)
     live = live_policies(src.policies, markers)
-    rates = bounded_broadcast(src.fx_rates.select(F.col("trx_date").alias("booking_day"), "usd", "php", "thb"))
     total = gross_premium("product_price", "room", "days")
     revenue = net_revenue(total)
-    rows = (_policy_frame(src, lookups, markers)
-            .withColumn("booking_day", F.to_date("booking_date"))
-            .join(rates, "booking_day", "left")
-            .join(_country_names(lookups), "country_id", "left")
-            .join(_product_lines(src, lookups), "policy_id", "left")
-            .join(_covered_users(src), "policy_id", "left")
-            .join(user_links_by_policy(live, src.user_policies, "policy_number")
-                  .withColumnRenamed("user_id", "qapp_user_id"), "policy_id", "left")
-            .join(endorsements_by_policy(live, src.endorsments), "policy_id", "left")
-            .join(payments_by_policy(live, src.transaction_histories), "policy_id", "left"))
+    policies = join_daily_rate(_policy_frame(src, lookups, markers),
+                               src.fx_rates.select("trx_date", "usd", "php", "thb"), "booking_date")
+    policies = join_lookups(policies, [(_country_names(lookups), "country_id")])
+    rows = join_fanout(policies, [
+        _product_lines(src, lookups),
+        _covered_users(src),
+        user_links_by_policy(live, src.user_policies, "policy_number").withColumnRenamed("user_id", "qapp_user_id"),
+        endorsements_by_policy(live, src.endorsments),
+        payments_by_policy(live, src.transaction_histories),
+    ], "policy_id")
     zero = F.lit(0)
     return rows.select(
         F.col("number").alias("policy_number"), "transaction_id", _null_text().alias("refno"),
