@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 # slows the job down instead of exhausting executor memory.
 BROADCAST_MAX_ROWS = 100_000
 
+# A key holding more rows than this in one child table of a fan-out join is
+# joined over several tasks instead of one (see join_fanout). Candidates are
+# keys above HOT_KEY_SHARE of a child's rows; HOT_KEY_SALTS tasks share a hot key.
+HOT_KEY_ROWS = 1_000_000
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SALTS = 32
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
@@ -62,17 +69,83 @@ def join_lookups(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> D
     return out
 
 
-def join_fanout(parent: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
-    """One-to-many left joins of several child tables on one key: each parent row is
-    repeated once per combination of its children's rows, or kept once with NULLs
-    for a child it has none of. All joins share ``key``, so Spark shuffles each
-    input once by it and never reshuffles the multiplied rows."""
+def _left_chain(parent: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
     out = parent
     for child in children:
         out = out.join(child, key, "left")
     return out
 
 
+def hot_keys(children: Sequence[DataFrame], key: str, min_rows: int,
+             share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding more than ``min_rows`` rows of one of ``children``.
+
+    Candidates come from a one-pass frequent-items sketch per child (keys
+    above ``share`` of its rows; no shuffle); their exact counts are then taken
+    over the candidates alone. At most ``1 / share`` candidates per child reach
+    the driver, so the list is bounded whatever the data.
+    """
+    hot: set = set()
+    for child in children:
+        column = child.select(key)
+        candidates = [v for v in column.stat.freqItems([key], share).first()[0] if v is not None]
+        if not candidates:
+            continue
+        counts = (column.where(F.col(key).isin(candidates)).groupBy(key).count()
+                  .where(F.col("count") > F.lit(min_rows)).collect())
+        hot.update(r[0] for r in counts)
+    return sorted(hot)
+
+
+def _with_placeholders(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
+    """``child`` plus one all-NULL row for each parent key it lacks, so an inner join
+    with it keeps every parent row as a left join would."""
+    missing = parent_keys.join(child.select(key).distinct(), key, "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields if f.name != key]
+    return child.unionByName(missing.select(key, *nulls))
+
+
+def join_fanout(parent: DataFrame, children: Sequence[DataFrame], key: str,
+                hot_key_rows: int | None = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS,
+                bounded: Sequence[int] = ()) -> DataFrame:
+    """One-to-many left joins of several child tables on one key: each parent row is
+    repeated once per combination of its children's rows, or kept once with NULLs
+    for a child it has none of.
+
+    All joins share ``key``, so Spark shuffles each input once by it and never
+    reshuffles the multiplied rows. A key holding more than ``hot_key_rows``
+    rows of a child (see :func:`hot_keys`) would put all of its combinations in
+    one task; those keys are instead joined on ``(key, salt)``: the child with
+    the most rows of them is spread over ``salts`` tasks and the parent and the
+    other children are repeated for each salt. Their joins are inner joins
+    against children padded with one NULL row per missing key, which gives
+    exactly the left-join result. ``hot_key_rows=None`` skips the check, and
+    children whose positions are listed in ``bounded`` (a few rows per key by
+    construction, such as a newest-row-per-type reduction) are not checked.
+    """
+    checked = [c for i, c in enumerate(children) if i not in set(bounded)]
+    hot = [] if hot_key_rows is None else hot_keys(checked, key, hot_key_rows)
+    if not hot:
+        return _left_chain(parent, children, key)
+    is_hot = F.col(key).isin(hot)
+    cold = _left_chain(parent.where(~is_hot | F.col(key).isNull()), [c.where(~is_hot) for c in children], key)
+    hot_parent = parent.where(is_hot)
+    hot_children = [c.where(is_hot) for c in children]
+    sizes = [c.count() for c in hot_children]
+    spread = sizes.index(max(sizes))
+    keys = hot_parent.select(key).distinct()
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    out = hot_parent.withColumn("_salt", every_salt)
+    for i, child in enumerate(hot_children):
+        padded = _with_placeholders(child, keys, key)
+        if i == spread:
+            padded = padded.withColumn("_salt", F.pmod(F.xxhash64(*padded.columns), F.lit(salts)).cast("int"))
+        else:
+            padded = padded.withColumn("_salt", every_salt)
+        out = out.join(padded, [key, "_salt"], "inner")
+    return cold.unionByName(out.drop("_salt"))
+
+
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``left`` that have a match in ``right``, once per match."""
     return left.join(right, on, "inner")

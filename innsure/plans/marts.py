@@ -134,7 +134,7 @@ def mart_master_transaction(src: SourceTables, markers: Sequence[str] = DEFAULT_
         user_links_by_policy(live, src.user_policies, user_link),
         endorsements_by_policy(live, src.endorsments),
         payments_by_policy(live, src.transaction_histories),
-    ], "policy_id")
+    ], "policy_id", bounded=[2])
     return rows.select(
         F.col("number").alias("policy_number"), "policy_id", "transaction_id",
         F.col("insurance_number").alias("insurance_policy_number"),
@@ -170,7 +170,7 @@ def mart_revised(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKER
         user_links_by_policy(live, src.user_policies, "policy_number").withColumnRenamed("user_id", "qapp_user_id"),
         endorsements_by_policy(live, src.endorsments),
         payments_by_policy(live, src.transaction_histories),
-    ], "policy_id")
+    ], "policy_id", bounded=[3])
     zero = F.lit(0)
     return rows.select(
         F.col("number").alias("policy_number"), "transaction_id", _null_text().alias("refno"),

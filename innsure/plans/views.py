@@ -24,7 +24,7 @@ from innsure.functions.json_text import BOOKING_DETAIL_PATHS, json_text_fields,
 from innsure.functions.markers import DEFAULT_TEST_MARKERS, is_live_transaction
 from innsure.functions.money import (DEFAULT_USD_RULES, gross_premium, net_revenue, premium_per_night,
                                      to_usd)
-from innsure.operators.relational import BROADCAST_MAX_ROWS, bounded_broadcast, latest_per_key
+from innsure.operators.relational import BROADCAST_MAX_ROWS, bounded_broadcast, join_fanout, latest_per_key
 from innsure.sources.tables import SourceTables
 
 
@@ -248,9 +248,7 @@ def policy_fanout_rows(policies: DataFrame, products_policies: DataFrame, covere
     """Every policy times its product lines times its covered users, NULL where a side is empty."""
     lines = products_policies.select("policy_id", "product_id", "product_price")
     users = covered_users.select("policy_id", F.col("id").alias("covered_user_id"))
-    return (policies.select(F.col("id").alias("policy_id"))
-            .join(lines, "policy_id", "left")
-            .join(users, "policy_id", "left")
+    return (join_fanout(policies.select(F.col("id").alias("policy_id")), [lines, users], "policy_id")
             .select("policy_id", "product_id", "product_price", "covered_user_id"))
 
 

@@ -127,3 +127,26 @@ def test_schema_drift_rules():
 
 def test_choose_strategy_thresholds():
     assert [mt.choose_strategy(n, 10) for n in (0, 9, 10, 11)] == ["skip", "full", "full", "rolling"]
+
+
+def _fanout_case(spark):
+    # Made-up rows: key 1 is hot in the first child and missing from the second;
+    # key 2 is ordinary; key 3 has no children; a NULL key on both sides.
+    parent = spark.createDataFrame([(1, "p1"), (1, "p1b"), (2, "p2"), (3, "p3"), (None, "pn")],
+                                   "k long, p string")
+    lines = spark.createDataFrame([(1, i % 7) for i in range(300)] + [(2, 1), (2, 1), (None, 9)],
+                                  "k long, line long")
+    users = spark.createDataFrame([(2, "u1"), (2, "u2"), (3, None)], "k long, user string")
+    return parent, [lines, users]
+
+
+def test_fanout_salts_hot_keys_and_matches_plain_left_joins(spark):
+    from innsure.operators.relational import _left_chain, hot_keys, join_fanout
+    parent, children = _fanout_case(spark)
+    assert hot_keys(children, "k", 50) == [1]
+    expected = sorted(tuple(r) for r in _left_chain(parent, children, "k").fillna(-1).collect())
+    salted = join_fanout(parent, children, "k", hot_key_rows=50, salts=4)
+    assert "_salt" not in salted.columns
+    assert sorted(tuple(r) for r in salted.fillna(-1).collect()) == expected
+    plain = join_fanout(parent, children, "k", hot_key_rows=None)
+    assert sorted(tuple(r) for r in plain.fillna(-1).collect()) == expected
