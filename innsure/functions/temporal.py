@@ -25,6 +25,21 @@ def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def wall_time(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal of a wall time (a date means its midnight).
+
+    Built from text, so it does not depend on the session or process time zone.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def before_day(ts: str | Column, day: dt.date | str) -> Column:
+    """True when a timestamp falls before the calendar day ``day``."""
+    return _c(ts) < wall_time(as_date(day))
+
+
 def on_days(ts: str | Column, start: dt.date | str, end: dt.date | str) -> Column:
     """True when the calendar date of a timestamp lies in [start, end].
 
@@ -32,10 +47,8 @@ def on_days(ts: str | Column, start: dt.date | str, end: dt.date | str) -> Colum
     sources receive it as pushed ``>=``/``<`` filters. NULL stays NULL (false
     in a ``where``).
     """
-    lo = dt.datetime.combine(as_date(start), dt.time())
-    hi = dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time())
     c = _c(ts)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= wall_time(as_date(start))) & (c < wall_time(as_date(end) + dt.timedelta(days=1)))
 
 
 def on_day(ts: str | Column, day: dt.date | str) -> Column:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsure.functions.temporal import as_date, on_day, on_days
-from innsure.operators.relational import latest_per_key, merge_by_key
+from innsure.functions.temporal import as_date, before_day, on_day, on_days
+from innsure.operators.relational import existing_rows, latest_per_key, merge_by_key, new_rows
 from innsure.sources import warehouse as wh
 
 # Name of the day partition column the warehouse tables carry.
@@ -186,7 +186,7 @@ def backfill(model: DataFrame, path: str, column: str, run_date: dt.date | str)
     Rows with a NULL or later date are not loaded.
     """
     d = as_date(run_date)
-    rows = model.where(F.col(column) < F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time())))
+    rows = model.where(before_day(column, d + dt.timedelta(days=1)))
     if isinstance(model.schema[column].dataType, T.DateType):
         rows = model.where(F.col(column) <= F.lit(d))
     return wh.replace_table(partitioned(rows, column), path, DAY)
@@ -274,8 +274,6 @@ def upsert_split(batch: DataFrame, path: str, keys: Sequence[str], order: str |
     were appended and how many rows were replaced; rerunning the same batch
     changes nothing.
     """
-    from innsure.operators.relational import existing_rows, new_rows
-
     spark = batch.sparkSession
     reject_null_keys(batch, keys)
     batch = dedupe_batch(batch, keys, order)

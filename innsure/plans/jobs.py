@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsure.functions.temporal import as_date, parse_exact_seconds
+from innsure.functions.temporal import as_date, parse_exact_seconds, wall_time
 from innsure.operators import maintenance as mt
 from innsure.operators.aggregates import approx_distinct, first_date, labelled_count, row_count, union_all
 from innsure.operators.conform import (date_spine, exclude_patterns, filter_date_range, format_temporals,
@@ -207,7 +207,7 @@ def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
 def probe_sources(spark: SparkSession, root: str) -> DataFrame:
     sources = {t: read_source(spark, root, t) for t in SOURCE_TABLES}
     sources["policies_2030"] = read_source(spark, root, "policies").where(
-        F.col("booking_date") >= F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+        F.col("booking_date") >= wall_time(dt.date(2030, 1, 1)))
     return probe_nonempty(sources)
 
 

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innsure.functions.temporal import as_date
+from innsure.functions.temporal import as_date, before_day, on_days
 from innsure.operators import maintenance as mt
 from innsure.operators.conform import format_temporals, mask_sensitive
 from innsure.sources import warehouse as wh
@@ -82,8 +82,7 @@ def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_da
     # cut to seconds, so versions within one second never tie.
     if wh.table_exists(spark, replica) and mt.schema_drifted(conform_replica(source).schema,
                                                               wh.stored_schema(spark, replica)):
-        history = source.where(F.col(spec.date_column) < F.lit(
-            dt.datetime.combine(d + dt.timedelta(days=1), dt.time())))
+        history = source.where(before_day(spec.date_column, d + dt.timedelta(days=1)))
         newest = conform_replica(mt.dedupe_batch(history, spec.keys, spec.date_column))
         return wh.replace_table(mt.partitioned(newest, spec.date_column), replica, mt.DAY)
     batch = scan_table_day(source, spec.date_column, d)
@@ -139,8 +138,6 @@ def _previous_days(source: DataFrame, replica: str, spec: ReplicationSpec, first
     One job over the keys' version days; only (day, previous day) pairs of
     partition values reach the driver, never keys.
     """
-    from pyspark.sql import Window
-
     spark = source.sparkSession
     keys = list(spec.keys)
     in_range = scan_days(source, spec.date_column, first, last)
@@ -160,7 +157,7 @@ def _previous_days(source: DataFrame, replica: str, spec: ReplicationSpec, first
 
 
 def scan_days(source: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
-    from innsure.functions.temporal import on_days
+    """Rows of ``source`` dated from ``first`` through ``last``."""
     return source.where(on_days(column, first, last))
 
 
