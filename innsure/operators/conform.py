@@ -19,7 +19,7 @@ from innsure.functions.temporal import as_date, on_days, parse_wall_time, trunca
 # Name fragments that mark a column as secret (compared ignoring case).
 DEFAULT_SECRET_MARKERS: tuple[str, ...] = ("password", "account_number")
 
-# Text placeholders a pandas-era export wrote for missing dates and times.
+# Text placeholders that upstream exports write for missing dates and times.
 DEFAULT_NULL_SENTINELS: tuple[str, ...] = ("None", "nan", "NaT")
 
 # Source database column types and the warehouse type each replica column gets.

@@ -9,6 +9,7 @@ its reducer as one row per map task rather than as one enormous group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,16 +86,19 @@ def hot_keys(children: Sequence[DataFrame], key: str, min_rows: int,
     over the candidates alone. At most ``1 / share`` candidates per child reach
     the driver, so the list is bounded whatever the data.
     """
-    hot: set = set()
-    for child in children:
+    def one(child: DataFrame) -> list:
         column = child.select(key)
         candidates = [v for v in column.stat.freqItems([key], share).first()[0] if v is not None]
         if not candidates:
-            continue
+            return []
         counts = (column.where(F.col(key).isin(candidates)).groupBy(key).count()
                   .where(F.col("count") > F.lit(min_rows)).collect())
-        hot.update(r[0] for r in counts)
-    return sorted(hot)
+        return [r[0] for r in counts]
+
+    # The children are checked by independent jobs, submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, len(children))) as pool:
+        found = list(pool.map(one, children))
+    return sorted({k for keys in found for k in keys})
 
 
 def _with_placeholders(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:

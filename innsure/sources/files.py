@@ -30,8 +30,9 @@ def write_ndjson(df: DataFrame, path: str) -> None:
 def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON lines with a declared schema, matching keys to columns by exact name.
 
-    Unknown keys are ignored, missing keys become NULL, and a malformed line
-    fails the read (and so any load built on it).
+    Keys match column names exactly (Spark's JSON reader compares them
+    case-sensitively). Unknown keys are ignored, missing keys become NULL, and
+    a malformed line fails the read (and so any load built on it).
     """
     return (spark.read.schema(schema)
             .option("mode", "FAILFAST")
@@ -50,12 +51,7 @@ def load_ndjson(spark: SparkSession, path: str, target: str) -> bool:
     schema = wh.stored_schema(spark, target)
     if schema is None:
         raise FileNotFoundError(f"no table at {target}")
-    spark_conf = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        return wh.append_rows(read_ndjson(spark, path, schema), target)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", spark_conf)
+    return wh.append_rows(read_ndjson(spark, path, schema), target)
 
 
 def write_chunked(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> bool:
