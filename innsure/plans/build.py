@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,19 +26,20 @@ def build_marts(spark: SparkSession, source_root: str, warehouse: str, run_date:
     :func:`innsure.operators.maintenance.refresh_auto`), each stored partitioned by the
     day of its refresh column, then store and return the count reconciliation report.
 
-    A model evaluates at most three times: the bounded size probe, the write,
-    and the reconciliation count (skipped when the probe already gave the
-    exact count).
+    The marts refresh concurrently, as independent Spark jobs. A model
+    evaluates at most three times: the bounded size probe, the write, and the
+    reconciliation count (skipped when the probe already gave the exact count).
     """
     src = SourceTables(spark, source_root)
-    models: dict[str, DataFrame] = {}
-    known: dict[str, int] = {}
-    for spec in specs:
-        model = spec.build(src)
-        strategy, seen = mt.refresh_auto(model, mart_path(warehouse, spec.name), spec.refresh_column,
-                                         run_date, threshold, lookback_days)
-        models[spec.name] = model
-        if seen <= threshold:
-            known[spec.name] = seen
+    models = {spec.name: spec.build(src) for spec in specs}
+
+    def refresh(spec: MartSpec) -> tuple[str, int]:
+        return mt.refresh_auto(models[spec.name], mart_path(warehouse, spec.name), spec.refresh_column,
+                               run_date, threshold, lookback_days)
+
+    # The marts are independent tables: their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        outcomes = dict(zip([s.name for s in specs], pool.map(refresh, specs)))
+    known = {name: seen for name, (_, seen) in outcomes.items() if seen <= threshold}
     report = reconcile_counts(spark, models, {s.name: mart_path(warehouse, s.name) for s in specs}, known)
     return write_report(report, f"{warehouse.rstrip('/')}/reports/mart_reconciliation")
