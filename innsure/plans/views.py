@@ -199,11 +199,13 @@ def _bounded_rates(rates: DataFrame) -> DataFrame:
 
 
 def gross_premium_lines(policies: DataFrame, products_policies: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Gross written premium per product line: per night and in total."""
     lines = premium_lines(policies, products_policies, bookings)
     return lines.select("policy_id", "product_id", "product_price", "room", "days", "gwp", "total_gwp")
 
 
 def net_revenue_lines(policies: DataFrame, products_policies: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Net revenue per product line: a tenth of total premium, unrounded."""
     lines = premium_lines(policies, products_policies, bookings)
     return lines.select("policy_id", "product_id", "total_gwp", net_revenue("total_gwp").alias("net_revenue"))
 
