@@ -77,6 +77,7 @@ def test_unknown_country_converts_to_zero_even_without_amount(spark):
 
 
 def test_booking_detail_fields(spark):
+    # Made-up booking details, the last one deliberately cut off mid-document.
     docs = [
         ('{"rooms": {"count": 2, "passengerCount": {"adult": 3}}, "totalBookingPrice": 12500000.5, '
          '"category": "Hotel", "city": "Hu\\u1ebf"}',),

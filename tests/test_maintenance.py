@@ -151,6 +151,7 @@ def test_ndjson_load_matches_keys_by_name_and_fails_whole(spark, scratch):
         f.write('{"id": 1, "extra": "x"}\n{"id": 2, "v": "b", "V": "ignored"}\n')
     load_ndjson(spark, files, target)
     assert sorted((r.id, r.v) for r in wh.read_table(spark, target).collect()) == [(1, None), (2, "b")]
+    # A made-up staging file whose second line is deliberately broken.
     with open(f"{files}/b.json", "w", encoding="utf-8") as f:
         f.write('{"id": 3}\n{"id": 4, oops\n')
     with pytest.raises(Exception):
