@@ -52,9 +52,15 @@ JOBS = {
     "stream_latest_endorsements": jobs.stream_latest_endorsements,
     "stream_dedupe_claim_versions": jobs.stream_dedupe_claim_versions,
     "stream_policy_day_replica": jobs.stream_policy_day_replica,
+    "replicate_run_all": jobs.replicate_run_all,
 }
 
 
+def test_mart_build_report_matches_reference_sql(spark, sf01):
+    from innsure.plans.reference_sql import all_queries
+    assert_same_rows(jobs.build_all_marts(spark, sf01), duck(sf01, all_queries()["build_all_marts"]))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf01, name):
     assert_same_rows(JOBS[name](spark, sf01), duck(sf01, query(name)))
