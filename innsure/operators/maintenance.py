@@ -28,6 +28,10 @@ DAY = "part_day"
 DEFAULT_FULL_REFRESH_MAX_ROWS = 1_000_000
 DEFAULT_LOOKBACK_DAYS = 60
 
+# Batch keys up to this many are broadcast when an upsert looks up and rewrites
+# the days holding their old versions (a few tens of MB of keys).
+BATCH_KEYS_BROADCAST_MAX = 2_000_000
+
 
 def partitioned(df: DataFrame, date_column: str) -> DataFrame:
     """``df`` with the day partition column taken from ``date_column``."""
@@ -170,12 +174,17 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: str | None =
         return
     batch = partitioned(batch, date_column)
     batch_keys = batch.select(*keys).distinct()
+    # A batch whose keys fit the broadcast bound is joined without shuffling the
+    # table: finding and rewriting the touched days is then a narrow pass over
+    # their files, which keeps the days' file layout, so no rebalance is needed.
+    small = batch_keys.limit(BATCH_KEYS_BROADCAST_MAX + 1).count() <= BATCH_KEYS_BROADCAST_MAX
+    key_side = F.broadcast(batch_keys) if small else batch_keys
     # Days holding an old version of a batch key, plus the batch's own days; only
     # partition values reach the driver. Those days are rewritten whole: their
     # rows that the batch does not replace, plus the batch.
-    touched = _days_of(target.join(batch_keys, list(keys), "left_semi").select(DAY).unionByName(batch.select(DAY)))
-    kept = wh.read_days(spark, path, touched).join(batch_keys, list(keys), "left_anti")
-    wh.replace_days(kept.unionByName(batch), path, DAY, days=touched)
+    touched = _days_of(target.join(key_side, list(keys), "left_semi").select(DAY).unionByName(batch.select(DAY)))
+    kept = wh.read_days(spark, path, touched).join(key_side, list(keys), "left_anti")
+    wh.replace_days(kept.unionByName(batch), path, DAY, days=touched, rebalance=not small)
 
 
 # ---------------------------------------------------------------- marts by day
