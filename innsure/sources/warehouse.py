@@ -125,10 +125,10 @@ def read_partitions(spark: SparkSession, path: str, values: Iterable[str | None]
     part = partition_column(spark, path)
     if schema is None or part is None:
         raise FileNotFoundError(f"no partitioned table at {path}")
-    fs = HadoopFS(spark, path)
     root = path.rstrip("/")
-    folders = [f"{root}/{part}={NULL_PARTITION if v is None else v}" for v in values]
-    folders = [f for f in folders if fs.exists(f)]
+    present = set(HadoopFS(spark, path).list_dirs(root))
+    names = [f"{part}={NULL_PARTITION if v is None else v}" for v in values]
+    folders = [f"{root}/{n}" for n in names if n in present]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
