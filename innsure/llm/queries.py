@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from innsure.llm import decontamination, host_reputation, language, license_scan, packing, quality_rules, token_counts, token_files
+from innsure.llm import decontamination, host_reputation, jaccard_join, language, license_scan, packing, quality_rules, token_counts, token_files
 from innsure.workspace import new_run_dir
 
 #: Blocked and allowed parts of the web, by host and start of the path.
@@ -90,6 +90,11 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(F.broadcast(files), "file").select(F.col("key").alias("doc_id"), (F.col("before") + F.col("first")).alias("start"), F.col("n_ids").alias("n_tokens"), "ids_crc32")
 
 
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents that share three quarters of their five-word runs."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in all documents."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
