@@ -3,10 +3,13 @@
 1. Every text becomes a set of hashed shingles; equal sets go on as one.
 2. Sets that can reach the threshold share one of their first few shingles, in any order
    common to all. Rarer groups of shingles come first, so common passages bring nobody
-   together. Sets that meet and are of fitting size form candidate groups.
-3. In each group, sets are points: how many of their shingles fall into each of a fixed number
-   of hash groups. An R-tree over some of the points gives, for each other one, those whose
-   summed coordinate minima allow enough overlap. The surviving pairs are compared exactly.
+   together. The sets that share an early shingle, sorted by size, are a run.
+3. Neighbours in runs are compared exactly. That joins most copies into clusters at the cost
+   of a few comparisons for each, however many copies there are.
+4. What is left are links between clusters. Sets are points: how many of their shingles fall
+   into each of a fixed number of hash groups. An R-tree over a run's points gives, for each
+   set, those of other clusters whose summed coordinate minima allow enough overlap. These
+   pairs are compared exactly, too.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from innsure.llm.components import connected_components
 from innsure.llm.shingles import ShingleHasher, mix
@@ -26,8 +29,6 @@ from innsure.workspace import new_run_dir
 ORDER_BITS, SLICES = 18, 16
 #: Coordinates of a point, and entries of a tree node.
 COORDINATES, FANOUT = 64, 16
-#: Leaders compared at a time, and members that one task compares with them.
-BLOCK_LEADERS, TASK_MEMBERS = 2_000, 5_000
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -40,14 +41,17 @@ def order_groups(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
 
 
+def point(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each hash group."""
+    return np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES).astype("<u4")
+
+
 class CountTree:
-    """An R-tree over shingle counts by hash group. A node keeps the largest count of each
-    coordinate below it and the size of the smallest set."""
+    """An R-tree over points. A node keeps the largest count of each coordinate below it and
+    the size of the smallest set."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, percent: int):
         self.percent = percent
-        sizes = np.array([len(s) for s in sets])
-        points = np.stack([self.point(s) for s in sets])
         self.order = np.lexsort((points.argmax(1), sizes))
         self.levels = [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][1]) > FANOUT:
@@ -55,17 +59,13 @@ class CountTree:
             starts = np.arange(0, len(least), FANOUT)
             self.levels.append((np.maximum.reduceat(boxes, starts), np.minimum.reduceat(least, starts)))
 
-    @staticmethod
-    def point(shingles: np.ndarray) -> np.ndarray:
-        return np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES)
-
-    def search(self, shingles: np.ndarray) -> np.ndarray:
-        """Numbers of the sets that may share enough with this one."""
-        point, nodes = self.point(shingles), np.arange(len(self.levels[-1][1]))
+    def search(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Numbers of the sets that may share enough with a set at this point."""
+        nodes = np.arange(len(self.levels[-1][1]))
         for level in reversed(range(len(self.levels))):
             boxes, least = self.levels[level]
-            overlap = np.minimum(boxes[nodes], point).sum(1)
-            nodes = nodes[(100 + self.percent) * overlap >= self.percent * (len(shingles) + least[nodes])]
+            overlap = np.minimum(boxes[nodes], at).sum(1)
+            nodes = nodes[(100 + self.percent) * overlap >= self.percent * (size + least[nodes])]
             if level:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = nodes[nodes < len(self.levels[level - 1][1])]
@@ -81,27 +81,28 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _measure(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its key, `set_id` and `n_shingles`; besides, per task, slices of the count
+    """Per document its key, `set_id`, `n_shingles` and `point`; besides, per task, slices of the count
     of shingles in each order group (`slice`, `counts`), with no key."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, groups = ShingleHasher(words), np.zeros(1 << ORDER_BITS, np.int64)
         for batch in batches:
-            key_type, ids, sizes = batch.schema.field(0).type, [], []
+            key_type, ids, sizes, points = batch.schema.field(0).type, [], [], []
             for text in batch.column(1):
                 shingles = hasher.sets(text.as_py())
                 np.add.at(groups, order_groups(shingles), 1)
                 ids.append(set_id(shingles))
                 sizes.append(len(shingles))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], names)
+                points.append(point(shingles).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(points, pa.binary()), pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], names)
         if groups.any():
             parts = [p.astype("<i8").tobytes() for p in np.split(groups, SLICES)]
-            none = [pa.nulls(SLICES, t) for t in (key_type, pa.int64(), pa.int64())]
+            none = [pa.nulls(SLICES, t) for t in (key_type, pa.int64(), pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
 
-    names = ["key", "set_id", "n_shingles", "slice", "counts"]
+    names = ["key", "set_id", "n_shingles", "point", "slice", "counts"]
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"key {kind}, set_id long, n_shingles long, slice int, counts binary")
+    return docs.mapInArrow(measure, f"key {kind}, set_id long, n_shingles long, point binary, slice int, counts binary")
 
 
 def _group_sizes(measured: DataFrame) -> np.ndarray:
@@ -115,9 +116,9 @@ def _group_sizes(measured: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.counts, "<i8") for r in sorted(rows, key=lambda r: r.slice)]) if rows else np.zeros(1 << ORDER_BITS, np.int64)
 
 
-def _candidate_links(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Links `a`, `b` between sets that share an early shingle and fit in size. They join at
-    least all sets whose similarity may reach the threshold."""
+def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int) -> DataFrame:
+    """Sets that share an early `shingle` with one of fitting size: `set_id`, `n` (its size)
+    and `most` (the largest size that a partner can have, given the shingle's place)."""
     sizes = docs.sparkSession.sparkContext.broadcast(group_sizes)
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,81 +142,89 @@ def _candidate_links(docs: DataFrame, group_sizes: np.ndarray, words: int, perce
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last row so far, and the largest partner that its run's rows allow.
-        last, last_id, reach = None, 0, 0
+        last, reach = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            shingle, own, size = (c.to_numpy() for c in batch.columns)
-            n, most = size >> 32, size & 0xFFFFFFFF
+            columns = [c.to_numpy() for c in batch.columns]
             if last is not None:
-                shingle, own = np.append(last, shingle), np.append(last_id, own)
-                n, most = np.append(0, n), np.append(reach, most)
+                columns = [np.append(x, c) for x, c in zip(last, columns, strict=True)]
+            shingle, own, size = columns
+            n, most = size >> 32, size & 0xFFFFFFFF
             new = np.append(True, shingle[1:] != shingle[:-1])
             run = np.cumsum(new) << 32
-            most = np.maximum.accumulate(run + most) - run
-            linked = np.flatnonzero(~new[1:] & (most[:-1] >= n[1:]) & (own[1:] != own[:-1]))
-            last, last_id, reach = shingle[-1], own[-1], most[-1]
-            pairs = np.unique(np.stack([own[linked], own[linked + 1]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], ["a", "b"])
+            allowed = np.append(max(reach, most[0]), most[1:])
+            allowed = np.maximum.accumulate(run + allowed) - run
+            linked = np.flatnonzero(~new[1:] & (allowed[:-1] >= n[1:]) & (own[1:] != own[:-1]))
+            last, reach = [c[-1] for c in columns], allowed[-1]
+            rows = np.union1d(linked, linked + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (shingle, own, n, most)], ["shingle", "set_id", "n", "most"])
 
     rows = docs.mapInArrow(early, "shingle long, set_id long, size long")
     together = rows.repartition("shingle").sortWithinPartitions("shingle", "size", "set_id")
-    return together.mapInArrow(meet, "a long, b long").distinct()
+    return together.mapInArrow(meet, "shingle long, set_id long, n long, most long").distinct()
+
+
+def _across_clusters(runs: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a`, `b` of sets in one run but different clusters that may reach the threshold.
+    `runs` has `cluster` and `point` besides the columns of `_runs`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: pa.Table) -> np.ndarray:
+            cluster, own, n, most = (rows.column(c).to_numpy() for c in ("cluster", "set_id", "n", "most"))
+            points = np.frombuffer(b"".join(rows.column("point").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64)
+            tree, found = CountTree(points, n, percent), []
+            names, sizes = np.unique(cluster, return_counts=True)
+            # The largest cluster's sets are found by those of the others.
+            largest = cluster == names[sizes.argmax()]
+            for k in np.flatnonzero(~largest):
+                near = tree.search(points[k], n[k])
+                near = near[(largest[near] | (own[near] < own[k])) & (cluster[near] != cluster[k]) & (n[near] <= most[k]) & (n[k] <= most[near])]
+                found.append(np.stack([np.full(len(near), own[k]), own[near]]))
+            return np.concatenate(found, 1)
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([*held, batch])
+            shingle = rows.column("shingle").to_numpy()
+            ends = np.append(0, np.flatnonzero(shingle[1:] != shingle[:-1]) + 1)
+            found = [pairs(rows.slice(a, b - a)) for a, b in zip(ends, ends[1:], strict=False)]
+            held = rows.slice(ends[-1]).to_batches()
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(np.concatenate(found, 1), axis=1)], ["a", "b"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs(pa.Table.from_batches(held))], ["a", "b"])
+
+    return runs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(search, "a long, b long").distinct()
 
 
-def _links_to_leaders(members: DataFrame, leaders: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links `a`, `b` of every member of a candidate group with the group's leaders.
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs `a`, `b` that reach the threshold. `texts` has the sets' texts.
 
-    `members` has `component`, `set_id` and `text`, `leaders` the first two. Once a set is
-    linked with one of several leaders known to belong together, the others are skipped.
-    Large groups are spread over tasks, each with a share of the members, and many leaders
-    are taken in blocks.
+    `cluster` names sets `b` that are known to belong together: one link to them is enough.
     """
-    of = leaders.withColumn("leads", F.lit(True))
-    parts = members.groupBy("component").agg(F.ceil(F.count("*") / TASK_MEMBERS).alias("shares"))
-    parts = parts.join(leaders.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_LEADERS).alias("blocks")), "component")
-    rows = members.join(parts, "component").join(of, ["component", "set_id"], "left").withColumn("hash", F.xxhash64("set_id"))
-    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    own = lambda n: F.pmod("hash", F.col(n)).cast("int")
-    compared = rows.select("component", all_of("blocks").alias("block"), own("shares").alias("share"), F.lit(1).alias("follows"), "set_id", "text")
-    leading = rows.where("leads").select("component", own("blocks").alias("block"), all_of("shares").alias("share"), F.lit(0).alias("follows"), "set_id", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, at = ShingleHasher(words), None
-        ids: list[int] = []
-        sets: list[np.ndarray] = []
-        together: list[int] = []
-        tree = None
+        hasher, at, own, done = ShingleHasher(words), None, np.empty(0, np.uint64), set()
         for batch in batches:
             links = []
-            for component, block, share, follows, own_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if at != (component, block, share):
-                    at, ids, sets, together, tree = (component, block, share), [], [], [], None
-                shingles = hasher.sets(text)
-                if set_id(shingles) != own_id:  # another text under the same key
-                    continue
-                if not follows:
-                    if own_id not in ids[-1:]:
-                        together.append(len(ids))
-                        ids.append(own_id)
-                        sets.append(shingles)
+            for a, b, cluster, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at == a and cluster in done:
                     continue
-                if not ids:
+                shingles = hasher.sets(text)
+                if set_id(shingles) != b:  # another text under the same key
                     continue
-                tree = tree or CountTree(sets, percent)
-                mine = -1
-                for k in tree.search(shingles).tolist():
-                    if ids[k] == own_id or (mine >= 0 and together[k] == mine):
-                        continue
-                    if similar(shingles, sets[k], percent):
-                        links.append((own_id, ids[k]))
-                        if mine >= 0:
-                            together = [mine if t == together[k] else t for t in together]
-                        mine = together[k]
+                if a == b:
+                    at, own, done = a, shingles, set()
+                elif at == a and similar(own, shingles, percent):
+                    links.append((a, b))
+                    done.add(cluster)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    order = ["component", "block", "share"]
-    return leading.union(compared).repartition(*order).sortWithinPartitions(*order, "follows", "set_id").mapInArrow(compare, "a long, b long")
+    rows = pairs.select("a", "b", "cluster").union(pairs.select("a", "a", F.lit(None)).distinct()).join(texts, F.col("b") == F.col("set_id")).select("a", "b", "cluster", "text")
+    return rows.repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b")).mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -237,18 +246,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = measured.where("slice is null").drop("slice", "counts")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("first_key"))
 
-    links = _candidate_links(docs, _group_sizes(measured), words, percent)
-    groups = connected_components(links, f"{folder}/candidates").select(F.col("node").alias("set_id"), "component")
-    chosen = groups.join(sets, "set_id").select(F.col("first_key").alias("key"), "set_id", "component")
-    members = stored(docs.join(chosen, "key").select("component", "set_id", "text"), "members")
-
-    # Most groups are copies of one text: each set is compared with one leader, and only those
-    # that it does not link, with the whole group.
-    one = members.groupBy("component").agg(F.min("set_id").alias("set_id"))
-    linked = stored(_links_to_leaders(members, one, words, percent), "linked")
-    loose = members.select("component", "set_id").distinct().join(one, ["component", "set_id"], "left_anti").join(linked, F.col("set_id") == F.col("a"), "left_anti")
-    more = _links_to_leaders(members.join(loose.select("component").distinct(), "component", "left_semi"), loose, words, percent)
-    found = connected_components(linked.union(more), f"{folder}/links")
+    runs = stored(_runs(docs, _group_sizes(measured), words, percent), "runs")
+    chosen = runs.select("set_id").distinct().join(sets, "set_id").select(F.col("first_key").alias("key"), "set_id")
+    texts = stored(docs.join(chosen, "key").select("set_id", "text"), "texts")
+
+    before = F.lag("set_id").over(Window.partitionBy("shingle").orderBy("n", "set_id"))
+    neighbours = runs.select(F.col("set_id").alias("a"), before.alias("b")).dropna().distinct()
+    linked = stored(_similar_pairs(neighbours.withColumn("cluster", F.col("b")), texts, words, percent), "neighbours")
+    clusters = connected_components(linked, f"{folder}/clusters").withColumnRenamed("node", "set_id")
+
+    clustered = runs.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("component", "set_id")).drop("component")
+    mixed = clustered.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("shingle")
+    points = rows.groupBy("set_id").agg(F.first("point").alias("point"))
+    rest = _across_clusters(clustered.join(mixed, "shingle").join(points, "set_id"), percent)
+    rest = rest.join(clusters, F.col("b") == F.col("set_id"), "left").select("a", "b", F.coalesce("component", "b").alias("cluster"))
+    found = connected_components(linked.union(_similar_pairs(rest, texts, words, percent)), f"{folder}/links")
 
     grouped = sets.join(found, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
     grouped = stored(grouped.select("set_id", "component", "first_key"), "grouped")

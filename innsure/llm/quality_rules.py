@@ -55,7 +55,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     # Each repeated run adds the words that the run before it has not covered.
     at = F.col("_at")
     added = F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(x - F.get(at, i - 1), F.lit(3))))
-    return docs.withColumn("n_repeat_words", F.aggregate(added, F.lit(0), lambda s, x: s + x).cast("long")).drop("_at")
+    total = F.aggregate(added, F.lit(0), lambda s, x: s + x).cast("long")
+    # Always true; without it, a filter on the statistics would be moved below them, with all
+    # of their expressions copied into it time and again.
+    once = F.monotonically_increasing_id() >= 0
+    return docs.withColumn("n_repeat_words", F.when(once, total)).drop("_at")
 
 
 def features() -> dict[str, Column]:

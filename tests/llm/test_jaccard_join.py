@@ -9,9 +9,8 @@ import pytest
 from made_up_texts import WORDS, no_docs, odd_texts, prose, table
 
 import corpus_pipeline
-from innsure.llm import jaccard_join
 from innsure.llm.components import connected_components
-from innsure.llm.jaccard_join import CountTree, similar, similar_documents
+from innsure.llm.jaccard_join import CountTree, point, similar, similar_documents
 
 __all__ = ["no_docs"]
 
@@ -45,10 +44,7 @@ def made_up_copies(seed: int) -> list[str | None]:
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_a_comparison_of_all_pairs(spark, seed, monkeypatch):
-    # Small blocks, so that even these few documents are spread over several tasks.
-    monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", 3)
-    monkeypatch.setattr(jaccard_join, "BLOCK_LEADERS", 2)
+def test_groups_equal_a_comparison_of_all_pairs(spark, seed):
     texts = odd_texts() + made_up_copies(seed)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table(spark, texts).repartition(4)).collect()}
     assert found == plain_groups(dict(enumerate(texts)))
@@ -61,10 +57,10 @@ def test_no_documents(no_docs):
 def test_tree_finds_every_similar_set():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in rng.integers(5, 300, 200)]
-    tree = CountTree(sets, 75)
+    tree = CountTree(np.stack([point(s) for s in sets]).astype(int), np.array([len(s) for s in sets]), 75)
     for k, s in enumerate(sets):
         near = np.sort(np.concatenate([s[len(s) // 10 :], rng.integers(0, 2**63, len(s) // 20, dtype=np.uint64)]))
-        assert k in tree.search(near) and similar(near, s, 75)
+        assert k in tree.search(point(near), len(near)) and similar(near, s, 75)
 
 
 def test_components_of_random_links(spark, scratch):
