@@ -29,7 +29,10 @@ BOOKING_DETAIL_PATHS: Mapping[str, str] = {
 def parse_json_lenient(text: str | Column) -> Column:
     """VARIANT of the text, or NULL when the text is NULL or not valid JSON."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    # The parser stops behind the first value. Text after it shows when the whole stands inside
+    # an array and inside an object, where no such text is valid in both.
+    whole = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"d":'), c, F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_parse_json(c))
 
 
 def variant_text(doc: Column, path: str) -> Column:

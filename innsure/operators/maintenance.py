@@ -28,10 +28,6 @@ DAY = "part_day"
 DEFAULT_FULL_REFRESH_MAX_ROWS = 1_000_000
 DEFAULT_LOOKBACK_DAYS = 60
 
-# Batch keys up to this many are broadcast when an upsert looks up and rewrites
-# the days holding their old versions (a few tens of MB of keys).
-BATCH_KEYS_BROADCAST_MAX = 2_000_000
-
 
 def partitioned(df: DataFrame, date_column: str) -> DataFrame:
     """``df`` with the day partition column taken from ``date_column``."""
@@ -92,10 +88,15 @@ def delete_date_range(spark: SparkSession, path: str, column: str, start: dt.dat
     """
     lo, hi = as_date(start), as_date(end)
     target = wh.read_table(spark, path, keep_partition=True)
-    if wh.partition_column(spark, path) == DAY:
-        wh.replace_days(target.limit(0), path, DAY, day_range=(lo, hi))
-    else:
-        wh.replace_table(without_date_range(target, column, lo, hi), path)
+    part = wh.partition_column(spark, path)
+    day_of = wh.stored_schema(spark, path)[part].metadata.get(wh.DAY_OF) if part else None
+    if day_of == column:
+        wh.replace_days(target.limit(0), path, part, day_range=(lo, hi))
+        return
+    kept = without_date_range(target, column, lo, hi)
+    if day_of:
+        kept = wh.with_day_partition(kept, day_of, part)
+    wh.replace_table(kept, path, part, allow_empty=True)
 
 
 def without_superseded(df: DataFrame, keys: Sequence[str], column: str, day: dt.date | str) -> DataFrame:
@@ -148,6 +149,13 @@ def dedupe_batch(batch: DataFrame, keys: Sequence[str], order: str | None) -> Da
     return latest_per_key(batch, keys, order, null_order_first=False)
 
 
+def not_older(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Batch rows whose key has no stored row with a greater ``order``."""
+    stored = target.groupBy(*keys).agg(F.max(order).alias("_stored"))
+    newer = F.col("_stored").isNull() | (F.col(order) >= F.col("_stored"))
+    return batch.join(stored, list(keys), "left").where(newer).select(*batch.columns)
+
+
 def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: str | None = None,
            date_column: str | None = None) -> None:
     """Insert new keys and replace existing ones whole with the batch row; never delete.
@@ -174,17 +182,12 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], order: str | None =
         return
     batch = partitioned(batch, date_column)
     batch_keys = batch.select(*keys).distinct()
-    # A batch whose keys fit the broadcast bound is joined without shuffling the
-    # table: finding and rewriting the touched days is then a narrow pass over
-    # their files, which keeps the days' file layout, so no rebalance is needed.
-    small = batch_keys.limit(BATCH_KEYS_BROADCAST_MAX + 1).count() <= BATCH_KEYS_BROADCAST_MAX
-    key_side = F.broadcast(batch_keys) if small else batch_keys
     # Days holding an old version of a batch key, plus the batch's own days; only
     # partition values reach the driver. Those days are rewritten whole: their
     # rows that the batch does not replace, plus the batch.
-    touched = _days_of(target.join(key_side, list(keys), "left_semi").select(DAY).unionByName(batch.select(DAY)))
-    kept = wh.read_days(spark, path, touched).join(key_side, list(keys), "left_anti")
-    wh.replace_days(kept.unionByName(batch), path, DAY, days=touched, rebalance=not small)
+    touched = _days_of(target.join(batch_keys, list(keys), "left_semi").select(DAY).unionByName(batch.select(DAY)))
+    kept = wh.read_days(spark, path, touched).join(batch_keys, list(keys), "left_anti")
+    wh.replace_days(kept.unionByName(batch), path, DAY, days=touched)
 
 
 # ---------------------------------------------------------------- marts by day

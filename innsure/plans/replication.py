@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -72,8 +73,9 @@ def replicate_full(source: DataFrame, replica: str) -> bool:
 def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_date: dt.date | str) -> bool:
     """Merge the run day's rows into the replica, newest version per key.
 
-    Only the run day's rows are read. A replica that is missing or drifted is
-    rebuilt from every source row dated up to the run date. Returns whether it
+    Only the run day's rows are read, and they never replace newer stored ones. A missing
+    replica is created from them; a drifted one is rebuilt from every source row dated up to
+    the run date. Returns whether it
     wrote (not when the day has no rows).
     """
     spark = source.sparkSession
@@ -89,7 +91,15 @@ def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_da
     if batch.isEmpty():
         return False
     newest = conform_replica(mt.dedupe_batch(batch, spec.keys, spec.date_column))
-    mt.upsert(newest, replica, spec.keys, date_column=spec.date_column)
+    if wh.table_exists(spark, replica):
+        newest = mt.not_older(newest, wh.read_table(spark, replica), spec.keys, spec.date_column)
+    # Written once, so that a source that changes meanwhile cannot give two different batches.
+    batch_path = f"{replica.rstrip('/')}.batch-{uuid.uuid4().hex[:12]}"
+    newest.write.parquet(batch_path)
+    try:
+        mt.upsert(spark.read.parquet(batch_path), replica, spec.keys, date_column=spec.date_column)
+    finally:
+        wh.HadoopFS(spark, batch_path).delete_own(batch_path)
     return True
 
 
@@ -144,7 +154,7 @@ def _previous_days(source: DataFrame, replica: str, spec: ReplicationSpec, first
     versions = in_range.select(*keys, F.to_date(spec.date_column).alias("day")).distinct()
     if wh.table_exists(spark, replica):
         stored = wh.read_table(spark, replica, keep_partition=True).select(*keys, F.col(mt.DAY).alias("day"))
-        versions = versions.unionByName(stored.where(F.col("day") < F.lit(first)))
+        versions = versions.unionByName(stored.where(F.col("day") <= F.lit(last)))
     prev = F.lag("day").over(Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_first()))
     pairs = (versions.select("day", prev.alias("prev"))
              .where(F.col("day") >= F.lit(first)).select("day", "prev").distinct().collect())
@@ -189,7 +199,11 @@ def replay_days(source: DataFrame, replica: str, spec: ReplicationSpec, first: d
     by_day = mt.partitioned(guarded, spec.date_column)
     newest = mt.dedupe_batch(by_day, keys + [mt.DAY], spec.date_column)
     increments = f"{replica.rstrip('/')}.increments-{first.isoformat()}-{last.isoformat()}"
-    wh.replace_table(conform_replica(newest), increments, mt.DAY)
+    newest = conform_replica(newest)
+    if wh.table_exists(spark, replica):
+        newest = mt.not_older(newest, wh.read_table(spark, replica), keys, spec.date_column)
+    if not wh.replace_table(newest, increments, mt.DAY):
+        return len(plan)
     fs = wh.HadoopFS(spark, increments)
     try:
         for day, touched in plan.items():

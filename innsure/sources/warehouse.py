@@ -7,8 +7,10 @@ an empty table keeps its schema and drift is judged without reading rows.
 Every write is staged: Spark writes the new rows into a hidden sibling folder,
 and only after that job has committed are the affected folders swapped in by
 renames. A job that fails midway therefore leaves the old table readable, and
-rerunning it produces the same table. Only partition values (days) ever reach
-the driver, never keys or rows. The swap assumes one writer per table, and
+rerunning it produces the same table. The planned renames are stored before the
+first of them; if one fails, whoever opens the table next finishes a replacement
+or takes back an append. Only partition values (days) ever reach the driver,
+never keys or rows. The swap assumes one writer per table, and
 renames are metadata operations on HDFS-like stores; on an object store use a
 transactional table format and ``MERGE INTO`` instead.
 """
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMA_FILE = "_table_schema.json"
+# Column metadata naming the column that a day partition is derived from.
+DAY_OF = "day_of"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -84,8 +88,54 @@ def _sibling(path: str, tag: str) -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def _plan_file(path: str) -> str:
+    parent, name = _split(path)
+    return f"{parent}/.{name}.moves"
+
+
+def _move(fs: HadoopFS, path: str, moves: list[tuple[str, str]], undo: bool = False) -> None:
+    """Rename folders or files of a table as planned; :func:`settle_moves` deals with a stop."""
+    plan = _plan_file(path)
+    fs.write_text(plan, json.dumps({"undo": undo, "moves": moves}))
+    for source, target in moves:
+        fs.rename(source, target)
+    fs.delete_own(plan)
+
+
+def _unsettled(fs: HadoopFS, path: str) -> dict:
+    try:
+        return json.loads(fs.read_text(_plan_file(path)) or "{}")
+    except ValueError:  # stopped while the plan was written, before any rename
+        return {}
+
+
+def settle_moves(spark: SparkSession, path: str) -> None:
+    """Finish the renames of a stopped replacement, or take back those of a stopped append.
+
+    Old folders stay aside, hidden; nothing is deleted.
+    """
+    fs = HadoopFS(spark, path)
+    plan = _unsettled(fs, path)
+    if not plan:
+        return
+    moves = [(b, a) for a, b in reversed(plan["moves"])] if plan["undo"] else plan["moves"]
+    for source, target in moves:
+        if fs.exists(source) and not fs.exists(target):
+            fs.rename(source, target)
+    fs.write_text(_plan_file(path), "{}")
+
+
+def _tidy(fs: HadoopFS, path: str, *own: str) -> None:
+    """Delete folders made by the current call, unless unfinished renames still need them."""
+    if not _unsettled(fs, path):
+        for folder in own:
+            if fs.exists(folder):
+                fs.delete_own(folder)
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The stored table's definition (including any partition column), or None if absent."""
+    settle_moves(spark, path)
     text = HadoopFS(spark, path).read_text(f"{path.rstrip('/')}/{SCHEMA_FILE}")
     if text is None:
         return None
@@ -144,8 +194,9 @@ def _meta(schema: T.StructType, partition_col: str | None) -> str:
 
 
 def with_day_partition(df: DataFrame, source_col: str, partition_col: str) -> DataFrame:
-    """Add the day partition column derived from a timestamp or date column."""
-    return df.withColumn(partition_col, F.to_date(F.col(source_col)))
+    """Add the day partition column derived from a timestamp or date column, whose name the
+    stored table's definition keeps."""
+    return df.withColumn(partition_col, F.to_date(F.col(source_col)).alias(partition_col, metadata={DAY_OF: source_col}))
 
 
 def _stage(df: DataFrame, staging: str, partition_col: str | None,
@@ -176,31 +227,25 @@ def _value_of(folder: str) -> str | None:
 
 
 def replace_table(df: DataFrame, path: str, partition_col: str | None = None,
-                  max_records_per_file: int | None = None) -> bool:
+                  max_records_per_file: int | None = None, allow_empty: bool = False) -> bool:
     """Replace a table's definition and rows with ``df`` (which may read the table itself).
 
     Returns whether it wrote: an empty ``df`` leaves the table as it was and
-    returns False. ``df`` must already carry ``partition_col`` when one is given.
+    returns False, unless ``allow_empty``. ``df`` must already carry ``partition_col`` when one is given.
     """
     spark = df.sparkSession
     fs = HadoopFS(spark, path)
-    staging = _sibling(path, "staging")
+    settle_moves(spark, path)
+    staging, retired = _sibling(path, "staging"), _sibling(path, "retired")
     try:
         _stage(df, staging, partition_col, max_records_per_file)
-        if not _staged_rows_exist(spark, staging, df.schema, partition_col):
+        if not allow_empty and not _staged_rows_exist(spark, staging, df.schema, partition_col):
             return False
         fs.write_text(f"{staging}/{SCHEMA_FILE}", _meta(df.schema, partition_col))
-        retired = None
-        if fs.exists(path):
-            retired = _sibling(path, "retired")
-            fs.rename(path, retired)
-        fs.rename(staging, path)
-        if retired:
-            fs.delete_own(retired)
+        _move(fs, path, [(path, retired)] * fs.exists(path) + [(staging, path)])
         return True
     finally:
-        if fs.exists(staging):
-            fs.delete_own(staging)
+        _tidy(fs, path, staging, retired)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
@@ -234,19 +279,16 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
             lo, hi = value_range
             listed |= {d for d in existing if (v := _value_of(d)) is not None and lo <= v <= hi}
         fs.mkdirs(retired)
-        # New partitions go in first: a stop midway can leave an old copy next
-        # to a new one, which the rerun removes, but never loses a row.
-        for folder in sorted(staged):
+        moves = []
+        for folder in sorted(staged | listed):
             if folder in existing:
-                fs.rename(f"{path}/{folder}", f"{retired}/{folder}")
-            fs.rename(f"{staging}/{folder}", f"{path}/{folder}")
-        for folder in sorted(listed - staged):
-            fs.rename(f"{path}/{folder}", f"{retired}/{folder}")
+                moves.append((f"{path}/{folder}", f"{retired}/{folder}"))
+            if folder in staged:
+                moves.append((f"{staging}/{folder}", f"{path}/{folder}"))
+        _move(fs, path, moves)
         return len(staged | listed)
     finally:
-        for own in (staging, retired):
-            if fs.exists(own):
-                fs.delete_own(own)
+        _tidy(fs, path, staging, retired)
 
 
 def replace_days(df: DataFrame, path: str, partition_col: str, days: Iterable[dt.date | None] | None = None,
@@ -269,7 +311,8 @@ def append_rows(df: DataFrame, path: str) -> bool:
     """Append rows to an existing unpartitioned table; returns False (and does nothing) on
     empty input.
 
-    New files are committed by Spark's output committer into the table folder.
+    New files move into the table folder once all are written; if that stops, those that
+    moved are taken back, so that a rerun adds the rows once.
     """
     spark = df.sparkSession
     schema = stored_schema(spark, path)
@@ -281,12 +324,10 @@ def append_rows(df: DataFrame, path: str) -> bool:
         _stage(df.to(schema), staging, None)
         if not _staged_rows_exist(spark, staging, schema, None):
             return False
-        for name in _data_files(spark, staging):
-            fs.rename(f"{staging}/{name}", f"{path.rstrip('/')}/{name}")
+        _move(fs, path, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name in _data_files(spark, staging)], undo=True)
         return True
     finally:
-        if fs.exists(staging):
-            fs.delete_own(staging)
+        _tidy(fs, path, staging)
 
 
 def _data_files(spark: SparkSession, folder: str) -> list[str]:

@@ -124,3 +124,15 @@ def test_functions_stay_in_the_jvm(spark):
         claim_stage().alias("s"), F.lit(1))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_json_with_text_behind_it_is_invalid(spark):
+    # Made-up documents, some damaged on purpose.
+    texts = ['{"city":"a"}', '{"city":"a"}xyz', '{"city":"a"} ', '{"city":"a"},1', '{"city":"a"},"b":1', "{", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json_lenient("t").isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True, False, True, False, False, False, False, False]
+
+
+def test_exact_times_have_no_newline_behind_them(spark):
+    df = spark.createDataFrame([("2024-01-02 03:04:05",), ("2024-01-02 03:04:05\n",)], "t string")
+    assert [r[0] is not None for r in df.select(parse_exact_seconds("t")).collect()] == [True, False]
