@@ -28,7 +28,9 @@ from innsure.workspace import new_run_dir
 #: Hash groups whose sizes, over all documents, order the shingles: 2**18.
 ORDER_BITS, SLICES = 18, 16
 #: Coordinates of a point, and entries of a tree node.
-COORDINATES, FANOUT = 64, 16
+COORDINATES, FANOUT = 256, 16
+#: Counts are kept in one byte; this one stands for itself and any larger count.
+FULL = 255
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -43,7 +45,13 @@ def order_groups(shingles: np.ndarray) -> np.ndarray:
 
 def point(shingles: np.ndarray) -> np.ndarray:
     """How many shingles fall into each hash group."""
-    return np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES).astype("<u4")
+    counts = np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES)
+    return np.minimum(counts, FULL).astype(np.uint8)
+
+
+def counts_of(points: np.ndarray) -> np.ndarray:
+    """Upper bounds of the counts at points, for sums of minima."""
+    return np.where(points == FULL, 1 << 40, points.astype(np.int64))
 
 
 class CountTree:
@@ -172,7 +180,7 @@ def _across_clusters(runs: DataFrame, percent: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> np.ndarray:
             cluster, own, n, most = (rows.column(c).to_numpy() for c in ("cluster", "set_id", "n", "most"))
-            points = np.frombuffer(b"".join(rows.column("point").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64)
+            points = counts_of(np.frombuffer(b"".join(rows.column("point").to_pylist()), np.uint8).reshape(-1, COORDINATES))
             tree, found = CountTree(points, n, percent), []
             names, sizes = np.unique(cluster, return_counts=True)
             # The largest cluster's sets are found by those of the others.
@@ -252,7 +260,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     before = F.lag("set_id").over(Window.partitionBy("shingle").orderBy("n", "set_id"))
     neighbours = runs.select(F.col("set_id").alias("a"), before.alias("b")).dropna().distinct()
-    linked = stored(_similar_pairs(neighbours.withColumn("cluster", F.col("b")), texts, words, percent), "neighbours")
+    neighbours = stored(neighbours.withColumn("cluster", F.col("b")), "pairs")
+    linked = stored(_similar_pairs(neighbours, texts, words, percent), "neighbours")
     clusters = connected_components(linked, f"{folder}/clusters").withColumnRenamed("node", "set_id")
 
     clustered = runs.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("component", "set_id")).drop("component")
@@ -260,6 +269,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     points = rows.groupBy("set_id").agg(F.first("point").alias("point"))
     rest = _across_clusters(clustered.join(mixed, "shingle").join(points, "set_id"), percent)
     rest = rest.join(clusters, F.col("b") == F.col("set_id"), "left").select("a", "b", F.coalesce("component", "b").alias("cluster"))
+    rest = stored(rest, "across")
     found = connected_components(linked.union(_similar_pairs(rest, texts, words, percent)), f"{folder}/links")
 
     grouped = sets.join(found, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))

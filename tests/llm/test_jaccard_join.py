@@ -10,7 +10,7 @@ from made_up_texts import WORDS, no_docs, odd_texts, prose, table
 
 import corpus_pipeline
 from innsure.llm.components import connected_components
-from innsure.llm.jaccard_join import CountTree, point, similar, similar_documents
+from innsure.llm.jaccard_join import CountTree, counts_of, point, similar, similar_documents
 
 __all__ = ["no_docs"]
 
@@ -57,10 +57,10 @@ def test_no_documents(no_docs):
 def test_tree_finds_every_similar_set():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in rng.integers(5, 300, 200)]
-    tree = CountTree(np.stack([point(s) for s in sets]).astype(int), np.array([len(s) for s in sets]), 75)
+    tree = CountTree(counts_of(np.stack([point(s) for s in sets])), np.array([len(s) for s in sets]), 75)
     for k, s in enumerate(sets):
         near = np.sort(np.concatenate([s[len(s) // 10 :], rng.integers(0, 2**63, len(s) // 20, dtype=np.uint64)]))
-        assert k in tree.search(point(near), len(near)) and similar(near, s, 75)
+        assert k in tree.search(counts_of(point(near)), len(near)) and similar(near, s, 75)
 
 
 def test_components_of_random_links(spark, scratch):
