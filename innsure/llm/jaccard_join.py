@@ -4,12 +4,14 @@
 2. Sets that can reach the threshold share one of their first few shingles, in any order
    common to all. Rarer groups of shingles come first, so common passages bring nobody
    together. The sets that share an early shingle, sorted by size, are a run.
-3. Neighbours in runs are compared exactly. That joins most copies into clusters at the cost
-   of a few comparisons for each, however many copies there are.
-4. What is left are links between clusters. Sets are points: how many of their shingles fall
-   into each of a fixed number of hash groups. An R-tree over a run's points gives, for each
-   set, those of other clusters whose summed coordinate minima allow enough overlap. These
-   pairs are compared exactly, too.
+3. Sets are points: how many of their shingles fall into each of a fixed number of hash groups.
+   The summed coordinate minima of two points bound the overlap of their sets. Every set meets
+   a few others of each run, in an order of chance, and is compared exactly with the one that
+   has the highest bound. Two such turns join nearly all copies into clusters at the cost of a
+   comparison or two for each, however many copies there are.
+4. What is left are links between clusters. An R-tree over a run's points gives, for each set,
+   those of other clusters whose bound allows enough overlap. These pairs are compared
+   exactly, too.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from innsure.llm.components import connected_components
 from innsure.llm.shingles import ShingleHasher, mix
@@ -29,6 +31,8 @@ from innsure.workspace import new_run_dir
 ORDER_BITS, SLICES = 18, 16
 #: Coordinates of a point, and entries of a tree node.
 COORDINATES, FANOUT = 256, 16
+#: Turns of joining sets into clusters, and how many others a set meets in each run in a turn.
+TURNS, MET = 2, 4
 #: Counts are kept in one byte; this one stands for itself and any larger count.
 FULL = 255
 
@@ -173,6 +177,38 @@ def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int) ->
     return together.mapInArrow(meet, "shingle long, set_id long, n long, most long").distinct()
 
 
+def _closest(runs: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For each pair of clusters whose sets met in a run, the pair `a`, `b` of sets with the
+    highest bound, if that allows the threshold; each set brings only its closest one.
+    `runs` is as for `_across_clusters`."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle, cluster, own, n = (batch.column(c).to_numpy() for c in ("shingle", "cluster", "set_id", "n"))
+            points = np.frombuffer(b"".join(batch.column("point").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            found = []
+            for gap in range(1, MET // 2 + 1):
+                at = np.flatnonzero((shingle[gap:] == shingle[:-gap]) & (cluster[gap:] != cluster[:-gap]))
+                low = np.minimum(points[at], points[at + gap])
+                # A full coordinate has no bound but the sizes.
+                bound = np.where((low == FULL).any(1), np.minimum(n[at], n[at + gap]), low.sum(1, dtype=np.int64))
+                both = n[at] + n[at + gap]
+                near = (100 + percent) * bound >= percent * both
+                at, share = at[near], bound[near] / both[near]
+                found += [(at, at + gap, share), (at + gap, at, share)]
+            a, b, share = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort((own[b], -share, own[a]))
+            order = order[np.append(True, own[a][order][1:] != own[a][order][:-1])[: len(order)]]
+            a, b, share = a[order], b[order], share[order]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (own[a], own[b], cluster[a], cluster[b], share)], ["a", "b", "from", "to", "share"])
+
+    rows = runs.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64("shingle", "set_id", F.lit(turn)))
+    met = rows.mapInArrow(meet, "a long, b long, from long, to long, share double")
+    best = met.groupBy("a").agg(F.max(F.struct("share", "b", "from", "to")).alias("best")).select("a", "best.*")
+    chosen = best.groupBy(F.least("from", "to"), F.greatest("from", "to")).agg(F.max(F.struct("share", "a", "b", "to")).alias("best"))
+    return chosen.select("best.a", "best.b", F.col("best.to").alias("cluster"))
+
+
 def _across_clusters(runs: DataFrame, percent: int) -> DataFrame:
     """Pairs `a`, `b` of sets in one run but different clusters that may reach the threshold.
     `runs` has `cluster` and `point` besides the columns of `_runs`."""
@@ -255,22 +291,29 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("first_key"))
 
     runs = stored(_runs(docs, _group_sizes(measured), words, percent), "runs")
-    chosen = runs.select("set_id").distinct().join(sets, "set_id").select(F.col("first_key").alias("key"), "set_id")
-    texts = stored(docs.join(chosen, "key").select("set_id", "text"), "texts")
-
-    before = F.lag("set_id").over(Window.partitionBy("shingle").orderBy("n", "set_id"))
-    neighbours = runs.select(F.col("set_id").alias("a"), before.alias("b")).dropna().distinct()
-    neighbours = stored(neighbours.withColumn("cluster", F.col("b")), "pairs")
-    linked = stored(_similar_pairs(neighbours, texts, words, percent), "neighbours")
-    clusters = connected_components(linked, f"{folder}/clusters").withColumnRenamed("node", "set_id")
-
-    clustered = runs.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("component", "set_id")).drop("component")
-    mixed = clustered.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("shingle")
     points = rows.groupBy("set_id").agg(F.first("point").alias("point"))
-    rest = _across_clusters(clustered.join(mixed, "shingle").join(points, "set_id"), percent)
-    rest = rest.join(clusters, F.col("b") == F.col("set_id"), "left").select("a", "b", F.coalesce("component", "b").alias("cluster"))
-    rest = stored(rest, "across")
-    found = connected_components(linked.union(_similar_pairs(rest, texts, words, percent)), f"{folder}/links")
+    links = spark.createDataFrame([], "a long, b long")
+    clusters = spark.createDataFrame([], "node long, component long")
+
+    def between() -> DataFrame:
+        """Runs with sets of several clusters."""
+        clustered = runs.join(clusters, F.col("set_id") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "set_id")).drop("node", "component")
+        mixed = clustered.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("shingle")
+        return clustered.join(mixed, "shingle").join(points, "set_id")
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}-pairs")
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id"))
+        # Stored, so that Spark knows how few texts are needed before it moves any.
+        wanted = stored(wanted.select("set_id", F.col("first_key").alias("key")), f"{name}-keys")
+        return stored(_similar_pairs(pairs, docs.join(wanted, "key").select("set_id", "text"), words, percent), f"{name}-links")
+
+    for turn in range(TURNS):
+        links = links.union(compared(_closest(between(), turn, percent), f"turn-{turn}"))
+        clusters = connected_components(links, f"{folder}/turn-{turn}-clusters")
+    rest = _across_clusters(between(), percent).join(clusters, F.col("b") == F.col("node"), "left")
+    links = links.union(compared(rest.select("a", "b", F.coalesce("component", "b").alias("cluster")), "rest"))
+    found = connected_components(links, f"{folder}/clusters")
 
     grouped = sets.join(found, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
     grouped = stored(grouped.select("set_id", "component", "first_key"), "grouped")
