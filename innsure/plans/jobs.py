@@ -10,6 +10,7 @@ go to a fresh run folder under the session's shared checkpoint folder (see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from innsure.operators.aggregates import approx_distinct, first_date, labelled_c
 from innsure.operators.conform import (date_spine, exclude_patterns, filter_date_range, format_temporals,
                                        mask_sensitive, null_sentinels, stamp_run_date)
 from innsure.plans import marts, views
-from innsure.plans.build import build_marts
+from innsure.plans.build import build_marts, mart_path
 from innsure.plans.replication import (REPLICATION_SPECS, replay_days, replica_path, replicate_all,
                                        replicate_table)
+from innsure.plans.settlement import insurer_loss_ratio as settlement_months
+from innsure.plans.sql_marts import SqlMart, refresh_sql_mart
 from innsure.sources import warehouse as wh
 from innsure.sources.files import read_ndjson, write_chunked, write_ndjson
 from innsure.sources.scans import catalog_columns, probe_nonempty, scan_table_day
@@ -30,6 +33,8 @@ from innsure.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES, SourceTables,
 from innsure.streaming import replicas as streams
 from innsure.workspace import new_run_dir
 
+LOG = logging.getLogger(__name__)
+
 # Defaults of the scheduled jobs: the run date, the reporting period of the
 # date-range report and the rolling refresh's lookback.
 DEFAULT_RUN_DATE = dt.date(2024, 6, 30)
@@ -128,14 +133,15 @@ def booking_details(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_details(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store bookings whose details are not valid JSON in their own table; return it as stored.
 
-    The number of quarantined rows is the stored table's count; with none, no
-    table is written and the result is empty.
+    The number of quarantined rows is logged. The table holds those of the last run
+    only, so it is empty once all rows are valid.
     """
     bad = views.quarantine_bad_details(read_source(spark, root, "bookings"))
     path = f"{_warehouse(spark, warehouse, 'quarantine')}/quarantine/bookings_bad_details"
-    if not wh.replace_table(bad, path):
-        return bad.limit(0)
-    return wh.read_table(spark, path)
+    wh.replace_table(bad, path, allow_empty=True)
+    stored = wh.read_table(spark, path)
+    LOG.warning("%d bookings have details that are not valid JSON: %s", stored.count(), path)
+    return stored
 
 
 def gross_premium(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +183,28 @@ def claims_payout_view(spark: SparkSession, root: str) -> DataFrame:
     return views.claims_payout_view(_src(spark, root))
 
 
+def insurer_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return settlement_months(_src(spark, root))
+
+
+#: A mart as a user writes it: policies with their booking's country and amount.
+ISSUED_POLICIES = SqlMart("issued_policies", """
+    select p.id as policy_id, p.created_at as policy_time, p.status, b.country_id, b.amount
+    from policies p left join bookings b on b.id = p.booking_id
+    where p.created_at < :until
+""", "policy_time")
+
+
+def sql_text_mart(spark: SparkSession, root: str, warehouse: str | None = None, mart: SqlMart = ISSUED_POLICIES) -> DataFrame:
+    """Build a mart from its SQL text at the end of May 2024, refresh May and June a month
+    later, and return it as stored. Each run stores a report of row counts."""
+    store = _warehouse(spark, warehouse, "sql-mart")
+    for run_date in (dt.date(2024, 5, 31), dt.date(2024, 6, 30)):
+        until = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
+        refresh_sql_mart(spark, root, store, mart, run_date, (run_date - dt.date(2024, 5, 1)).days, {"until": until})
+    return wh.read_table(spark, mart_path(store, mart.name))
+
+
 def mart_grain_report(spark: SparkSession, root: str) -> DataFrame:
     return views.mart_grain_report(_src(spark, root))
 
@@ -290,36 +318,38 @@ def replay_daily_increments(spark: SparkSession, root: str, warehouse: str | Non
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    run = new_run_dir(spark, label)
+def _stream_dirs(spark: SparkSession, warehouse: str | None, label: str) -> tuple[str, str]:
+    """Where a stream keeps its replica and its progress. With the same `warehouse`, the next
+    run reads only files that are new."""
+    run = f"{warehouse.rstrip('/')}/streams/{label}" if warehouse else new_run_dir(spark, label)
     return f"{run}/replica", f"{run}/checkpoint"
 
 
-def stream_claim_versions_upsert(spark: SparkSession, root: str) -> DataFrame:
-    replica, ck = _stream_dirs(spark, "stream-claims")
+def stream_claim_versions_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    replica, ck = _stream_dirs(spark, warehouse, "stream-claims")
     streams.claim_versions_replica(spark, root, replica, ck)
     return streams.read_replica(spark, replica)
 
 
-def stream_latest_claim_stage(spark: SparkSession, root: str) -> DataFrame:
-    replica, ck = _stream_dirs(spark, "stream-claim-stage")
+def stream_latest_claim_stage(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    replica, ck = _stream_dirs(spark, warehouse, "stream-claim-stage")
     streams.latest_claim_stage_replica(spark, root, replica, ck)
     return streams.read_replica(spark, replica)
 
 
-def stream_latest_endorsements(spark: SparkSession, root: str) -> DataFrame:
-    replica, ck = _stream_dirs(spark, "stream-endorsements")
+def stream_latest_endorsements(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    replica, ck = _stream_dirs(spark, warehouse, "stream-endorsements")
     streams.latest_endorsements_replica(spark, root, replica, ck)
     return streams.read_replica(spark, replica)
 
 
-def stream_dedupe_claim_versions(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream-dedupe")
+def stream_dedupe_claim_versions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, warehouse, "stream-dedupe")
     streams.dedupe_claim_versions(spark, root, out, ck)
     return streams.read_file_sink(spark, out, "claims")
 
 
-def stream_policy_day_replica(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream-policies")
+def stream_policy_day_replica(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, warehouse, "stream-policies")
     streams.policy_day_replica(spark, root, out, ck)
     return streams.read_file_sink(spark, out, "policies")

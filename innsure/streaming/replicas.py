@@ -32,18 +32,22 @@ from innsure.functions.claim_stage import DEFAULT_PLATFORM, claim_stage
 from innsure.operators import maintenance as mt
 from innsure.operators.conform import format_temporals
 from innsure.sources import warehouse as wh
-from innsure.sources.tables import SOURCE_SCHEMAS
+from innsure.sources.tables import SOURCE_SCHEMAS, source_path
 
 
 def read_table_stream(spark: SparkSession, landing: str, table: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``landing``, with the declared schema.
 
-    ``file_glob`` selects the table's files when several tables share the folder
-    (default ``<table>.parquet``; pass ``*`` for a folder of one table).
+    By default these are ``<table>.parquet``, a file or a folder of files. Give ``file_glob``
+    for other names, such as ``*`` for a folder of one table.
     """
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
-              .option("pathGlobFilter", file_glob or f"{table}.parquet"))
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    else:
+        # As a pattern, the path may name a file; Spark takes a plain path for a folder.
+        landing = f"{source_path(landing, table)[:-1]}[t]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing)

@@ -34,6 +34,8 @@ JOBS = {
     "policies_with_claims": jobs.policies_with_claims,
     "claims_payout_view": jobs.claims_payout_view,
     "mart_grain_report": jobs.mart_grain_report,
+    "insurer_loss_ratio": jobs.insurer_loss_ratio,
+    "sql_text_mart": jobs.sql_text_mart,
     "model_row_count": jobs.model_row_count,
     "model_first_date": jobs.model_first_date,
     "labelled_counts": jobs.labelled_source_counts,
@@ -59,7 +61,8 @@ def test_job_matches_reference_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["extract_booking_details", "latest_endorsement_per_type", "current_claims",
-                                  "claims_payout_view", "mart_grain_report", "convert_to_usd"])
+                                  "claims_payout_view", "mart_grain_report", "convert_to_usd",
+                                  "insurer_loss_ratio", "sql_text_mart"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     # The odd-row tables add NULLs, repeated rows and repeated keys.
     assert_same_rows(JOBS[name](spark, odd), duck(odd, query(name)))

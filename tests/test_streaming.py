@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from innsure.plans import jobs
 from innsure.sources.tables import SOURCE_SCHEMAS
 from innsure.streaming import replicas as streams
 
@@ -66,3 +67,25 @@ def test_policy_day_replica_lands_late_rows_in_their_day(spark, scratch):
     assert got == [(1, dt.datetime(2024, 3, 1, 10)), (2, dt.datetime(2024, 1, 5, 9))]
     days = sorted(str(r[0]) for r in spark.read.parquet(out).select("part_day").distinct().collect())
     assert days == ["2024-01-05", "2024-03-01"]
+
+
+def test_a_table_in_a_folder_is_read_once_with_the_same_warehouse(spark, scratch):
+    land(spark, scratch, "claims.parquet", [claim(1, 1), claim(2, 1)])
+    assert jobs.stream_claim_versions_upsert(spark, scratch, f"{scratch}/store").count() == 2
+    spark.createDataFrame([claim(3, 2)], SOURCE_SCHEMAS["claims"]).write.mode("append").parquet(f"{scratch}/claims.parquet")
+    assert jobs.stream_claim_versions_upsert(spark, scratch, f"{scratch}/store").count() == 3
+    progress = spark.read.text(f"{scratch}/store/streams/stream-claims/checkpoint/sources/0/*")
+    files = [r.value for r in progress.where("value like '{%'").collect()]
+    assert len(files) == len(set(files)) >= 2
+
+
+def test_quarantine_is_empty_once_all_details_are_valid(spark, scratch):
+    def book(details):
+        row = [1 if f.name == "id" else details if f.name == "details" else None for f in SOURCE_SCHEMAS["bookings"]]
+        spark.createDataFrame([row], SOURCE_SCHEMAS["bookings"]).write.mode("overwrite").parquet(f"{scratch}/bookings.parquet")
+
+    # Text cut off on purpose.
+    book('{"city": "a')
+    assert jobs.quarantine_bad_details(spark, scratch, f"{scratch}/store").count() == 1
+    book('{"city": "a"}')
+    assert jobs.quarantine_bad_details(spark, scratch, f"{scratch}/store").count() == 0
