@@ -35,6 +35,8 @@ COORDINATES, FANOUT = 256, 16
 TURNS, MET = 2, 4
 #: Counts are kept in one byte; this one stands for itself and any larger count.
 FULL = 255
+#: Bits that mark the documents whose texts are compared: 2**24, 2 MB whatever the input.
+MARK_BITS = 24
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -244,8 +246,20 @@ def _across_clusters(runs: DataFrame, percent: int) -> DataFrame:
     return runs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(search, "a long, b long").distinct()
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs `a`, `b` that reach the threshold. `texts` has the sets' texts.
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with a `key` in `wanted`, and few others, found without moving any text."""
+    slot = F.pmod(F.xxhash64("key"), F.lit(1 << MARK_BITS))
+    # Spark's bitmaps hold 2**15 bits each.
+    part, place = F.shiftright(slot, 15), slot.bitwiseAND(F.lit((1 << 15) - 1))
+    marks = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(marks), part == F.col("part"))
+    return found.where(F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1).select(docs.columns)
+
+
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs `a`, `b` that reach the threshold. `key` names a document with the
+    set `b`; each `a` is paired with itself, too, which brings its own text.
 
     `cluster` names sets `b` that are known to belong together: one link to them is enough.
     """
@@ -267,7 +281,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
                     done.add(cluster)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    rows = pairs.select("a", "b", "cluster").union(pairs.select("a", "a", F.lit(None)).distinct()).join(texts, F.col("b") == F.col("set_id")).select("a", "b", "cluster", "text")
+    rows = _marked(docs, pairs).join(pairs, "key").select("a", "b", "cluster", "text")
     return rows.repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b")).mapInArrow(compare, "a long, b long")
 
 
@@ -293,20 +307,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     runs = stored(_runs(docs, _group_sizes(measured), words, percent), "runs")
     points = rows.groupBy("set_id").agg(F.first("point").alias("point"))
     links = spark.createDataFrame([], "a long, b long")
-    clusters = spark.createDataFrame([], "node long, component long")
+    clusters = None
 
     def between() -> DataFrame:
-        """Runs with sets of several clusters."""
+        """Runs with sets of several clusters; at first, each set is one."""
+        if clusters is None:
+            return runs.withColumn("cluster", F.col("set_id")).join(points, "set_id")
         clustered = runs.join(clusters, F.col("set_id") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "set_id")).drop("node", "component")
         mixed = clustered.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("shingle")
         return clustered.join(mixed, "shingle").join(points, "set_id")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}-pairs")
-        wanted = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id"))
-        # Stored, so that Spark knows how few texts are needed before it moves any.
-        wanted = stored(wanted.select("set_id", F.col("first_key").alias("key")), f"{name}-keys")
-        return stored(_similar_pairs(pairs, docs.join(wanted, "key").select("set_id", "text"), words, percent), f"{name}-links")
+        ends = pairs.select("a", "b", "cluster").union(pairs.select("a", "a", F.lit(None)).distinct())
+        keyed = ends.join(sets, F.col("b") == F.col("set_id")).select("a", "b", "cluster", F.col("first_key").alias("key"))
+        return stored(_similar_pairs(stored(keyed, f"{name}-keys"), docs, words, percent), f"{name}-links")
 
     for turn in range(TURNS):
         links = links.union(compared(_closest(between(), turn, percent), f"turn-{turn}"))
