@@ -38,22 +38,12 @@ SOURCE_TYPE_MAP: Mapping[str, str] = {
 }
 
 
-def project_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename: output name -> input column name or expression."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def typed_constant(value: object, data_type: str | None = None) -> Column:
     """A literal, typed when given (a bare NULL would otherwise have type void)."""
     c = F.lit(value)
     return c.cast(data_type) if data_type else c
 
 
-def constant_columns(df: DataFrame, values: Mapping[str, tuple[object, str]]) -> DataFrame:
-    """Add constant columns: name -> (value, type)."""
-    return df.withColumns({k: typed_constant(v, t) for k, (v, t) in values.items()})
-
-
 def exclude_patterns(df: DataFrame, column: str = "transaction_id",
                      markers: Sequence[str] = DEFAULT_TEST_MARKERS) -> DataFrame:
     """Drop rows whose ``column`` contains any marker (case-sensitive); NULLs drop too."""
@@ -174,17 +164,6 @@ def null_sentinels(df: DataFrame, columns: Sequence[str] | None = None,
     ])
 
 
-def parse_timestamps(df: DataFrame, columns: Sequence[str], pattern_regex: str,
-                     suffix: str | None = None) -> DataFrame:
-    """Parse text columns whose value matches ``pattern_regex`` exactly into timestamps;
-    other text becomes NULL. With ``suffix`` the parsed value is added as a new column."""
-    out = df
-    for c in columns:
-        parsed = F.when(F.col(c).rlike(pattern_regex), F.col(c).try_cast("timestamp_ntz"))
-        out = out.withColumn(f"{c}{suffix}" if suffix else c, parsed)
-    return out
-
-
 def format_temporals(df: DataFrame) -> DataFrame:
     """Cut every timestamp to whole seconds, as the replicas store them; dates and
     all other values are unchanged."""

@@ -14,11 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is broadcast to every task. Above it the
-# join falls back to a shuffle join, so a dimension that unexpectedly grows
-# slows the job down instead of exhausting executor memory.
-BROADCAST_MAX_ROWS = 100_000
-
 # A key holding more rows than this in one child table of a fan-out join is
 # joined over several tasks instead of one (see join_fanout). Candidates are
 # keys above HOT_KEY_SHARE of a child's rows; HOT_KEY_SALTS tasks share a hot key.
@@ -27,13 +22,6 @@ HOT_KEY_SHARE = 0.01
 HOT_KEY_SALTS = 32
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None,
                    null_order_first: bool = True) -> DataFrame:
     """The newest whole row per key.
@@ -61,8 +49,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str
 def join_lookups(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Chain of many-to-one left joins to dimensions, each ``(dimension, key column)``.
 
-    Unmatched fact rows stay, with NULL dimension columns. Mark small
-    dimensions with :func:`bounded_broadcast` so the chain needs no shuffle.
+    Unmatched fact rows stay, with NULL dimension columns. Spark
+    broadcasts those that are small in bytes, so the chain then needs no shuffle.
     """
     out = fact
     for dim, key in lookups:
@@ -155,21 +143,13 @@ def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on, "inner")
 
 
-def join_latest(df: DataFrame, history: DataFrame, on: str | Sequence[str], keys: Sequence[str], order: str,
-                tiebreak: str | None = None, null_order_first: bool = True) -> DataFrame:
-    """Left join to the newest ``history`` row per ``keys`` (see :func:`latest_per_key`)."""
-    return df.join(latest_per_key(history, keys, order, tiebreak, null_order_first), on, "left")
-
-
-def join_daily_rate(df: DataFrame, rates: DataFrame, ts: str, rate_day: str = "trx_date",
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_daily_rate(df: DataFrame, rates: DataFrame, ts: str, rate_day: str = "trx_date") -> DataFrame:
     """Left join each row to the rate row of the calendar day of ``ts``; a day without a
-    rate stays NULL (nothing is carried forward). Rates are one row per day, so they
-    are broadcast after a size check."""
+    rate stays NULL (nothing is carried forward). Rates are one row per day,
+    so Spark broadcasts them."""
     day = F.to_date(F.col(ts))
     keyed = df.withColumn("_rate_day", day)
-    r = bounded_broadcast(rates.withColumnRenamed(rate_day, "_rate_day"), max_rows)
-    return keyed.join(r, "_rate_day", "left").drop("_rate_day")
+    return keyed.join(rates.withColumnRenamed(rate_day, "_rate_day"), "_rate_day", "left").drop("_rate_day")
 
 
 def existing_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

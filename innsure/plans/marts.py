@@ -60,18 +60,6 @@ def _details() -> list[Column]:
 
 # ---------------------------------------------------------------- claims mart
 
-CLAIMS_MART_COLUMNS: tuple[str, ...] = (
-    "policy_number", "transaction_id", "refno", "purchase_time", "policy_activation_time",
-    "policy_started_time", "policy_expired_time", "partner_id", "partner_name", "channel", "category_lob",
-    "insurance_id", "insurance_name", "recon_time", "user_id", "policy_id", "invoice_id", "invoice_number",
-    "partner_transaction_id", "gwp", "claim_id", "claim_number", "claim_submission_time", "claim_approved",
-    "claim_last_status", "claim_amount", "claim_benefit", "claim_payment_time", "product_name",
-    "insurance_policy_number", "insurance_old_policy_number", "booker_name", "booker_phone", "booking_code",
-    "booking_price", "days", "room", "total_people", "total_adult", "total_booking_price", "payment_time",
-    "category", "city", "sales_channel", "sales_channel_name", "policy_status", "benefit_amount", "status_time",
-)
-
-
 def mart_claims(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKERS,
                 platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Claims mart: every current claim of a live policy, times the policy's product lines,
@@ -106,16 +94,6 @@ def mart_claims(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKERS
 
 # ---------------------------------------------------------------- master transaction mart
 
-MASTER_MART_COLUMNS: tuple[str, ...] = (
-    "policy_number", "policy_id", "transaction_id", "insurance_policy_number", "insurance_old_policy_number",
-    "product_name", "gwp", "total_gwp", "nwp", "net_revenue", "insurance_name", "partner_name", "booker_name",
-    "user_id", "booker_phone", "country_id", "country", "currency", "booking_code", "booking_price", "days",
-    "room", "total_people", "total_adult", "total_booking_price", "purchase_time", "policies_created_time",
-    "payment_type", "payment_time", "category", "city", "sales_channel", "sales_channel_name", "policy_status",
-    "last_endorse_time", "endorsment_type", "endorse_started_time",
-)
-
-
 def mart_master_transaction(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKERS,
                             user_link: str = "id") -> DataFrame:
     """Master transaction mart: live policies times product lines, linked app users,

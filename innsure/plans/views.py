@@ -24,27 +24,21 @@ from innsure.functions.json_text import BOOKING_DETAIL_PATHS, json_text_fields,
 from innsure.functions.markers import DEFAULT_TEST_MARKERS, is_live_transaction
 from innsure.functions.money import (DEFAULT_USD_RULES, gross_premium, net_revenue, premium_per_night,
                                      to_usd)
-from innsure.operators.relational import BROADCAST_MAX_ROWS, bounded_broadcast, join_fanout, latest_per_key
+from innsure.operators.relational import join_fanout, latest_per_key
 from innsure.sources.tables import SourceTables
 
 
 class Lookups:
-    """Names from the small reference list, one DataFrame per kind.
+    """Names from the small reference list, one DataFrame per kind."""
 
-    The list's size is checked once; below the bound every kind is broadcast,
-    above it the joins stay shuffle joins.
-    """
-
-    def __init__(self, lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, lookups: DataFrame):
         self._df = lookups
-        self._small = lookups.limit(max_rows + 1).count() <= max_rows
 
     def kind(self, kind: str, id_name: str, name_name: str, threshold_name: str | None = None) -> DataFrame:
         cols = [F.col("id").alias(id_name), F.col("name").alias(name_name)]
         if threshold_name:
             cols.append(F.col("threshold").alias(threshold_name))
-        d = self._df.where(F.col("kind") == F.lit(kind)).select(*cols)
-        return F.broadcast(d) if self._small else d
+        return self._df.where(F.col("kind") == F.lit(kind)).select(*cols)
 
 
 def live_policies(policies: DataFrame, markers: Sequence[str] = DEFAULT_TEST_MARKERS) -> DataFrame:
@@ -186,18 +180,13 @@ def premium_lines(policies: DataFrame, products_policies: DataFrame, bookings: D
              .join(bk, "booking_id", "left"))
     if fx_rates is not None:
         rates = fx_rates.select(F.col("trx_date").alias("booking_day"), F.col("trx_date"), "usd", "php", "thb")
-        lines = lines.join(_bounded_rates(rates), "booking_day", "left")
+        lines = lines.join(rates, "booking_day", "left")
     return lines.withColumns({
         "gwp": premium_per_night("product_price", "room"),
         "total_gwp": gross_premium("product_price", "room", "days"),
     })
 
 
-def _bounded_rates(rates: DataFrame) -> DataFrame:
-    # One row per calendar day: a few thousand rows for a decade of rates.
-    return bounded_broadcast(rates)
-
-
 def gross_premium_lines(policies: DataFrame, products_policies: DataFrame, bookings: DataFrame) -> DataFrame:
     """Gross written premium per product line: per night and in total."""
     lines = premium_lines(policies, products_policies, bookings)
@@ -227,7 +216,7 @@ def policy_rate_of_day(policies: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each policy with the rates of its booking day; a missing day stays NULL."""
     rates = fx_rates.select(F.col("trx_date").alias("booking_day"), "usd", "php", "thb")
     return (policies.select("id", F.to_date("booking_date").alias("booking_day"))
-            .join(_bounded_rates(rates), "booking_day", "left")
+            .join(rates, "booking_day", "left")
             .select("id", "booking_day", "usd", "php", "thb"))
 
 
