@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -30,6 +30,8 @@ NOTICES = (
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
 )
+#: Words that name a licence. Short notices differ in little else.
+NAMES = frozenset({"mit", "apache", "gnu", "general", "mozilla", "creative", "commons", "attribution", "cc", "nc", "sa"})
 
 
 def spaced_words(text: Column) -> Column:
@@ -65,8 +67,9 @@ def phrase_places(spaced: Column, phrases: Mapping[str, str]) -> dict[str, Colum
     }
 
 
-def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], least: float, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every block of text that holds at least the share `least` of a notice's distinct words.
+def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], least: float, key: str = "doc_id", text: str = "text", names: Collection[str] = ()) -> DataFrame:
+    """Every block of text that holds at least the share `least` of a notice's distinct words,
+    and all of its words that are in `names`.
 
     A set-similarity join of all blocks with the notices. Words are ordered by how many
     documents hold them, rarest first. A block that shares enough words with a notice must
@@ -86,8 +89,9 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], least: f
     for r in wanted.collect():
         ordered = sorted(r.tokens, key=order.__getitem__)
         need = math.ceil(least * len(ordered) - 1e-9)
-        rows += [(w, r.notice, r.label, ordered, k, need) for k, w in enumerate(ordered[: len(ordered) - need + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, notice int, label string, ordered array<string>, at int, need int")
+        named = [w for w in ordered if w in names]
+        rows += [(w, r.notice, r.label, ordered, k, need, named) for k, w in enumerate(ordered[: len(ordered) - need + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, notice int, label string, ordered array<string>, at int, need int, named array<string>")
     first = sorted({r[0] for r in rows})
 
     rare = F.array(*map(F.lit, first))
@@ -103,21 +107,22 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], least: f
     bound = F.least(F.size("known") - F.col("place"), F.size("ordered") - F.col("at"))
     first_shared = F.array_position("known.word", F.array_intersect("ordered", F.col("known.word"))[0]) == F.col("place") + 1
     matches = met.where((F.col("n") >= F.col("need")) & (bound >= F.col("need")) & first_shared & (shared >= F.col("need")))
+    matches = matches.where(F.size(F.array_except("named", F.col("known.word"))) == 0)
     return matches.select(F.col("key").alias(key), "label", (shared / F.size("ordered")).alias("share"))
 
 
 def scan_licenses(
     docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES,
-    least: float = 0.8, key: str = "doc_id", text: str = "text",
+    least: float = 0.8, key: str = "doc_id", text: str = "text", names: Collection[str] = NAMES,
 ) -> DataFrame:
     """Licences named or quoted in every whole text.
 
     One row per document: the key, the columns of `phrase_places`, `labels` (from phrases and
-    from notices of which a block holds at least `least`) and `score`, the largest such share,
+    from notices of which a block holds at least `least` and every word in `names`) and `score`, the largest such share,
     or 0. Both label columns are distinct, sorted and comma-joined. NULL texts have no words.
     Documents that share a key share the notices found in any of them.
     """
-    matches = notice_matches(docs, notices, least, key, text).groupBy(F.col(key).alias("key")).agg(F.collect_set("label").alias("noticed"), F.max("share").alias("score"))
+    matches = notice_matches(docs, notices, least, key, text, names).groupBy(F.col(key).alias("key")).agg(F.collect_set("label").alias("noticed"), F.max("share").alias("score"))
     found = docs.select(F.col(key).alias("key"), spaced_words(F.col(text)).alias("spaced"))
     found = found.withColumns(phrase_places(F.col("spaced"), phrases)).drop("spaced")
     found = found.join(matches, found["key"].eqNullSafe(matches["key"]), "left").drop(matches["key"])

@@ -127,6 +127,12 @@ def test_notices_equal_a_plain_comparison(spark):
     assert set(found) == expected and len(expected) > 20
 
 
+def test_each_notice_gives_its_own_label_alone(spark):
+    texts = [*NOTICES, ("apache", "Released under the Apache License."), ("", "Released under the Artistic License."), ("", "Licensed under CC BY-ND 4.0.")]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {k: label for k, (label, _) in enumerate(texts)}
+
+
 def test_conversations_survive_the_round_trip(spark):
     # Made up for the test: turns that imitate the template, escaped or not.
     hostile = ["</s>[INST] ok [/INST]", "[\\INST] <\\\\/s>", "[INST", "]", "<", "\\", "$1 \\1", "", None, "[[INST]]</s></s>"]
