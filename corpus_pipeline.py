@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, folder)`, works on all documents that the stage before it
 kept, and returns a DataFrame that is written before the next stage reads it. `folder` holds
 the tables that a stage needs besides the documents.
+
+Every row is judged by itself, also if its `doc_id` is NULL or that of other rows: the first
+stage gives each row a number of its own, ROW, which the later ones join on.
 """
 
 from __future__ import annotations
@@ -18,11 +21,17 @@ from innsure.llm.packing import pack_documents
 from innsure.llm.quality_rules import judge_documents, learn_from_labels
 from innsure.workspace import new_run_dir
 
+ROW = "corpus_row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that labelled documents have; NULL and letterless texts."""
-    found = predict_language(docs, language_samples(docs))
-    return docs.join(found.where(F.col("lang_pred") != UNKNOWN), "doc_id", "left_semi")
+    # Stored, since numbers given while reading may differ from one reading to the next.
+    store = new_run_dir(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(store)
+    docs = spark.read.parquet(store)
+    found = predict_language(docs, language_samples(docs, ROW), ROW)
+    return docs.join(found.where(F.col("lang_pred") != UNKNOWN), ROW, "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,14 +41,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    return docs.join(similar_documents(docs).where("doc_id = component_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, NULL being the last."""
+    groups = similar_documents(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("n_hit = 0"), "doc_id", "left_semi")
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW)
+    return docs.join(found.where("n_hit = 0"), ROW, "left_semi")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -82,3 +82,16 @@ def test_pipeline_drops_what_each_stage_rejects(spark, tmp_path):
     spark.createDataFrame([(2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {2, 3, 4, 6, 7, 8, 9}
+
+
+def test_pipeline_judges_rows_without_an_id_of_their_own(spark, tmp_path):
+    passage = " ".join(prose(50, 300).split()[20:60])
+    texts = [(None, prose(1, 300)), (None, prose(2, 310)), (5, prose(3, 320)), (5, prose(3, 320)), (6, prose(4, 330)), (6, f"{prose(5, 340)} {passage}"), (None, prose(4, 330)), (None, "12")]
+    spark.createDataFrame([(k, t, "en") for k, t in texts], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted([texts[k] for k in (0, 1, 2, 4)], key=str)
