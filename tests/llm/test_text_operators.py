@@ -11,7 +11,7 @@ from made_up_texts import no_docs, odd_docs
 
 from innsure.llm.chat_format import ChatTemplate, format_conversations
 from innsure.llm.decontamination import find_benchmark_passages
-from innsure.llm.host_reputation import host_reputations, judge_pages
+from innsure.llm.host_reputation import domain_and_suffix, host_reputations, judge_pages
 from innsure.llm.language import language_samples, predict_language
 from innsure.llm.license_scan import NOTICES, notice_matches, scan_licenses
 from innsure.llm.quality_rules import learn_from_labels, learn_rules, text_statistics
@@ -172,3 +172,12 @@ def test_hosts_without_labels_take_their_domains_share(spark):
     counts = spark.createDataFrame([("a.x.org", 40, 2), ("b.x.org", 0, 0), ("a.y.org", 40, 38), ("b.y.org", 0, 0)], "host string, n long, good long")
     share = {r.host: r.good_share for r in host_reputations(counts).collect()}
     assert share["a.x.org"] < 0.2 and share["b.x.org"] < 0.4 < 0.6 < share["b.y.org"]
+
+
+def test_domains_under_suffixes_of_several_labels(spark):
+    counts = spark.createDataFrame([("a.x.co.uk", 40, 2), ("b.x.co.uk", 0, 0), ("a.y.co.uk", 40, 38), ("b.y.co.uk", 0, 0), ("co.uk", 0, 0)], "host string, n long, good long")
+    share = {r.host: r.good_share for r in host_reputations(counts).collect()}
+    assert share["b.x.co.uk"] < 0.4 < 0.6 < share["b.y.co.uk"] and len(share) == 5
+    hosts = spark.createDataFrame([("a.b.city.kobe.jp",), ("a.b.kobe.jp",), ("a.b.jp",), ("jp",), ("",)], "host string")
+    found = hosts.select(*domain_and_suffix(hosts.host, ("kobe.jp", "city.kobe.jp"))).collect()
+    assert [tuple(r) for r in found] == [("b.city.kobe.jp", "city.kobe.jp"), ("b.kobe.jp", "kobe.jp"), ("b.jp", "jp"), ("jp", "jp"), ("", "")]
