@@ -8,9 +8,10 @@ import re
 from collections import Counter
 
 from made_up_texts import no_docs, odd_docs
+from pyspark.sql import functions as F
 
 from innsure.llm.chat_format import ChatTemplate, format_conversations
-from innsure.llm.decontamination import find_benchmark_passages
+from innsure.llm.decontamination import find_benchmark_passages, window_blocks
 from innsure.llm.host_reputation import domain_and_suffix, host_reputations, judge_pages
 from innsure.llm.language import language_samples, predict_language
 from innsure.llm.license_scan import NOTICES, notice_matches, scan_licenses
@@ -181,3 +182,14 @@ def test_domains_under_suffixes_of_several_labels(spark):
     hosts = spark.createDataFrame([("a.b.city.kobe.jp",), ("a.b.kobe.jp",), ("a.b.jp",), ("jp",), ("",)], "host string")
     found = hosts.select(*domain_and_suffix(hosts.host, ("kobe.jp", "city.kobe.jp"))).collect()
     assert [tuple(r) for r in found] == [("b.city.kobe.jp", "city.kobe.jp"), ("b.kobe.jp", "kobe.jp"), ("b.jp", "jp"), ("jp", "jp"), ("", "")]
+
+
+def test_passages_of_a_benchmark_in_many_blocks(spark, odd_docs):
+    long = WORD.findall(next(r.text for r in odd_docs.collect() if r.doc_id == 15))
+    items = [(1, " ".join(long[50:95])), (2, "Two, words!"), (3, " ".join(long[70:120])), (4, "日本語"), (5, " ".join(long[120:131]))]
+    docs = odd_docs.select("text", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 4).alias("doc_id"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (find_benchmark_passages(docs, benchmark, block_chars=n).collect() for n in (10**6, 300))
+    assert sorted(map(str, whole)) == sorted(map(str, parts)) and max(r.n_hit for r in parts) >= 81
+    blocks = list(window_blocks([(str(k), text) for k, text in items], 10, 300))
+    assert len(blocks) > 10 and all(len(text) < 300 for block in blocks for _, text in block)
