@@ -14,27 +14,30 @@ UNKNOWN = "und"
 LANE = 512
 #: Characters of text held at a time by a worker.
 BATCH_CHARS = 4_000_000
-#: Symbol of everything between letters, of letters no sample has, and of a lane's unused end.
-GAP, STRANGE, END = 0, 1, 2
+#: Byte of everything between letters, and one that UTF-8 never has, for a lane's unused end.
+GAP, FILL = 32, 255
+#: Symbols of an automaton: bytes that its text lacks, and a lane's unused end. Others follow.
+STRANGE, END = 0, 1
 
 
-def letter_symbols(samples: dict[str, str]) -> np.ndarray:
-    """Symbol of each code point: one per letter of the samples, whatever its case."""
-    letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})[:250]
-    numbers = {c: k for k, c in enumerate(letters, 3)}
-    table = np.zeros(0x110000, np.uint8)
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """For each code point the small letter, or GAP if it is no letter."""
+    table = np.full(0x110000, GAP, "<u4")
     for code in range(0x110000):
         c = chr(code)
         if c.isalpha():
-            table[code] = numbers.get(c.lower(), STRANGE)
+            table[code] = ord(c.lower()) if len(c.lower()) == 1 else code
     return table
 
 
-def symbols(text: str, table: np.ndarray) -> np.ndarray:
-    """The text's letters, with one gap between words."""
-    out = table[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
+def letter_bytes(text: str) -> np.ndarray:
+    """The text's letters in UTF-8, with one gap between words. Every letter of every script
+    keeps a spelling of its own, in at most 256 symbols."""
+    out = letters()[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
     gap = out == GAP
-    return out[~(gap & np.concatenate(([True], gap[:-1])))]
+    out = out[~(gap & np.concatenate(([True], gap[:-1])))]
+    return np.frombuffer(out.tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
 def suffix_automaton(text: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -85,9 +88,15 @@ class LanguageParser:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in samples]
-        self.table = letter_symbols(dict(samples))
-        self.n_symbols = int(self.table.max()) + 1 if samples else 3
-        automata = [suffix_automaton(symbols(text, self.table), self.n_symbols) for _, text in samples]
+        coded = [letter_bytes(text) for _, text in samples]
+        # Each language numbers the bytes of its own sample, which keeps the automata narrow.
+        self.numbers = np.full((len(samples), 256), STRANGE)
+        for own, text in zip(self.numbers, coded, strict=True):
+            used = np.unique(text)
+            own[used] = np.arange(len(used)) + END + 1
+        self.numbers[:, FILL] = END
+        self.n_symbols = int(self.numbers.max(initial=END)) + 1
+        automata = [suffix_automaton(own[text], self.n_symbols) for own, text in zip(self.numbers, coded, strict=True)]
         ends = np.cumsum([len(a) for a in automata], dtype=np.int32)
         for end, automaton in zip(ends, automata, strict=True):
             automaton += np.int32(2 * (end - len(automaton)))
@@ -98,7 +107,7 @@ class LanguageParser:
         """Phrases needed for each text (rows) in each language (columns)."""
         lanes = [max(1, -(-len(t) // LANE)) for t in texts]
         first = np.cumsum([0, *lanes])
-        cells = np.full((first[-1], LANE), END, np.uint8)
+        cells = np.full((first[-1], LANE), FILL, np.uint8)
         flat = cells.ravel()
         for at, t in zip(first, texts, strict=False):
             flat[at * LANE : at * LANE + len(t)] = t
@@ -107,7 +116,7 @@ class LanguageParser:
         states = np.repeat(self.between[:, None], first[-1], 1)
         counts = np.zeros(states.shape, np.int32)
         for column in columns[:longest]:
-            found = self.steps[states.astype(np.int64) * self.n_symbols + column]
+            found = self.steps[states.astype(np.int64) * self.n_symbols + self.numbers[:, column]]
             counts += found & 1
             states = found >> 1
         return np.add.reduceat(counts, first[:-1], 1).T
@@ -116,8 +125,8 @@ class LanguageParser:
         """Language and score of each text. The score is the share of phrases saved against
         the runner-up, from 0 (a tie, won by the first name) to 1."""
         out: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-        coded = [symbols(t or "", self.table) for t in texts]
-        lettered = [k for k, s in enumerate(coded) if s.any()]
+        coded = [letter_bytes(t or "") for t in texts]
+        lettered = [k for k, s in enumerate(coded) if (s != GAP).any()]
         if not self.names or not lettered:
             return out
         phrases = self.phrases([coded[k] for k in lettered])

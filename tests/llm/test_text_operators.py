@@ -184,6 +184,18 @@ def test_domains_under_suffixes_of_several_labels(spark):
     assert [tuple(r) for r in found] == [("b.city.kobe.jp", "city.kobe.jp"), ("b.kobe.jp", "kobe.jp"), ("b.jp", "jp"), ("jp", "jp"), ("", "")]
 
 
+def test_languages_of_large_scripts(spark):
+    # Made up for the test: languages of equally long words, each with letters of its own.
+    def words(first: int, seed: int) -> str:
+        pick = random.Random(seed)
+        return " ".join("".join(chr(first + pick.randrange(300)) for _ in range(3)) for _ in range(400))
+
+    first = {"a": 0x4E00, "b": 0x6E00, "c": 0xAC00, "d": 0xBC00}
+    docs = spark.createDataFrame([(lang, words(at, 2)) for lang, at in first.items()], "doc_id string, text string")
+    found = predict_language(docs, tuple((lang, words(at, 1)) for lang, at in first.items())).collect()
+    assert all(r.lang_pred == r.doc_id and r.score > 0.1 for r in found) and len(found) == 4
+
+
 def test_passages_of_a_benchmark_in_many_blocks(spark, odd_docs):
     long = WORD.findall(next(r.text for r in odd_docs.collect() if r.doc_id == 15))
     items = [(1, " ".join(long[50:95])), (2, "Two, words!"), (3, " ".join(long[70:120])), (4, "日本語"), (5, " ".join(long[120:131]))]
