@@ -9,9 +9,9 @@
    a few others of each run, in an order of chance, and is compared exactly with the one that
    has the highest bound. Two such turns join nearly all copies into clusters at the cost of a
    comparison or two for each, however many copies there are.
-4. What is left are links between clusters. An R-tree over a run's points gives, for each set,
-   those of other clusters whose bound allows enough overlap. These pairs are compared
-   exactly, too.
+4. What is left are links between clusters. Runs are cut into blocks of bounded size. An R-tree
+   over a block's points gives, for each set of the run, those of other clusters whose bound
+   allows enough overlap. These pairs are compared exactly, too.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ ORDER_BITS, SLICES = 18, 16
 COORDINATES, FANOUT = 256, 16
 #: Turns of joining sets into clusters, and how many others a set meets in each run in a turn.
 TURNS, MET = 2, 4
+#: Sets in a block of a run, of which a worker holds one: about 4 KB each.
+BLOCK_SETS = 1 << 15
+#: Pairs that a worker collects before it hands them on.
+MOST_PAIRS = 1 << 20
 #: Counts are kept in one byte; this one stands for itself and any larger count.
 FULL = 255
 #: Bits that mark the documents whose texts are compared: 2**24, 2 MB whatever the input.
@@ -130,9 +134,10 @@ def _group_sizes(measured: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.counts, "<i8") for r in sorted(rows, key=lambda r: r.slice)]) if rows else np.zeros(1 << ORDER_BITS, np.int64)
 
 
-def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Sets that share an early `shingle` with one of fitting size: `set_id`, `n` (its size)
-    and `most` (the largest size that a partner can have, given the shingle's place)."""
+def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Sets that share an early `shingle` with one of fitting size: `set_id`, `n` (its size),
+    `most` (the largest size that a partner can have, given the shingle's place) and `block`
+    (its part of the run: up to `block_sets` sets that follow each other by size)."""
     sizes = docs.sparkSession.sparkContext.broadcast(group_sizes)
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +160,8 @@ def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int) ->
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["shingle", "set_id", "size"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last row so far, and the largest partner that its run's rows allow.
-        last, reach = None, 0
+        # The last row so far, the largest partner that its run's rows allow, and its place there.
+        last, reach, at = None, 0, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -166,23 +171,26 @@ def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int) ->
             shingle, own, size = columns
             n, most = size >> 32, size & 0xFFFFFFFF
             new = np.append(True, shingle[1:] != shingle[:-1])
-            run = np.cumsum(new) << 32
+            number = np.cumsum(new)
+            sets = np.cumsum(new | np.append(True, own[1:] != own[:-1]))
+            place = sets - sets[new][number - 1] + np.where(number == 1, at, 0)
+            run = number << 32
             allowed = np.append(max(reach, most[0]), most[1:])
             allowed = np.maximum.accumulate(run + allowed) - run
             linked = np.flatnonzero(~new[1:] & (allowed[:-1] >= n[1:]) & (own[1:] != own[:-1]))
-            last, reach = [c[-1] for c in columns], allowed[-1]
+            last, reach, at = [c[-1] for c in columns], allowed[-1], place[-1]
             rows = np.union1d(linked, linked + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (shingle, own, n, most)], ["shingle", "set_id", "n", "most"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (shingle, own, n, most, place // block_sets)], ["shingle", "set_id", "n", "most", "block"])
 
     rows = docs.mapInArrow(early, "shingle long, set_id long, size long")
     together = rows.repartition("shingle").sortWithinPartitions("shingle", "size", "set_id")
-    return together.mapInArrow(meet, "shingle long, set_id long, n long, most long").distinct()
+    return together.mapInArrow(meet, "shingle long, set_id long, n long, most long, block long").distinct()
 
 
 def _closest(runs: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each pair of clusters whose sets met in a run, the pair `a`, `b` of sets with the
     highest bound, if that allows the threshold; each set brings only its closest one.
-    `runs` is as for `_across_clusters`."""
+    `runs` has `cluster` and `point` besides the columns of `_runs`."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,39 +219,56 @@ def _closest(runs: DataFrame, turn: int, percent: int) -> DataFrame:
     return chosen.select("best.a", "best.b", F.col("best.to").alias("cluster"))
 
 
-def _across_clusters(runs: DataFrame, percent: int) -> DataFrame:
+def _across_clusters(runs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs `a`, `b` of sets in one run but different clusters that may reach the threshold.
-    `runs` has `cluster` and `point` besides the columns of `_runs`."""
+    `runs` has `cluster` besides the columns of `_runs`; `points` has the `point` of each `set_id`.
+
+    Each set outside its run's largest cluster asks every block of the run whose sizes fit."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(rows: pa.Table) -> np.ndarray:
-            cluster, own, n, most = (rows.column(c).to_numpy() for c in ("cluster", "set_id", "n", "most"))
-            points = counts_of(np.frombuffer(b"".join(rows.column("point").to_pylist()), np.uint8).reshape(-1, COORDINATES))
-            tree, found = CountTree(points, n, percent), []
-            names, sizes = np.unique(cluster, return_counts=True)
-            # The largest cluster's sets are found by those of the others.
-            largest = cluster == names[sizes.argmax()]
-            for k in np.flatnonzero(~largest):
-                near = tree.search(points[k], n[k])
-                near = near[(largest[near] | (own[near] < own[k])) & (cluster[near] != cluster[k]) & (n[near] <= most[k]) & (n[k] <= most[near])]
-                found.append(np.stack([np.full(len(near), own[k]), own[near]]))
-            return np.concatenate(found, 1)
-
-        held: list[pa.RecordBatch] = []
+        def pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(np.concatenate(found, 1), axis=1)], ["a", "b"])
+
+        # A block's sets come before those that ask it; only the former are held.
+        at, held, tree = None, [], None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = pa.Table.from_batches([*held, batch])
-            shingle = rows.column("shingle").to_numpy()
-            ends = np.append(0, np.flatnonzero(shingle[1:] != shingle[:-1]) + 1)
-            found = [pairs(rows.slice(a, b - a)) for a, b in zip(ends, ends[1:], strict=False)]
-            held = rows.slice(ends[-1]).to_batches()
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(np.concatenate(found, 1), axis=1)], ["a", "b"])
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs(pa.Table.from_batches(held))], ["a", "b"])
-
-    return runs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(search, "a long, b long").distinct()
+            shingle, block, asks, *columns = (batch.column(c).to_numpy() for c in ("shingle", "block", "asks", "cluster", "set_id", "n", "most", "main"))
+            columns.append(np.frombuffer(b"".join(batch.column("point").to_pylist()), np.uint8).reshape(-1, COORDINATES))
+            change = (shingle[1:] != shingle[:-1]) | (block[1:] != block[:-1]) | (asks[1:] != asks[:-1])
+            edges = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
+            found, n_found = [], 0
+            for first, end in zip(edges, edges[1:], strict=False):
+                if at != (shingle[first], block[first]):
+                    at, held, tree = (shingle[first], block[first]), [], None
+                part = [c[first:end] for c in columns]
+                if not asks[first]:
+                    held.append(part)
+                    continue
+                if tree is None:
+                    cluster, own, n, most, main, low = (np.concatenate(c) for c in zip(*held, strict=True))
+                    tree, held = CountTree(counts_of(low), n, percent), []
+                for its_cluster, its_own, its_n, its_most, _, its_point in zip(*part, strict=True):
+                    near = tree.search(counts_of(its_point), its_n)
+                    # Two sets outside the largest cluster ask for each other; one pair is enough.
+                    near = near[((main[near] == 1) | (own[near] < its_own)) & (cluster[near] != its_cluster) & (n[near] <= its_most) & (its_n <= most[near])]
+                    found.append(np.stack([np.full(len(near), its_own), own[near]]))
+                    n_found += len(near)
+                    if n_found >= MOST_PAIRS:
+                        yield pairs(found)
+                        found, n_found = [], 0
+            if n_found:
+                yield pairs(found)
+
+    sizes = runs.groupBy("shingle", "cluster").count()
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "cluster")).alias("top")).select("shingle", F.col("top.cluster").alias("largest"))
+    names = ["shingle", "block", "cluster", "set_id", "n", "most", "main"]
+    members = runs.join(largest, "shingle").withColumn("main", (F.col("cluster") == F.col("largest")).cast("int")).select(names)
+    blocks = runs.groupBy("shingle", "block").agg(F.min("n").alias("least_n"), F.max("most").alias("reach"))
+    asking = members.where("main = 0").drop("block").join(blocks, "shingle").where("least_n <= most and n <= reach").select(names)
+    rows = members.withColumn("asks", F.lit(0)).union(asking.withColumn("asks", F.lit(1))).join(points, "set_id")
+    return rows.repartition("shingle", "block").sortWithinPartitions("shingle", "block", "asks").mapInArrow(search, "a long, b long").distinct()
 
 
 def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -312,10 +337,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def between() -> DataFrame:
         """Runs with sets of several clusters; at first, each set is one."""
         if clusters is None:
-            return runs.withColumn("cluster", F.col("set_id")).join(points, "set_id")
+            return runs.withColumn("cluster", F.col("set_id"))
         clustered = runs.join(clusters, F.col("set_id") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "set_id")).drop("node", "component")
         mixed = clustered.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("shingle")
-        return clustered.join(mixed, "shingle").join(points, "set_id")
+        return clustered.join(mixed, "shingle")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}-pairs")
@@ -324,9 +349,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return stored(_similar_pairs(stored(keyed, f"{name}-keys"), docs, words, percent), f"{name}-links")
 
     for turn in range(TURNS):
-        links = links.union(compared(_closest(between(), turn, percent), f"turn-{turn}"))
+        links = links.union(compared(_closest(between().join(points, "set_id"), turn, percent), f"turn-{turn}"))
         clusters = connected_components(links, f"{folder}/turn-{turn}-clusters")
-    rest = _across_clusters(between(), percent).join(clusters, F.col("b") == F.col("node"), "left")
+    rest = _across_clusters(stored(between(), "mixed"), points, percent).join(clusters, F.col("b") == F.col("node"), "left")
     links = links.union(compared(rest.select("a", "b", F.coalesce("component", "b").alias("cluster")), "rest"))
     found = connected_components(links, f"{folder}/clusters")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from made_up_texts import WORDS, no_docs, odd_texts, prose, table
 
 import corpus_pipeline
 from innsure.llm.components import connected_components
-from innsure.llm.jaccard_join import CountTree, counts_of, point, similar, similar_documents
+from innsure.llm.jaccard_join import ORDER_BITS, CountTree, _across_clusters, _runs, counts_of, point, similar, similar_documents
 
 __all__ = ["no_docs"]
 
@@ -63,6 +64,34 @@ def test_tree_finds_every_similar_set():
         assert k in tree.search(counts_of(point(near)), len(near)) and similar(near, s, 75)
 
 
+def test_runs_are_cut_into_blocks(spark):
+    texts = [f"{prose(1, 200)} {prose(k, 10)}" for k in range(2, 42)] * 2
+    docs = table(spark, texts).selectExpr("doc_id as key", "text").repartition(3)
+    rows = _runs(docs, np.zeros(1 << ORDER_BITS, np.int64), 5, 75, block_sets=7).collect()
+    sizes = Counter((r.shingle, r.block) for r in rows)
+    assert max(sizes.values()) == 7 and max(Counter(r.shingle for r in rows).values()) == 40
+    assert len({(r.shingle, r.set_id) for r in rows}) == len(rows)
+
+
+def test_blocks_lose_no_link_between_clusters(spark):
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**63, 200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(200) < 0.95], rng.integers(0, 2**63, rng.integers(0, 40), dtype=np.uint64)])) for _ in range(60)]
+    sets = sorted(sets + [rng.integers(0, 2**63, 190, dtype=np.uint64) for _ in range(10)], key=len)
+    clusters = [0 if k % 3 else k // 9 + 1 for k in range(len(sets))]
+    points = spark.createDataFrame([(k, bytearray(point(s).tobytes())) for k, s in enumerate(sets)], "set_id long, point binary")
+
+    def pairs(block_sets: int) -> set[tuple[int, int]]:
+        rows = [(7, k, len(s), 1000, k // block_sets, clusters[k]) for k, s in enumerate(sets)]
+        runs = spark.createDataFrame(rows, "shingle long, set_id long, n long, most long, block long, cluster long")
+        return {(r.a, r.b) for r in _across_clusters(runs, points, 75).collect()}
+
+    found = pairs(6)
+    linked = {(a, b) for a in range(len(sets)) for b in range(a) if clusters[a] != clusters[b] and similar(np.sort(sets[a]), np.sort(sets[b]), 75)}
+    assert found == pairs(1000) and len(linked) > 100
+    assert linked <= {(max(pair), min(pair)) for pair in found} and all(clusters[a] for a, _ in found)
+
+
 def test_components_of_random_links(spark, scratch):
     pick = random.Random(5)
     links = [(pick.randrange(300), pick.randrange(300)) for _ in range(200)] + [(k, k + 1) for k in range(1000, 1040)]
