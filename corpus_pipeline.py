@@ -25,7 +25,10 @@ ROW = "corpus_row"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that labelled documents have; NULL and letterless texts."""
+    """Drop NULL and letterless texts, or all if no document has a language.
+
+    Any other text counts as the labelled documents' language that fits it best. One in a
+    further language stays, too."""
     # Stored, since numbers given while reading may differ from one reading to the next.
     store = new_run_dir(spark, "numbered-documents")
     docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(store)
