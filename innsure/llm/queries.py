@@ -10,7 +10,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from innsure.llm import decontamination, host_reputation, jaccard_join, language, license_scan, packing, quality_rules, token_counts, token_files
+from innsure.llm import (
+    decontamination, host_reputation, jaccard_join, language, license_scan, packing, quality_rules,
+    sentence_pieces, token_counts, token_files, zone_clusters,
+)
 from innsure.workspace import new_run_dir
 
 #: Blocked and allowed parts of the web, by host and start of the path.
@@ -98,3 +101,22 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in all documents."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def decoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with begin and end ids, and decode the ids again."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_pieces(_table(spark, folder, "documents"), model)
+    counted = encoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.crc32(F.concat("starts", "ends")).alias("spans_crc32"), "ids",
+    )
+    decoded = sentence_pieces.decode_pieces(counted, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "spans_crc32")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all vectors, starting from eight that a digest of their ids picks."""
+    digest = lambda key: F.sha2(F.concat(F.lit("3:"), key.cast("string")), 256)
+    found = zone_clusters.cluster_vectors(_table(spark, folder, "embeddings"), digest)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
