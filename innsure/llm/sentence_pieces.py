@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from innsure.llm.worker_memory import Remembered, held
+from innsure.llm.worker_memory import held
 
 SPACE = "▁"
-#: A run of spaces and the word behind it, or the word that begins a text.
-CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+")
+#: Bytes of text, or of ids, whose results a worker holds before it hands them on.
+HANDED_ON = 4_000_000
 #: Fields read from a model file: its pieces and its normaliser. In a piece, its type, of which
 #: one marks symbols defined by the model's user. In the normaliser, the compiled map, whether a
 #: space is put in front, and whether surplus spaces go.
@@ -107,10 +106,7 @@ class CharacterMap:
 class PieceEncoder:
     """Ids of whole texts as the library gives them, and the bytes that each stands for.
 
-    Merges never cross from a word to the next if no piece goes on over a space behind another
-    character. A text's ids are then those of its words in a row, and words are remembered.
-    Models without that property encode each text whole. Models with symbols defined by their
-    user, which rules of their own cut out, are refused.
+    Models with symbols defined by their user, which rules of their own cut out, are refused.
     """
 
     def __init__(self, path: str):
@@ -127,9 +123,7 @@ class PieceEncoder:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=plain)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.sizes = np.array([1 if self.model.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces)], "<u4")
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
         self.unknown = self.model.unk_id()
-        self.known = Remembered({})
 
     def rewritten(self, text: str) -> tuple[str, np.ndarray]:
         """The text that is cut into pieces. For each of its bytes, and for its end, the place
@@ -157,39 +151,31 @@ class PieceEncoder:
         front = SPACE if self.prefix else ""
         return front + new.decode().replace(" ", SPACE), np.concatenate([np.repeat(places[:1], len(front.encode())), places, [len(data)]])
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember, for each chunk, its ids and the bytes of rewritten text that each covers."""
-        found = self.model.encode(chunks, num_threads=1)
-        row = np.fromiter(chain.from_iterable(found), "<u4")
-        ids, sizes, at = row.tobytes(), self.sizes[row].tobytes(), 0
-        for chunk, own in zip(chunks, found, strict=True):
-            end = at + 4 * len(own)
-            self.known.results[chunk] = ids[at:end], sizes[at:end]
-            at = end
-        for chunk in [c for c, own in zip(chunks, found, strict=True) if self.unknown in own] if self.unknown in row else ():
-            pieces = self.model.encode(chunk, out_type="immutable_proto").pieces
-            self.known.results[chunk] = tuple(np.array(c, "<u4").tobytes() for c in ([p.id for p in pieces], [len(p.piece.encode()) for p in pieces]))
-
     def encode(self, text: str | None) -> tuple[bytes, bytes, bytes]:
         """Ids, and where the bytes of each begin and end in the text's UTF-8 bytes."""
         new, places = self.rewritten(text or "")
-        if not new:
-            return b"", b"", b""
-        chunks = CHUNK.findall(new) if self.by_word else [new]
-        known = self.known.results
-        learn = list(set(chunks).difference(known))
-        if learn:
-            self._learn(learn)
-        ids, sizes = zip(*map(known.__getitem__, chunks), strict=True)
-        if learn:
-            self.known.settle(learn)
-        ends = np.cumsum(np.frombuffer(b"".join(sizes), "<u4"), dtype=np.int64)
-        bounds = places[np.append(0, ends)].astype("<u4")
-        return b"".join(ids), bounds[:-1].tobytes(), bounds[1:].tobytes()
+        ids = np.array(self.model.encode(new), "<u4")
+        sizes = self.sizes[ids]
+        if self.unknown in ids:
+            sizes = np.array([len(p.piece.encode()) for p in self.model.encode(new, out_type="immutable_proto").pieces])
+        bounds = places[np.append(0, np.cumsum(sizes, dtype=np.int64))].astype("<u4")
+        return ids.tobytes(), bounds[:-1].tobytes(), bounds[1:].tobytes()
+
+
+def _library(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def _piece_encoder(path: str) -> PieceEncoder:
-    return held(PieceEncoder, path)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that the last column takes up to HANDED_ON bytes, or is one value."""
+    for batch in batches:
+        ends = np.cumsum([len(v.as_buffer() or b"") for v in batch.columns[-1]])
+        first = 0
+        while first < batch.num_rows:
+            held_before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, held_before + HANDED_ON, "right")))
+            yield batch.slice(first, last - first)
+            first = last
 
 
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", ends: bool = True) -> DataFrame:
@@ -203,19 +189,16 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _piece_encoder(model)
-        around = [np.array(i, "<u4").tobytes() for i in ((encoder.library.bos_id(), encoder.library.eos_id()) if ends else ())]
-        for batch in batches:
-            columns: list[list[bytes]] = [[], [], []]
-            for value in batch.column(1):
+        encoder = held(PieceEncoder, model)
+        begin, end = (np.array(i, "<u4").tobytes() if ends else b"" for i in (encoder.library.bos_id(), encoder.library.eos_id()))
+        for part in _parts(batches):
+            rows = []
+            for value in part.column(1):
                 source = value.as_py() or ""
-                found = encoder.encode(source)
-                if around:
-                    first, last = bytes(4), np.array(len(source.encode()), "<u4").tobytes()
-                    found = [a + f + b for a, f, b in zip((around[0], first, first), found, (around[1], last, last), strict=True)]
-                for column, value in zip(columns, found, strict=True):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in columns)], [key, "ids", "starts", "ends"])
+                ids, starts, stops = encoder.encode(source)
+                first, last = (np.array(i, "<u4").tobytes() if ends else b"" for i in (0, len(source.encode())))
+                rows.append((begin + ids + end, first + starts + last, first + stops + last))
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.binary()) for c in zip(*rows, strict=True))], [key, "ids", "starts", "ends"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(encode, f"`{key}` {kind}, ids binary, starts binary, ends binary")
@@ -226,11 +209,10 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str =
     names = [c for c in encoded.columns if c not in (ids, text)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _piece_encoder(model).library
-        for batch in batches:
-            rows = [None if v is None else np.frombuffer(v, "<u4").tolist() for v in batch.column(len(names)).to_pylist()]
-            texts = pa.array([None if r is None else library.decode(r) for r in rows], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*names, text])
+        library = held(_library, model)
+        for part in _parts(batches):
+            texts = [library.decode(np.frombuffer(v.as_py(), "<u4").tolist()) if v.is_valid else None for v in part.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*names, text])
 
     kept = encoded.select(*names, ids)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1])
