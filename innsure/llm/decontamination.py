@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -13,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from innsure.llm.worker_memory import held
 from innsure.workspace import new_run_dir
 
 #: Runs of letters and digits; every character beyond ASCII counts as a letter.
@@ -99,16 +99,11 @@ class PassageFinder:
         return len(words), sorted(set().union(*(i for _, (_, i) in found))), stretches
 
 
-@lru_cache(maxsize=1)
-def _finder(items: tuple[tuple[str, str], ...], size: int) -> PassageFinder:
-    return PassageFinder(items, size)
-
-
 def _search(docs: DataFrame, block: tuple[tuple[str, str], ...], size: int) -> DataFrame:
     """Search all texts for one block. `docs` has a key and a text."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _finder(block, size)
+        finder = held(PassageFinder, block, size)
         for batch in batches:
             n_words, found, stretches = zip(*(finder.find(t.as_py()) for t in batch.column(1)), strict=True) if batch.num_rows else ((),) * 3
             yield pa.RecordBatch.from_arrays(

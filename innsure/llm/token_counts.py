@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from innsure.llm.worker_memory import Remembered, held
+
 SPACE = "▁"
 #: A run of spaces and the word behind it, or the spaces that end a text.
 CHUNK = re.compile(r" +[^ ]*|^[^ ]+")
-#: Words remembered by one worker, about 100 MB; beyond it, the memory starts afresh.
-REMEMBERED = 600_000
 
 
 class TokenCounter:
@@ -31,7 +30,7 @@ class TokenCounter:
         pieces = [self.model.id_to_piece(i) for i in range(n)]
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces) and len(self.model.encode("a ")) == 2
         self.whole = self._whole_words(pieces) if self.by_word else {}
-        self.known = dict(self.whole)
+        self.memory = Remembered(self.whole)
 
     def _whole_words(self, pieces: list[str]) -> dict[str, int]:
         """The vocabulary's words that are proven to encode alone as the one id of their piece."""
@@ -49,22 +48,16 @@ class TokenCounter:
             words = [c[1:] for c in CHUNK.findall(" " + text)]
         else:
             words = text.split(" ")
-        new = set(words).difference(self.known)
+        known = self.memory.results
+        new = set(words).difference(known)
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known = dict(self.whole)
-                new = set(words).difference(self.known)
             merged = list(new)
-            self.known.update(zip(merged, map(len, self.model.encode(merged, num_threads=1)), strict=True))
+            known.update(zip(merged, map(len, self.model.encode(merged, num_threads=1)), strict=True))
             if "" in new:
-                self.known[""] = 1
-        return sum(map(self.known.__getitem__, words))
-
-
-@lru_cache(maxsize=2)
-def token_counter(path: str) -> TokenCounter:
-    """The worker's counter for a model file."""
-    return TokenCounter(path)
+                known[""] = 1
+        n_tokens = sum(map(known.__getitem__, words))
+        self.memory.settle(new)
+        return n_tokens
 
 
 def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,7 +68,7 @@ def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = token_counter(model)
+        counter = held(TokenCounter, model)
         for batch in batches:
             texts = [t.as_py() or "" for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(

@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from innsure.llm.worker_memory import Remembered, held
+
 #: Stands between chunks when many are encoded at once; encodes as one id of its own.
 MARK = "\x01"
-#: Chunks remembered by one worker, about 200 MB; beyond it, the memory starts afresh.
-REMEMBERED = 1_000_000
 #: How the vocabularies read by chunks prepare and split text.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -39,7 +38,7 @@ class TextEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[str, bytes] = {"": b""}
+        self.memory = Remembered({"": b""})
         with open(path, encoding="utf-8") as f:
             self.by_chunk = _splits_at_spaces(json.load(f))
         mark = self.library.encode(MARK, add_special_tokens=False).ids
@@ -50,22 +49,23 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of one lower-case word of letters, straight from the library's merge model."""
-        if word not in self.known:
+        known = self.memory.results
+        if word not in known:
             tokens = self.library.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARS))
-            self.known[word] = b"".join(t.id.to_bytes(4, "little") for t in tokens)
-        return self.known[word]
+            known[word] = b"".join(t.id.to_bytes(4, "little") for t in tokens)
+        return known[word]
 
     def _learn(self, chunks: set[str]) -> None:
-        others = []
+        known, others = self.memory.results, []
         for chunk in chunks:
             latin = LATIN.fullmatch(chunk)
-            if latin and (not latin[2] or latin[2] in self.known):
-                self.known[chunk] = self._word(latin[1].lower()) + self.known.get(latin[2], b"")
+            if latin and (not latin[2] or latin[2] in known):
+                known[chunk] = self._word(latin[1].lower()) + known.get(latin[2], b"")
             elif latin:
-                self.known[latin[2]] = self._encode(latin[2]).tobytes()
-                self.known[chunk] = self._word(latin[1].lower()) + self.known[latin[2]]
+                known[latin[2]] = self._encode(latin[2]).tobytes()
+                known[chunk] = self._word(latin[1].lower()) + known[latin[2]]
             elif MARK in chunk or self.mark is None:
-                self.known[chunk] = self._encode(chunk).tobytes()
+                known[chunk] = self._encode(chunk).tobytes()
             else:
                 others.append(chunk)
         if others:
@@ -73,7 +73,7 @@ class TextEncoder:
             ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
             data, start = ids.tobytes(), 0
             for chunk, end in zip(others, ends.tolist(), strict=True):
-                self.known[chunk] = data[4 * start : 4 * end]
+                known[chunk] = data[4 * start : 4 * end]
                 start = end + 1
 
     def ids(self, text: str | None) -> bytes:
@@ -82,13 +82,13 @@ class TextEncoder:
         if not self.by_chunk:
             return self._encode(text).tobytes()
         chunks = text.replace("\n", " ").split(" ")
-        new = set(chunks).difference(self.known)
+        known = self.memory.results
+        new = set(chunks).difference(known)
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known = {"": b""}
-                new = set(chunks)
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, chunks))
+        ids = b"".join(map(known.__getitem__, chunks))
+        self.memory.settle(new)
+        return ids
 
 
 def _splits_at_spaces(config: dict) -> bool:
@@ -102,7 +102,6 @@ def _splits_at_spaces(config: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The worker's encoder for a tokenizer file."""
-    return TextEncoder(path)
+    return held(TextEncoder, path)
