@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from innsure.llm.worker_memory import held
+
 UNKNOWN = "und"
 #: Symbols parsed side by side as one lane; each lane starts a phrase of its own.
 LANE = 512
@@ -136,11 +138,6 @@ class LanguageParser:
         return out
 
 
-@lru_cache(maxsize=2)
-def _parser(samples: tuple[tuple[str, str], ...]) -> LanguageParser:
-    return LanguageParser(samples)
-
-
 def language_samples(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
     documents: int = 64, chars: int = 60_000,
@@ -148,8 +145,9 @@ def language_samples(
     """Sample text per language for `predict_language`.
 
     A bounded sample: of each language, up to `documents` rows in the order of their key's
-    hash, whole texts, as many as fit into `chars` characters. Rows without text or language
-    are not used. The keys are chosen before any text is read.
+    hash, up to `chars` characters in all; the text that goes beyond is cut. Rows without text
+    or language are not used. The keys are chosen before any text is read. Rows that share a key
+    are chosen together.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     chosen = (
@@ -157,12 +155,11 @@ def language_samples(
         .select(F.col(key).alias("key"), F.col(lang).alias("lang"))
         .withColumn("at", F.row_number().over(order)).where(F.col("at") <= documents)
     )
-    texts = labelled.select(F.col(key).alias("key"), F.col(text).alias("words")).where(F.length("words") <= chars)
+    texts = labelled.select(F.col(key).alias("key"), F.substring(text, 1, chars).alias("words"))
     rows = texts.join(F.broadcast(chosen), "key").select("lang", "at", "words").collect()
     found: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.at, r.words)):
-        if len(found.get(row.lang, "")) + len(row.words) < chars:
-            found[row.lang] = f"{found.get(row.lang, '')} {row.words}"
+        found[row.lang] = f"{found.get(row.lang, '')} {row.words}"[: chars + 1]
     return tuple(sorted(found.items()))
 
 
@@ -175,17 +172,17 @@ def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], key:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(samples)
+        parser = held(LanguageParser, samples)
         for batch in batches:
             found: list[tuple[str, float]] = []
             texts: list[str | None] = []
-            held = 0
+            size = 0
             for value in batch.column(1):
                 texts.append(value.as_py())
-                held += len(texts[-1] or "")
-                if held >= BATCH_CHARS:
+                size += len(texts[-1] or "")
+                if size >= BATCH_CHARS:
                     found += parser.predict(texts)
-                    texts, held = [], 0
+                    texts, size = [], 0
             found += parser.predict(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
