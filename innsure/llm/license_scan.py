@@ -67,48 +67,62 @@ def phrase_places(spaced: Column, phrases: Mapping[str, str]) -> dict[str, Colum
     }
 
 
-def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], least: float, key: str = "doc_id", text: str = "text", names: Collection[str] = ()) -> DataFrame:
-    """Every block of text that holds at least the share `least` of a notice's distinct words,
-    and all of its words that are in `names`.
+def _noticed(docs: DataFrame, notices: Sequence[tuple[str, str]], least: float, text: str, names: Collection[str]) -> Column:
+    """Label and share of every match of a block of the text with a notice.
 
-    A set-similarity join of all blocks with the notices. Words are ordered by how many
+    A set-similarity join of each text's blocks with the notices. Words are ordered by how many
     documents hold them, rarest first. A block that shares enough words with a notice must
-    share one of the first few in that order, so blocks meet notices on those alone. At the
-    first word they share, the words left in either bound what they can share in all; what
-    passes is counted exactly. One row per match: the key, `label`, `share`.
+    share one of the first few in that order, so only notices with such a word are looked at.
+    From the first word that both have, the words left in either bound what they can share in
+    all; what passes is counted exactly.
     """
     spark = docs.sparkSession
-    wanted = spark.createDataFrame(list(enumerate(notices)), "notice int, of struct<label: string, words: string>").select("notice", "of.label", _tokens(F.col("of.words")).alias("tokens"))
-    words = sorted({w for r in wanted.collect() for w in r.tokens})
-    body = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    held = body.select(F.explode(F.array_intersect(_tokens(F.col("text")), F.array(*map(F.lit, words)))).alias("word"))
-    counts = {r.word: r.n for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    order = {w: k for k, w in enumerate(sorted(words, key=lambda w: (counts.get(w, 0), w)))}
-
-    rows = []
-    for r in wanted.collect():
-        ordered = sorted(r.tokens, key=order.__getitem__)
+    wanted = spark.createDataFrame(list(notices), "label string, words string").select("label", _tokens(F.col("words")).alias("tokens")).collect()
+    words = sorted({w for r in wanted for w in r.tokens})
+    present = docs.select(F.explode(F.array_intersect(_tokens(F.col(text)), F.array(*map(F.lit, words)))).alias("word"))
+    counts = {r.word: r.n for r in present.groupBy("word").agg(F.count("*").alias("n")).collect()}
+    words.sort(key=lambda w: (counts.get(w, 0), w))
+    strings = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+
+    first, rows = set(), []
+    for r in wanted:
+        ordered = sorted(r.tokens, key=words.index)
         need = math.ceil(least * len(ordered) - 1e-9)
-        named = [w for w in ordered if w in names]
-        rows += [(w, r.notice, r.label, ordered, k, need, named) for k, w in enumerate(ordered[: len(ordered) - need + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, notice int, label string, ordered array<string>, at int, need int, named array<string>")
-    first = sorted({r[0] for r in rows})
-
-    rare = F.array(*map(F.lit, first))
-    blocks = body.where(F.translate("text", CAPITALS, SMALL).rlike("|".join(first))).select("key", F.posexplode(F.split("text", BLOCK_END)).alias("block", "text"))
-    blocks = blocks.select("key", "block", _tokens(F.col("text")).alias("tokens"))
-    ranks = F.create_map(*[F.lit(x) for w in words for x in (w, order[w])])
-    blocks = blocks.where(F.arrays_overlap("tokens", rare)).select(
-        "key", "block", F.size("tokens").alias("n"),
-        F.array_sort(F.transform(F.array_intersect("tokens", F.array(*map(F.lit, words))), lambda w: F.struct(ranks[w].alias("rank"), w.alias("word")))).alias("known"),
-    )
-    met = blocks.select("key", "block", "n", "known", F.posexplode("known.word").alias("place", "word")).join(F.broadcast(prefixes), "word")
-    shared = F.size(F.array_intersect("ordered", F.col("known.word")))
-    bound = F.least(F.size("known") - F.col("place"), F.size("ordered") - F.col("at"))
-    first_shared = F.array_position("known.word", F.array_intersect("ordered", F.col("known.word"))[0]) == F.col("place") + 1
-    matches = met.where((F.col("n") >= F.col("need")) & (bound >= F.col("need")) & first_shared & (shared >= F.col("need")))
-    matches = matches.where(F.size(F.array_except("named", F.col("known.word"))) == 0)
-    return matches.select(F.col("key").alias(key), "label", (shared / F.size("ordered")).alias("share"))
+        early = ordered[: len(ordered) - need + 1]
+        first.update(early)
+        rows.append(F.struct(
+            F.lit(r.label).alias("label"), strings(ordered).alias("ordered"), strings(early).alias("early"),
+            strings([w for w in ordered if w in names]).alias("named"), F.lit(need).alias("need"),
+        ))
+
+    def known(block: Column) -> Column:
+        tokens = _tokens(block)
+        return F.struct(F.size(tokens).alias("n"), F.array_intersect(strings(words), tokens).alias("words"))
+
+    def fits(block: Column, notice: Column) -> Column:
+        shared = F.array_intersect(notice["ordered"], block["words"])
+        left = lambda c: F.size(c) - F.array_position(c, shared[0]) + 1
+        return (
+            (block["n"] >= notice["need"]) & F.arrays_overlap(notice["early"], block["words"])
+            & (F.least(left(block["words"]), left(notice["ordered"])) >= notice["need"])
+            & (F.size(shared) >= notice["need"]) & (F.size(F.array_except(notice["named"], block["words"])) == 0)
+        )
+
+    def matches(block: Column) -> Column:
+        share = lambda n: F.size(F.array_intersect(n["ordered"], block["words"])) / F.size(n["ordered"])
+        return F.transform(F.filter(F.array(*rows), lambda n: fits(block, n)), lambda n: F.struct(n["label"].alias("label"), share(n).alias("share")))
+
+    rare = "|".join(sorted(first))
+    small = F.translate(text, CAPITALS, SMALL)
+    blocks = F.filter(F.split(small, BLOCK_END), lambda b: b.rlike(rare))
+    none = F.array().cast("array<struct<label: string, share: double>>")
+    return F.when(small.rlike(rare), F.flatten(F.transform(F.transform(blocks, known), matches))).otherwise(none)
+
+
+def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], least: float, key: str = "doc_id", text: str = "text", names: Collection[str] = ()) -> DataFrame:
+    """Every block of text that holds at least the share `least` of a notice's distinct words,
+    and all of its words that are in `names`: the key, `label` and `share`."""
+    return docs.select(key, F.explode(_noticed(docs, notices, least, text, names)).alias("match")).select(key, "match.*")
 
 
 def scan_licenses(
@@ -120,15 +134,13 @@ def scan_licenses(
     One row per document: the key, the columns of `phrase_places`, `labels` (from phrases and
     from notices of which a block holds at least `least` and every word in `names`) and `score`, the largest such share,
     or 0. Both label columns are distinct, sorted and comma-joined. NULL texts have no words.
-    Documents that share a key share the notices found in any of them.
+    Each row is judged by its own text, also if others have the same key or none.
     """
-    matches = notice_matches(docs, notices, least, key, text, names).groupBy(F.col(key).alias("key")).agg(F.collect_set("label").alias("noticed"), F.max("share").alias("score"))
-    found = docs.select(F.col(key).alias("key"), spaced_words(F.col(text)).alias("spaced"))
+    found = docs.select(F.col(key).alias("key"), spaced_words(F.col(text)).alias("spaced"), _noticed(docs, notices, least, text, names).alias("noticed"))
     found = found.withColumns(phrase_places(F.col("spaced"), phrases)).drop("spaced")
-    found = found.join(matches, found["key"].eqNullSafe(matches["key"]), "left").drop(matches["key"])
-    labels = F.array_union("base", F.coalesce("noticed", F.array().cast("array<string>")))
     join = lambda c: F.array_join(F.array_sort(c), ",")
     return found.select(
         F.col("key").alias(key), "n_words", "n_base", "first_word", "last_word",
-        join("base").alias("base_labels"), join(labels).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"),
+        join("base").alias("base_labels"), join(F.array_union("base", "noticed.label")).alias("labels"),
+        F.coalesce(F.array_max("noticed.share"), F.lit(0.0)).alias("score"),
     )

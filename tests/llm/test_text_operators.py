@@ -205,3 +205,18 @@ def test_passages_of_a_benchmark_in_many_blocks(spark, odd_docs):
     assert sorted(map(str, whole)) == sorted(map(str, parts)) and max(r.n_hit for r in parts) >= 81
     blocks = list(window_blocks([(str(k), text) for k, text in items], 10, 300))
     assert len(blocks) > 10 and all(len(text) < 300 for block in blocks for _, text in block)
+
+
+def test_licences_of_rows_that_share_a_key(spark):
+    rows = [(None, "Released under the MIT License."), (None, "A plain text."), (1, "Licensed under CC BY-NC 4.0."), (1, "Another."), (1, None)]
+    docs = spark.createDataFrame([(k, t, "own") for k, t in rows], "doc_id long, text string, labels string")
+    found = sorted((r.doc_id or 0, r.labels) for r in scan_licenses(docs).collect())
+    assert found == [(0, ""), (0, "mit"), (1, ""), (1, ""), (1, "cc-by-nc")]
+
+
+def test_language_with_long_texts_only(spark):
+    """Made up for the test: one text longer than the whole sample may be."""
+    docs = spark.createDataFrame([(1, "ab abba baab " * 900, "x"), (2, "cd dccd cdcd " * 20, "y"), (3, None, "z")], "doc_id long, text string, lang string")
+    samples = language_samples(docs, chars=3000)
+    assert [(lang, len(text) <= 3001) for lang, text in samples] == [("x", True), ("y", True)]
+    assert {r.doc_id: r.lang_pred for r in predict_language(docs, samples).collect()} == {1: "x", 2: "y", 3: "und"}
