@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from innsure.llm.components import connected_components
 from innsure.llm.shingles import ShingleHasher, mix
@@ -29,10 +29,12 @@ from innsure.workspace import new_run_dir
 
 #: Hash groups whose sizes, over all documents, order the shingles: 2**18.
 ORDER_BITS, SLICES = 18, 16
-#: Coordinates of a point, and entries of a tree node.
-COORDINATES, FANOUT = 256, 16
-#: Turns of joining sets into clusters, and how many others a set meets in each run in a turn.
-TURNS, MET = 2, 4
+#: Coordinates of a point, and of the finer one that a pair must pass before texts are fetched,
+#: and entries of a tree node.
+COORDINATES, FINE, FANOUT = 256, 4096, 16
+#: Turns of joining sets into clusters, the runs that a set takes part in during a turn, and how
+#: many others it meets in each.
+TURNS, RUNS, MET = 2, 4, 4
 #: Sets in a block of a run, of which a worker holds one: about 4 KB each.
 BLOCK_SETS = 1 << 15
 #: Pairs that a worker collects before it hands them on.
@@ -53,9 +55,9 @@ def order_groups(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
 
 
-def point(shingles: np.ndarray) -> np.ndarray:
+def point(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """How many shingles fall into each hash group."""
-    counts = np.bincount((shingles % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES)
+    counts = np.bincount((shingles % np.uint64(coordinates)).astype(np.int64), minlength=coordinates)
     return np.minimum(counts, FULL).astype(np.uint8)
 
 
@@ -99,28 +101,29 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _measure(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its key, `set_id`, `n_shingles` and `point`; besides, per task, slices of the count
-    of shingles in each order group (`slice`, `counts`), with no key."""
+    """Per document its key, `place`, `set_id`, `n_shingles` and `point`; besides, per task, slices
+    of the count of shingles in each order group (`slice`, `counts`), with no key."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, groups = ShingleHasher(words), np.zeros(1 << ORDER_BITS, np.int64)
         for batch in batches:
             key_type, ids, sizes, points = batch.schema.field(0).type, [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 shingles = hasher.sets(text.as_py())
                 np.add.at(groups, order_groups(shingles), 1)
                 ids.append(set_id(shingles))
                 sizes.append(len(shingles))
                 points.append(point(shingles).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(points, pa.binary()), pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], names)
+            found = [pa.array(c, t) for c, t in ((ids, pa.int64()), (sizes, pa.int64()), (points, pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *found, pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], names)
         if groups.any():
             parts = [p.astype("<i8").tobytes() for p in np.split(groups, SLICES)]
-            none = [pa.nulls(SLICES, t) for t in (key_type, pa.int64(), pa.int64(), pa.binary())]
+            none = [pa.nulls(SLICES, t) for t in (key_type, *[pa.int64()] * 3, pa.binary())]
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
 
-    names = ["key", "set_id", "n_shingles", "point", "slice", "counts"]
+    names = ["key", "place", "set_id", "n_shingles", "point", "slice", "counts"]
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"key {kind}, set_id long, n_shingles long, point binary, slice int, counts binary")
+    return docs.select("key", "place", "text").mapInArrow(measure, f"key {kind}, place long, set_id long, n_shingles long, point binary, slice int, counts binary")
 
 
 def _group_sizes(measured: DataFrame) -> np.ndarray:
@@ -144,7 +147,7 @@ def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int, bl
         hasher, seen = ShingleHasher(words), set()
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], []]
-            for text in batch.column(1):
+            for text in batch.column(0):
                 shingles = hasher.sets(text.as_py())
                 n, own = len(shingles), set_id(shingles)
                 if not n or own in seen:
@@ -182,11 +185,17 @@ def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int, bl
             rows = np.union1d(linked, linked + 1)
             yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (shingle, own, n, most, place // block_sets)], ["shingle", "set_id", "n", "most", "block"])
 
-    rows = docs.mapInArrow(early, "shingle long, set_id long, size long")
+    rows = docs.select("text").mapInArrow(early, "shingle long, set_id long, size long")
     together = rows.repartition("shingle").sortWithinPartitions("shingle", "size", "set_id")
     return together.mapInArrow(meet, "shingle long, set_id long, n long, most long, block long").distinct()
 
 
+def _few_runs(runs: DataFrame, turn: int) -> DataFrame:
+    """A few runs of each set. All sets choose in the same order, so similar ones choose alike."""
+    order = Window.partitionBy("set_id").orderBy(F.xxhash64("shingle", F.lit(turn)))
+    return runs.withColumn("choice", F.row_number().over(order)).where(F.col("choice") <= RUNS).drop("choice")
+
+
 def _closest(runs: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each pair of clusters whose sets met in a run, the pair `a`, `b` of sets with the
     highest bound, if that allows the threshold; each set brings only its closest one.
@@ -272,8 +281,8 @@ def _across_clusters(runs: DataFrame, points: DataFrame, percent: int) -> DataFr
 
 
 def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents with a `key` in `wanted`, and few others, found without moving any text."""
-    slot = F.pmod(F.xxhash64("key"), F.lit(1 << MARK_BITS))
+    """The documents with a `place` in `wanted`, and few others, found without moving any text."""
+    slot = F.pmod("place", F.lit(1 << MARK_BITS))
     # Spark's bitmaps hold 2**15 bits each.
     part, place = F.shiftright(slot, 15), slot.bitwiseAND(F.lit((1 << 15) - 1))
     marks = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("marks"))
@@ -282,8 +291,33 @@ def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.where(F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1).select(docs.columns)
 
 
+def _possible_pairs(pairs: DataFrame, docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs `a`, `b` whose finer points allow the threshold. Such a point is far
+    smaller than a long text. `places` has the `place` of each `set_id`."""
+
+    def fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = ShingleHasher(words)
+        for batch in batches:
+            sets = [hasher.sets(t.as_py()) for t in batch.column(0)]
+            columns = [pa.array(c, t) for c, t in (([set_id(s) for s in sets], pa.int64()), ([len(s) for s in sets], pa.int64()), ([point(s, FINE).tobytes() for s in sets], pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "fine"])
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE) for c in ("fine_a", "fine_b"))
+            low, n = np.minimum(a, b), [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
+            bound = np.where((low == FULL).any(1), np.minimum(*n), low.sum(1, dtype=np.int64))
+            yield batch.filter(pa.array((100 + percent) * bound >= percent * (n[0] + n[1]))).select(["a", "b", "cluster"])
+
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(places, "set_id").select("place")
+    points = _marked(docs, wanted).select("text").mapInArrow(fine, "set_id long, n long, fine binary").dropDuplicates(["set_id"])
+    for end in ("a", "b"):
+        pairs = pairs.join(points.toDF(end, f"n_{end}", f"fine_{end}"), end)
+    return pairs.mapInArrow(possible, "a long, b long, cluster long")
+
+
 def _similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs `a`, `b` that reach the threshold. `key` names a document with the
+    """Those of the pairs `a`, `b` that reach the threshold. `place` leads to a document with the
     set `b`; each `a` is paired with itself, too, which brings its own text.
 
     `cluster` names sets `b` that are known to belong together: one link to them is enough.
@@ -297,7 +331,7 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
                 if at == a and cluster in done:
                     continue
                 shingles = hasher.sets(text)
-                if set_id(shingles) != b:  # another text under the same key
+                if set_id(shingles) != b:  # another text at the same place
                     continue
                 if a == b:
                     at, own, done = a, shingles, set()
@@ -306,7 +340,7 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
                     done.add(cluster)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    rows = _marked(docs, pairs).join(pairs, "key").select("a", "b", "cluster", "text")
+    rows = _marked(docs, pairs).join(pairs, "place").select("a", "b", "cluster", "text")
     return rows.repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b")).mapInArrow(compare, "a long, b long")
 
 
@@ -319,7 +353,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     included. Rows that share a key are compared each by its own text.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "similar-documents")
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # Texts are fetched by a hash of the row, which rows without a key have, too.
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("place"))
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -327,7 +362,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     measured = stored(_measure(docs, words), "measured")
     rows = measured.where("slice is null").drop("slice", "counts")
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("first_key"))
+    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("first_key"), F.coalesce(F.min_by("place", "key"), F.min("place")).alias("place"))
 
     runs = stored(_runs(docs, _group_sizes(measured), words, percent), "runs")
     points = rows.groupBy("set_id").agg(F.first("point").alias("point"))
@@ -343,13 +378,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return clustered.join(mixed, "shingle")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs, f"{name}-pairs")
+        pairs = stored(_possible_pairs(stored(pairs, f"{name}-pairs"), docs, sets, words, percent), f"{name}-possible")
         ends = pairs.select("a", "b", "cluster").union(pairs.select("a", "a", F.lit(None)).distinct())
-        keyed = ends.join(sets, F.col("b") == F.col("set_id")).select("a", "b", "cluster", F.col("first_key").alias("key"))
+        keyed = ends.join(sets, F.col("b") == F.col("set_id")).select("a", "b", "cluster", "place")
         return stored(_similar_pairs(stored(keyed, f"{name}-keys"), docs, words, percent), f"{name}-links")
 
     for turn in range(TURNS):
-        links = links.union(compared(_closest(between().join(points, "set_id"), turn, percent), f"turn-{turn}"))
+        links = links.union(compared(_closest(_few_runs(between(), turn).join(points, "set_id"), turn, percent), f"turn-{turn}"))
         clusters = connected_components(links, f"{folder}/turn-{turn}-clusters")
     rest = _across_clusters(stored(between(), "mixed"), points, percent).join(clusters, F.col("b") == F.col("node"), "left")
     links = links.union(compared(rest.select("a", "b", F.coalesce("component", "b").alias("cluster")), "rest"))

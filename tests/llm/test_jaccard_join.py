@@ -51,6 +51,21 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, seed):
     assert found == plain_groups(dict(enumerate(texts)))
 
 
+def test_rows_without_a_key_link_others(spark):
+    """Made up for the test: each text is near the next one only, and every second has no key."""
+    words, texts = prose(7, 200).split(), []
+    for k in range(7):
+        texts.append(" ".join(words))
+        words[k * 25 : k * 25 + 3] = [f"new{k}"] * 3
+        words[k * 25 + 12] = f"new{k}"
+    expected = plain_groups(dict(enumerate(texts)))
+    assert {c for _, c in expected.values()} == {0}
+    keys = [1, None, 3, None, 5, None, 7]
+    rows = [(k, t) for k, t in zip(keys, texts, strict=True)] + [(None, texts[3])] * 3
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.component_id for r in found} == {1} and len(found) == len(rows)
+
+
 def test_no_documents(no_docs):
     assert similar_documents(no_docs).count() == 0
 
@@ -113,6 +128,17 @@ def test_pipeline_drops_what_each_stage_rejects(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {2, 3, 4, 6, 7, 8, 9}
 
 
+def test_pipeline_keeps_columns_named_like_its_own(spark, tmp_path):
+    rows = [(1, prose(1, 300), "en", 7, "a", False, "x", 3), (2, "too short", "en", 8, "b", True, "y", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words long, rule string, kept boolean, _words string, corpus_row long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert [tuple(r) for r in docs.select("doc_id", "text", "lang", "n_words", "rule", "kept", "_words", "corpus_row").collect()] == [rows[0]]
+
+
 def test_pipeline_judges_rows_without_an_id_of_their_own(spark, tmp_path):
     passage = " ".join(prose(50, 300).split()[20:60])
     texts = [(None, prose(1, 300)), (None, prose(2, 310)), (5, prose(3, 320)), (5, prose(3, 320)), (6, prose(4, 330)), (6, f"{prose(5, 340)} {passage}"), (None, prose(4, 330)), (None, "12")]
