@@ -5,7 +5,7 @@ kept, and returns a DataFrame that is written before the next stage reads it. `f
 the tables that a stage needs besides the documents.
 
 Every row is judged by itself, also if its `doc_id` is NULL or that of other rows: the first
-stage gives each row a number of its own, ROW, which the later ones join on.
+stage gives each row a number of its own, which the later ones join on.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ from innsure.workspace import new_run_dir
 ROW = "corpus_row"
 
 
+def row_column(docs: DataFrame) -> str:
+    """The column of row numbers. Documents may have columns named like it; its name is longer."""
+    return max((c for c in docs.columns if c.startswith(ROW)), key=len, default="")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop NULL and letterless texts, or all if no document has a language.
 
@@ -31,29 +36,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     further language stays, too."""
     # Stored, since numbers given while reading may differ from one reading to the next.
     store = new_run_dir(spark, "numbered-documents")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(store)
+    row = f"{row_column(docs) or ROW}_"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(store)
     docs = spark.read.parquet(store)
-    found = predict_language(docs, language_samples(docs, ROW), ROW)
-    return docs.join(found.where(F.col("lang_pred") != UNKNOWN), ROW, "left_semi")
+    found = predict_language(docs, language_samples(docs, row), row)
+    return docs.join(found.where(F.col("lang_pred") != UNKNOWN), row, "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the fixed limits or a rule learned from the labels."""
     rules = learn_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judge_documents(docs, rules).where("kept").select(docs.columns)
+    # A document's own columns may be named like its statistics.
+    judged = judge_documents(docs.select("text", F.struct("*").alias("document")), rules)
+    return judged.where("kept").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id, NULL being the last."""
-    groups = similar_documents(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
-    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi")
+    row = row_column(docs)
+    groups = similar_documents(docs, row).join(docs.select(row, "doc_id"), row)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    return docs.join(first.select(f"first.{row}"), row, "left_semi")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW)
-    return docs.join(found.where("n_hit = 0"), ROW, "left_semi")
+    row = row_column(docs)
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), row)
+    return docs.join(found.where("n_hit = 0"), row, "left_semi")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
