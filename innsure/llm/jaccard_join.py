@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from innsure.llm.components import connected_components
 from innsure.llm.shingles import ShingleHasher, mix
+from innsure.llm.worker_memory import held
 from innsure.workspace import new_run_dir
 
 #: Hash groups whose sizes, over all documents, order the shingles: 2**18.
@@ -105,7 +106,7 @@ def _measure(docs: DataFrame, words: int) -> DataFrame:
     of the count of shingles in each order group (`slice`, `counts`), with no key."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, groups = ShingleHasher(words), np.zeros(1 << ORDER_BITS, np.int64)
+        hasher, groups = held(ShingleHasher, words), np.zeros(1 << ORDER_BITS, np.int64)
         for batch in batches:
             key_type, ids, sizes, points = batch.schema.field(0).type, [], [], []
             for text in batch.column(2):
@@ -144,7 +145,7 @@ def _runs(docs: DataFrame, group_sizes: np.ndarray, words: int, percent: int, bl
     sizes = docs.sparkSession.sparkContext.broadcast(group_sizes)
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = ShingleHasher(words), set()
+        hasher, seen = held(ShingleHasher, words), set()
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], []]
             for text in batch.column(0):
@@ -239,7 +240,7 @@ def _across_clusters(runs: DataFrame, points: DataFrame, percent: int) -> DataFr
             return pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(np.concatenate(found, 1), axis=1)], ["a", "b"])
 
         # A block's sets come before those that ask it; only the former are held.
-        at, held, tree = None, [], None
+        at, members, tree = None, [], None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -250,14 +251,14 @@ def _across_clusters(runs: DataFrame, points: DataFrame, percent: int) -> DataFr
             found, n_found = [], 0
             for first, end in zip(edges, edges[1:], strict=False):
                 if at != (shingle[first], block[first]):
-                    at, held, tree = (shingle[first], block[first]), [], None
+                    at, members, tree = (shingle[first], block[first]), [], None
                 part = [c[first:end] for c in columns]
                 if not asks[first]:
-                    held.append(part)
+                    members.append(part)
                     continue
                 if tree is None:
-                    cluster, own, n, most, main, low = (np.concatenate(c) for c in zip(*held, strict=True))
-                    tree, held = CountTree(counts_of(low), n, percent), []
+                    cluster, own, n, most, main, low = (np.concatenate(c) for c in zip(*members, strict=True))
+                    tree, members = CountTree(counts_of(low), n, percent), []
                 for its_cluster, its_own, its_n, its_most, _, its_point in zip(*part, strict=True):
                     near = tree.search(counts_of(its_point), its_n)
                     # Two sets outside the largest cluster ask for each other; one pair is enough.
@@ -291,19 +292,23 @@ def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.where(F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1).select(docs.columns)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def _possible_pairs(pairs: DataFrame, docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs `a`, `b` whose finer points allow the threshold. Such a point is far
     smaller than a long text. `places` has the `place` of each `set_id`."""
 
     def fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher(words)
-        for batch in batches:
+        hasher = held(ShingleHasher, words)
+        for batch in _slices(batches):
             sets = [hasher.sets(t.as_py()) for t in batch.column(0)]
             columns = [pa.array(c, t) for c, t in (([set_id(s) for s in sets], pa.int64()), ([len(s) for s in sets], pa.int64()), ([point(s, FINE).tobytes() for s in sets], pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "fine"])
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE) for c in ("fine_a", "fine_b"))
             low, n = np.minimum(a, b), [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
             bound = np.where((low == FULL).any(1), np.minimum(*n), low.sum(1, dtype=np.int64))
@@ -324,7 +329,7 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, at, own, done = ShingleHasher(words), None, np.empty(0, np.uint64), set()
+        hasher, at, own, done = held(ShingleHasher, words), None, np.empty(0, np.uint64), set()
         for batch in batches:
             links = []
             for a, b, cluster, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):

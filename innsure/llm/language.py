@@ -91,19 +91,16 @@ class LanguageParser:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in samples]
         coded = [letter_bytes(text) for _, text in samples]
-        # Each language numbers the bytes of its own sample, which keeps the automata narrow.
-        self.numbers = np.full((len(samples), 256), STRANGE)
-        for own, text in zip(self.numbers, coded, strict=True):
+        # Each language numbers the bytes of its own sample, which keeps the automata narrow. They
+        # are never copied, as they take most of a worker's memory.
+        self.numbers, self.automata = [], []
+        for text in coded:
             used = np.unique(text)
+            own = np.full(256, STRANGE)
             own[used] = np.arange(len(used)) + END + 1
-        self.numbers[:, FILL] = END
-        self.n_symbols = int(self.numbers.max(initial=END)) + 1
-        automata = [suffix_automaton(own[text], self.n_symbols) for own, text in zip(self.numbers, coded, strict=True)]
-        ends = np.cumsum([len(a) for a in automata], dtype=np.int32)
-        for end, automaton in zip(ends, automata, strict=True):
-            automaton += np.int32(2 * (end - len(automaton)))
-        self.between = ends - 1
-        self.steps = np.concatenate(automata).ravel() if samples else np.empty(0, np.int32)
+            own[FILL] = END
+            self.numbers.append(own)
+            self.automata.append(suffix_automaton(own[text], len(used) + END + 1))
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases needed for each text (rows) in each language (columns)."""
@@ -115,12 +112,13 @@ class LanguageParser:
             flat[at * LANE : at * LANE + len(t)] = t
         columns = np.ascontiguousarray(cells.T)
         longest = LANE if max(map(len, texts), default=0) >= LANE else max(map(len, texts), default=0)
-        states = np.repeat(self.between[:, None], first[-1], 1)
-        counts = np.zeros(states.shape, np.int32)
-        for column in columns[:longest]:
-            found = self.steps[states.astype(np.int64) * self.n_symbols + self.numbers[:, column]]
-            counts += found & 1
-            states = found >> 1
+        counts = np.zeros((len(self.automata), first[-1]), np.int32)
+        for own, numbers, automaton in zip(counts, self.numbers, self.automata, strict=True):
+            states = np.full(first[-1], len(automaton) - 1)
+            for column in columns[:longest]:
+                found = automaton[states, numbers[column]]
+                own += found & 1
+                states = found >> 1
         return np.add.reduceat(counts, first[:-1], 1).T
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
