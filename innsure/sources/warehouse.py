@@ -1,32 +1,33 @@
 """Warehouse tables: Parquet datasets, optionally partitioned by one day column.
 
-A table is a folder holding Parquet files (or Hive-style ``<col>=<day>``
-partition folders) and a ``_table_schema.json`` file with its definition, so
-an empty table keeps its schema and drift is judged without reading rows.
-
-Every write is staged: Spark writes the new rows into a hidden sibling folder,
-and only after that job has committed are the affected folders swapped in by
-renames. A job that fails midway therefore leaves the old table readable, and
-rerunning it produces the same table. The planned renames are stored before the
-first of them; if one fails, whoever opens the table next finishes a replacement
-or takes back an append. Only partition values (days) ever reach the driver,
-never keys or rows. The swap assumes one writer per table, and
-renames are metadata operations on HDFS-like stores; on an object store use a
-transactional table format and ``MERGE INTO`` instead.
+A table is a folder. A small numbered file in it holds the table's definition and names the
+data folders that are its rows; the file with the highest number counts. An empty table
+therefore keeps its schema, and drift is judged without reading rows.
+
+A write puts its rows into folders of their own, which nobody reads yet, and then adds the next
+numbered file in a single step. Readers only ever read, and see the table either as it was or as
+it is; a write that stops leaves it as it was, and rerunning it gives the same table. What the
+last write replaced stays until the next one, so that readers under way can finish. Only
+partition values (days) ever reach the driver, never keys or rows.
+
+One writer per table is assumed, and a rename to a name that is free must be a single step, as on
+HDFS-like stores; on an object store use a transactional table format and ``MERGE INTO`` instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCHEMA_FILE = "_table_schema.json"
+TABLE_FILE = re.compile(r"_table-(\d+)\.json")
 # Column metadata naming the column that a day partition is derived from.
 DAY_OF = "day_of"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,10 +44,9 @@ class HadoopFS:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def list_dirs(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders in a folder."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))] if self.exists(path) else []
 
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
@@ -77,111 +77,110 @@ class HadoopFS:
         return bytes(jvm_bytes).decode("utf-8")
 
 
-def _split(path: str) -> tuple[str, str]:
-    path = path.rstrip("/")
-    parent, _, name = path.rpartition("/")
-    return parent, name
-
-
-def _sibling(path: str, tag: str) -> str:
-    parent, name = _split(path)
-    return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
+@dataclass(frozen=True)
+class StoredTable:
+    """What a table's numbered file says. `folders` are below the table's own."""
 
+    number: int
+    schema: T.StructType
+    partition_col: str | None
+    folders: tuple[str, ...]
 
-def _plan_file(path: str) -> str:
-    parent, name = _split(path)
-    return f"{parent}/.{name}.moves"
+    def partition(self, folder: str) -> str | None:
+        """The partition value of a data folder, None for NULL."""
+        value = folder.split("/")[0].split("=", 1)[1]
+        return None if value == NULL_PARTITION else value
 
 
-def _move(fs: HadoopFS, path: str, moves: list[tuple[str, str]], undo: bool = False) -> None:
-    """Rename folders or files of a table as planned; :func:`settle_moves` deals with a stop."""
-    plan = _plan_file(path)
-    fs.write_text(plan, json.dumps({"undo": undo, "moves": moves}))
-    for source, target in moves:
-        fs.rename(source, target)
-    fs.delete_own(plan)
+def _numbers(fs: HadoopFS, path: str) -> list[int]:
+    return sorted(int(m[1]) for name in fs.names(path) if (m := TABLE_FILE.fullmatch(name)))
 
 
-def _unsettled(fs: HadoopFS, path: str) -> dict:
-    try:
-        return json.loads(fs.read_text(_plan_file(path)) or "{}")
-    except ValueError:  # stopped while the plan was written, before any rename
-        return {}
-
+def _file(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/_table-{number:08d}.json"
 
-def settle_moves(spark: SparkSession, path: str) -> None:
-    """Finish the renames of a stopped replacement, or take back those of a stopped append.
 
-    Old folders stay aside, hidden; nothing is deleted.
-    """
-    fs = HadoopFS(spark, path)
-    plan = _unsettled(fs, path)
-    if not plan:
-        return
-    moves = [(b, a) for a, b in reversed(plan["moves"])] if plan["undo"] else plan["moves"]
-    for source, target in moves:
-        if fs.exists(source) and not fs.exists(target):
-            fs.rename(source, target)
-    fs.write_text(_plan_file(path), "{}")
+def _stored(fs: HadoopFS, path: str, number: int | None = None) -> StoredTable | None:
+    """The table as it is, or as the file of that number had it."""
+    while True:
+        numbers = [number] if number is not None else _numbers(fs, path)
+        text = fs.read_text(_file(path, numbers[-1])) if numbers else None
+        if text is not None:
+            meta = json.loads(text)
+            return StoredTable(numbers[-1], T.StructType.fromJson(meta["schema"]), meta["partition_col"], tuple(meta["folders"]))
+        if not numbers or number is not None:
+            return None
+        # Two writes ended since the files were listed; look again.
 
 
-def _tidy(fs: HadoopFS, path: str, *own: str) -> None:
-    """Delete folders made by the current call, unless unfinished renames still need them."""
-    if not _unsettled(fs, path):
-        for folder in own:
-            if fs.exists(folder):
-                fs.delete_own(folder)
+def _publish(fs: HadoopFS, path: str, table: StoredTable) -> None:
+    """Make the table what `table` says, in one step; then drop what the write before replaced."""
+    root = path.rstrip("/")
+    before = _numbers(fs, path)
+    draft = f"{root}/.table-{uuid.uuid4().hex[:12]}"
+    meta = {"schema": json.loads(table.schema.json()), "partition_col": table.partition_col, "folders": table.folders}
+    fs.write_text(draft, json.dumps(meta))
+    if before and before[-1] >= table.number:
+        fs.delete_own(draft)
+        raise OSError(f"another write to {path} ended meanwhile")
+    fs.rename(draft, _file(path, table.number))
+
+    old = [_stored(fs, path, n) for n in before]
+    kept = {*table.folders, *(old[-1].folders if old and old[-1] else ())}
+    gone = {f for t in old[:-1] if t for f in t.folders} - kept
+    if len(before) > 1:
+        retired = f"{root}/.retired-{uuid.uuid4().hex[:12]}"
+        fs.mkdirs(retired)
+        for k, name in enumerate([*sorted(gone), *(_file("", n)[1:] for n in before[:-1])]):
+            if fs.exists(f"{root}/{name}"):
+                fs.rename(f"{root}/{name}", f"{retired}/{k}")
+        fs.delete_own(retired)
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The stored table's definition (including any partition column), or None if absent."""
-    settle_moves(spark, path)
-    text = HadoopFS(spark, path).read_text(f"{path.rstrip('/')}/{SCHEMA_FILE}")
-    if text is None:
-        return None
-    meta = json.loads(text)
-    return T.StructType.fromJson(meta["schema"])
+    table = _stored(HadoopFS(spark, path), path)
+    return table.schema if table else None
 
 
 def partition_column(spark: SparkSession, path: str) -> str | None:
-    text = HadoopFS(spark, path).read_text(f"{path.rstrip('/')}/{SCHEMA_FILE}")
-    return None if text is None else json.loads(text).get("partition_col")
+    table = _stored(HadoopFS(spark, path), path)
+    return table.partition_col if table else None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return stored_schema(spark, path) is not None
 
 
+def _read(spark: SparkSession, path: str, table: StoredTable, folders: Iterable[str]) -> DataFrame:
+    root = path.rstrip("/")
+    paths = [f"{root}/{f}" for f in folders]
+    if not paths:
+        return spark.createDataFrame([], table.schema)
+    return spark.read.schema(table.schema).option("basePath", root).parquet(*paths)
+
+
 def read_table(spark: SparkSession, path: str, keep_partition: bool = False) -> DataFrame:
     """Read a stored table with its stored definition; the day partition column is dropped
     unless ``keep_partition`` (it is derived from a business column)."""
-    schema = stored_schema(spark, path)
-    if schema is None:
+    table = _stored(HadoopFS(spark, path), path)
+    if table is None:
         raise FileNotFoundError(f"no table at {path}")
-    df = spark.read.schema(schema).parquet(path)
-    part = partition_column(spark, path)
-    if part and not keep_partition:
-        df = df.drop(part)
-    return df
+    df = _read(spark, path, table, table.folders)
+    return df.drop(table.partition_col) if table.partition_col and not keep_partition else df
 
 
 def read_partitions(spark: SparkSession, path: str, values: Iterable[str | None]) -> DataFrame:
     """Read only the listed partitions of a stored table, keeping the partition column.
 
-    Only those partition folders are listed, so a step that touches a few days
-    of a table with years of day folders does not list all of them.
+    Only those partitions' folders are listed, so a step that touches a few days of a table
+    with years of days does not list all of them.
     """
-    schema = stored_schema(spark, path)
-    part = partition_column(spark, path)
-    if schema is None or part is None:
+    table = _stored(HadoopFS(spark, path), path)
+    if table is None or table.partition_col is None:
         raise FileNotFoundError(f"no partitioned table at {path}")
-    root = path.rstrip("/")
-    present = set(HadoopFS(spark, path).list_dirs(root))
-    names = [f"{part}={NULL_PARTITION if v is None else v}" for v in values]
-    folders = [f"{root}/{n}" for n in names if n in present]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    wanted = set(values)
+    return _read(spark, path, table, [f for f in table.folders if table.partition(f) in wanted])
 
 
 def read_days(spark: SparkSession, path: str, days: Iterable[dt.date | None]) -> DataFrame:
@@ -189,41 +188,49 @@ def read_days(spark: SparkSession, path: str, days: Iterable[dt.date | None]) ->
     return read_partitions(spark, path, [None if d is None else d.isoformat() for d in days])
 
 
-def _meta(schema: T.StructType, partition_col: str | None) -> str:
-    return json.dumps({"schema": json.loads(schema.json()), "partition_col": partition_col})
-
-
 def with_day_partition(df: DataFrame, source_col: str, partition_col: str) -> DataFrame:
     """Add the day partition column derived from a timestamp or date column, whose name the
     stored table's definition keeps."""
     return df.withColumn(partition_col, F.to_date(F.col(source_col)).alias(partition_col, metadata={DAY_OF: source_col}))
 
 
-def _stage(df: DataFrame, staging: str, partition_col: str | None,
-           max_records_per_file: int | None = None, rebalance: bool = True) -> None:
+def _write(df: DataFrame, path: str, partition_col: str | None, max_records_per_file: int | None = None,
+           rebalance: bool = True) -> list[str]:
+    """Write rows into new folders of the table, and return those that have rows.
+
+    The table does not have them until they are published. Folders of a stopped write are left
+    behind; nobody reads them.
+    """
+    spark, fs, root, name = df.sparkSession, HadoopFS(df.sparkSession, path), path.rstrip("/"), f"rows-{uuid.uuid4().hex[:12]}"
     if partition_col and rebalance:
         # Rebalance by day: few files per day, and adaptive execution splits a
         # peak day over several tasks instead of giving it to one.
         df = df.hint("rebalance", partition_col)
     writer = df.write.mode("error")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.parquet(staging)
-
-
-def _staged_rows_exist(spark: SparkSession, staging: str, schema: T.StructType,
-                       partition_col: str | None) -> bool:
-    if partition_col:
-        # Spark creates a partition folder only for a partition that received rows.
-        return any(d.startswith(f"{partition_col}=") for d in HadoopFS(spark, staging).list_dirs(staging))
-    return not spark.read.schema(schema).parquet(staging).isEmpty()
+    if not partition_col:
+        writer.parquet(f"{root}/{name}")
+        if not spark.read.schema(df.schema).parquet(f"{root}/{name}").isEmpty():
+            return [name]
+        fs.delete_own(f"{root}/{name}")
+        return []
+    # Spark puts partitions below the write's folder; a table has its writes below the partition's.
+    staging = f"{root}/.{name}"
+    try:
+        writer.partitionBy(partition_col).parquet(staging)
+        folders = [f"{d}/{name}" for d in sorted(fs.names(staging)) if d.startswith(f"{partition_col}=")]
+        for folder in folders:
+            day = folder.split("/")[0]
+            fs.mkdirs(f"{root}/{day}")
+            fs.rename(f"{staging}/{day}", f"{root}/{folder}")
+        return folders
+    finally:
+        fs.delete_own(staging)
 
 
-def _value_of(folder: str) -> str | None:
-    value = folder.split("=", 1)[1]
-    return None if value == NULL_PARTITION else value
+def _next(table: StoredTable | None) -> int:
+    return table.number + 1 if table else 0
 
 
 def replace_table(df: DataFrame, path: str, partition_col: str | None = None,
@@ -231,21 +238,16 @@ def replace_table(df: DataFrame, path: str, partition_col: str | None = None,
     """Replace a table's definition and rows with ``df`` (which may read the table itself).
 
     Returns whether it wrote: an empty ``df`` leaves the table as it was and
-    returns False, unless ``allow_empty``. ``df`` must already carry ``partition_col`` when one is given.
+    returns False, unless ``allow_empty``; a table that does not exist yet is
+    created without rows. ``df`` must already carry ``partition_col`` when one is given.
     """
-    spark = df.sparkSession
-    fs = HadoopFS(spark, path)
-    settle_moves(spark, path)
-    staging, retired = _sibling(path, "staging"), _sibling(path, "retired")
-    try:
-        _stage(df, staging, partition_col, max_records_per_file)
-        if not allow_empty and not _staged_rows_exist(spark, staging, df.schema, partition_col):
-            return False
-        fs.write_text(f"{staging}/{SCHEMA_FILE}", _meta(df.schema, partition_col))
-        _move(fs, path, [(path, retired)] * fs.exists(path) + [(staging, path)])
-        return True
-    finally:
-        _tidy(fs, path, staging, retired)
+    fs = HadoopFS(df.sparkSession, path)
+    table = _stored(fs, path)
+    folders = _write(df, path, partition_col, max_records_per_file)
+    wrote = bool(folders) or allow_empty
+    if wrote or table is None:
+        _publish(fs, path, StoredTable(_next(table), df.schema, partition_col, tuple(folders)))
+    return wrote
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
@@ -262,33 +264,18 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     or emptied. ``rebalance=False`` skips the shuffle that evens out file
     sizes, for small rewrites of a few partitions.
     """
-    spark = df.sparkSession
-    fs = HadoopFS(spark, path)
-    if partition_column(spark, path) != partition_col:
+    fs = HadoopFS(df.sparkSession, path)
+    table = _stored(fs, path)
+    if table is None or table.partition_col != partition_col:
         raise ValueError(f"{path} is not a table partitioned by {partition_col}")
-    staging = _sibling(path, "staging")
-    retired = _sibling(path, "retired")
-    wanted = set(values or ())
-    try:
-        _stage(df, staging, partition_col, rebalance=rebalance)
-        prefix = f"{partition_col}="
-        staged = {d for d in fs.list_dirs(staging) if d.startswith(prefix)}
-        existing = {d for d in fs.list_dirs(path) if d.startswith(prefix)}
-        listed = {d for d in existing if _value_of(d) in wanted}
-        if value_range is not None:
-            lo, hi = value_range
-            listed |= {d for d in existing if (v := _value_of(d)) is not None and lo <= v <= hi}
-        fs.mkdirs(retired)
-        moves = []
-        for folder in sorted(staged | listed):
-            if folder in existing:
-                moves.append((f"{path}/{folder}", f"{retired}/{folder}"))
-            if folder in staged:
-                moves.append((f"{staging}/{folder}", f"{path}/{folder}"))
-        _move(fs, path, moves)
-        return len(staged | listed)
-    finally:
-        _tidy(fs, path, staging, retired)
+    folders = _write(df, path, partition_col, rebalance=rebalance)
+    wanted = {*(values or ()), *map(table.partition, folders)}
+    lo, hi = value_range or ("1", "0")
+    gone = [f for f in table.folders if (v := table.partition(f)) in wanted or (v is not None and lo <= v <= hi)]
+    kept = [f for f in table.folders if f not in set(gone)]
+    if folders or gone:
+        _publish(fs, path, replace(table, number=_next(table), folders=(*kept, *folders)))
+    return len({*map(table.partition, [*folders, *gone])})
 
 
 def replace_days(df: DataFrame, path: str, partition_col: str, days: Iterable[dt.date | None] | None = None,
@@ -304,34 +291,17 @@ def create_empty_table(spark: SparkSession, schema: T.StructType, path: str,
     """Create a table with no rows (its definition only)."""
     fs = HadoopFS(spark, path)
     fs.mkdirs(path)
-    fs.write_text(f"{path.rstrip('/')}/{SCHEMA_FILE}", _meta(schema, partition_col))
+    _publish(fs, path, StoredTable(_next(_stored(fs, path)), schema, partition_col, ()))
 
 
 def append_rows(df: DataFrame, path: str) -> bool:
     """Append rows to an existing unpartitioned table; returns False (and does nothing) on
-    empty input.
-
-    New files move into the table folder once all are written; if that stops, those that
-    moved are taken back, so that a rerun adds the rows once.
-    """
-    spark = df.sparkSession
-    schema = stored_schema(spark, path)
-    if schema is None:
+    empty input. If it stops, the table stays as it was, so that a rerun adds the rows once."""
+    fs = HadoopFS(df.sparkSession, path)
+    table = _stored(fs, path)
+    if table is None:
         raise FileNotFoundError(f"no table at {path}")
-    staging = _sibling(path, "staging")
-    fs = HadoopFS(spark, path)
-    try:
-        _stage(df.to(schema), staging, None)
-        if not _staged_rows_exist(spark, staging, schema, None):
-            return False
-        _move(fs, path, [(f"{staging}/{name}", f"{path.rstrip('/')}/{name}") for name in _data_files(spark, staging)], undo=True)
-        return True
-    finally:
-        _tidy(fs, path, staging)
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    fs = HadoopFS(spark, folder)
-    statuses = fs._fs.listStatus(fs._Path(folder))
-    return [s.getPath().getName() for s in statuses
-            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    folders = _write(df.to(table.schema), path, None)
+    if folders:
+        _publish(fs, path, replace(table, number=_next(table), folders=(*table.folders, *folders)))
+    return bool(folders)

@@ -163,5 +163,5 @@ def test_chunked_files_hold_at_most_the_bound(spark, scratch):
     path = f"{scratch}/chunked"
     df = spark.range(0, 25000).coalesce(1)
     write_chunked(df, path, 10000)
-    counts = sorted(spark.read.parquet(f).count() for f in glob.glob(f"{path}/*.parquet"))
+    counts = sorted(spark.read.parquet(f).count() for f in glob.glob(f"{path}/**/*.parquet", recursive=True))
     assert counts == [5000, 10000, 10000]

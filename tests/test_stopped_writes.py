@@ -1,4 +1,4 @@
-"""Table writes whose renames fail at any point lose no row and double none."""
+"""Table writes that stop, or that are read meanwhile, at any point lose no row and double none."""
 
 from __future__ import annotations
 
@@ -34,42 +34,84 @@ def fail_rename(monkeypatch, number: int) -> None:
     monkeypatch.setattr(wh.HadoopFS, "rename", rename)
 
 
-@pytest.mark.parametrize("number", range(2))
-def test_stopped_replacement_of_a_table(spark, scratch, monkeypatch, number):
-    path = f"{scratch}/t"
-    wh.replace_table(rows(spark, (1, 1, "old"), (2, 1, "old")), path)
-    with monkeypatch.context() as m, pytest.raises(OSError):
-        fail_rename(m, number)
-        wh.replace_table(rows(spark, (1, 1, "new")), path)
-    assert stored(spark, path) == [(1, "new")]
-    mt.upsert(rows(spark, (3, 1, "more")), path, ["id"])
-    assert stored(spark, path) == [(1, "new"), (3, "more")]
-
-
-@pytest.mark.parametrize("number", range(4))
-def test_stopped_upsert_over_several_days(spark, scratch, monkeypatch, number):
-    path, batch = f"{scratch}/t", rows(spark, (1, 3, "new"), (2, 3, "new"))
-    mt.upsert(rows(spark, (1, 1, "old"), (2, 2, "old"), (3, 2, "old")), path, ["id"], date_column="at")
-    with monkeypatch.context() as m, pytest.raises(OSError):
-        fail_rename(m, number)
-        mt.upsert(batch, path, ["id"], date_column="at")
-    expected = [(1, "new"), (2, "new"), (3, "old")]
-    assert stored(spark, path) == expected
-    mt.upsert(batch, path, ["id"], date_column="at")
-    assert stored(spark, path) == expected
-
-
-@pytest.mark.parametrize("number", range(2))
-def test_stopped_append_is_taken_back(spark, scratch, monkeypatch, number):
-    path, more = f"{scratch}/t", rows(spark, (2, 1, "b"), (3, 1, "c")).repartition(2, "id")
-    wh.replace_table(rows(spark, (1, 1, "a")), path)
-    more = more.repartitionByRange(2, "id")
-    with monkeypatch.context() as m, pytest.raises(OSError):
-        fail_rename(m, number)
-        wh.append_rows(more, path)
-    assert stored(spark, path) == [(1, "a")]
-    wh.append_rows(more, path)
-    assert stored(spark, path) == [(1, "a"), (2, "b"), (3, "c")]
+OLD = [(1, "old"), (2, "old"), (3, "old")]
+
+
+def replaced(spark, path):
+    wh.replace_table(rows(spark, (1, 1, "new")), path)
+
+
+def appended(spark, path):
+    wh.append_rows(rows(spark, (4, 1, "new"), (5, 1, "new")).repartitionByRange(2, "id"), path)
+
+
+def upserted(spark, path):
+    mt.upsert(rows(spark, (1, 3, "new"), (2, 3, "new")), path, ["id"], date_column="at")
+
+
+WRITES = [
+    (replaced, None, [(1, "new")]),
+    (appended, None, [*OLD, (4, "new"), (5, "new")]),
+    (upserted, "at", [(1, "new"), (2, "new"), (3, "old")]),
+]
+
+
+def old_table(spark, path: str, date_column: str | None) -> None:
+    """A table that was written a few times before."""
+    for note in ("older", "old"):
+        mt.full_refresh(rows(spark, (1, 1, note), (2, 2, note), (3, 2, note)), path, date_column)
+
+
+@pytest.mark.parametrize(("write", "date_column", "expected"), WRITES)
+def test_write_that_stops_at_any_rename(spark, scratch, monkeypatch, write, date_column, expected):
+    """The table is as before or as after, and a rerun gives the same as one clean run."""
+    number, stopped = 0, True
+    while stopped:
+        path = f"{scratch}/{number}"
+        old_table(spark, path, date_column)
+        with monkeypatch.context() as m:
+            fail_rename(m, number)
+            try:
+                write(spark, path)
+                stopped = False
+            except OSError:
+                assert stored(spark, path) in (OLD, expected)
+        if write is not appended or stored(spark, path) == OLD:
+            write(spark, path)
+        assert stored(spark, path) == expected
+        number += 1
+    assert number > 2
+
+
+@pytest.mark.parametrize(("write", "date_column", "expected"), WRITES)
+def test_readers_between_the_steps_of_a_write(spark, scratch, monkeypatch, write, date_column, expected):
+    """Whoever reads the table before or after any step finds the old rows or the new ones."""
+    path, seen = f"{scratch}/t", []
+    old_table(spark, path, date_column)
+    under_way = wh.read_table(spark, path)
+
+    def watched(real):
+        def step(self, *args):
+            seen.append(stored(spark, path))
+            real(self, *args)
+            seen.append(stored(spark, path))
+        return step
+
+    with monkeypatch.context() as m:
+        for name in ("rename", "write_text", "mkdirs", "delete_own"):
+            m.setattr(wh.HadoopFS, name, watched(getattr(wh.HadoopFS, name)))
+        write(spark, path)
+    assert seen[0] == OLD and seen[-1] == stored(spark, path) == expected
+    assert all(a in (OLD, expected) for a in seen) and seen == sorted(seen, key=lambda a: a == expected)
+    assert sorted((r.id, r.note) for r in under_way.collect()) == OLD
+
+
+def test_empty_source_creates_an_empty_table(spark, scratch):
+    assert not wh.replace_table(rows(spark, (1, 1, "a")).limit(0), f"{scratch}/t")
+    assert stored(spark, f"{scratch}/t") == []
+    replaced(spark, f"{scratch}/t")
+    assert not wh.replace_table(rows(spark, (1, 1, "a")).limit(0), f"{scratch}/t")
+    assert stored(spark, f"{scratch}/t") == [(1, "new")]
 
 
 def test_deletes_by_date(spark, scratch):
