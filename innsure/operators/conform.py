@@ -106,6 +106,12 @@ def conform_source_types(df: DataFrame, source_types: Mapping[str, str]) -> Data
     ])
 
 
+def conform_found_types(df: DataFrame) -> DataFrame:
+    """Cast each column by the same map, from the type that the source itself has."""
+    found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return conform_source_types(df, {c: t for c, t in found.items() if t.split("(")[0] in SOURCE_TYPE_MAP})
+
+
 def name_rule_type(name: str, current: T.DataType, overrides: Mapping[str, str] | None = None) -> T.DataType | str:
     """Type for a mart column by its name. Later rules override earlier ones:
     a name containing ``date`` is a date, containing ``time`` a timestamp, and

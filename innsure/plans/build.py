@@ -18,7 +18,7 @@ def mart_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/marts/{name}"
 
 
-def build_marts(spark: SparkSession, source_root: str, warehouse: str, run_date: dt.date | str,
+def build_marts(spark: SparkSession, source: str | SourceTables, warehouse: str, run_date: dt.date | str,
                 specs: Sequence[MartSpec] = MART_SPECS,
                 threshold: int = mt.DEFAULT_FULL_REFRESH_MAX_ROWS,
                 lookback_days: int = mt.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -30,7 +30,7 @@ def build_marts(spark: SparkSession, source_root: str, warehouse: str, run_date:
     evaluates at most three times: the bounded size probe, the write, and the
     reconciliation count (skipped when the probe already gave the exact count).
     """
-    src = SourceTables(spark, source_root)
+    src = SourceTables.of(spark, source)
     models = {spec.name: spec.build(src) for spec in specs}
 
     def refresh(spec: MartSpec) -> tuple[str, int]:

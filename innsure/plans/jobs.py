@@ -22,6 +22,7 @@ from innsure.operators.conform import (date_spine, exclude_patterns, filter_date
                                        mask_sensitive, null_sentinels, stamp_run_date)
 from innsure.plans import marts, views
 from innsure.plans.build import build_marts, mart_path
+from innsure.plans.claim_changes import build_claim_rows, refresh_changed_claims
 from innsure.plans.replication import (REPLICATION_SPECS, replay_days, replica_path, replicate_all,
                                        replicate_table)
 from innsure.plans.settlement import insurer_loss_ratio as settlement_months
@@ -205,6 +206,38 @@ def sql_text_mart(spark: SparkSession, root: str, warehouse: str | None = None,
     return wh.read_table(spark, mart_path(store, mart.name))
 
 
+#: The same mart before and after its user asks for other columns.
+POLICY_CODES = SqlMart("policy_status", """
+    select id as policy_id, created_at as policy_time, status, code from policies where created_at < :until
+""", "policy_time")
+POLICY_COUNTRIES = SqlMart("policy_status", """
+    select p.id as policy_id, p.created_at as policy_time, p.status, b.country_id, :run_date as sent_time
+    from policies p left join bookings b on b.id = p.booking_id
+    where p.created_at < :until
+""", "policy_time")
+
+
+def changed_sql_mart(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """A mart whose SELECT changes between its runs at the ends of May and June 2024: June's run
+    builds it anew with all history, July's replaces June and July only."""
+    store = _warehouse(spark, warehouse, "changed-sql-mart")
+    for mart, run_date in ((POLICY_CODES, dt.date(2024, 5, 31)), (POLICY_COUNTRIES, dt.date(2024, 6, 30)), (POLICY_COUNTRIES, dt.date(2024, 7, 31))):
+        until = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
+        refresh_sql_mart(spark, root, store, mart, run_date, values={"until": until, "run_date": run_date})
+    return wh.read_table(spark, mart_path(store, POLICY_COUNTRIES.name))
+
+
+def refresh_claims_by_change(spark: SparkSession, root: str, warehouse: str | None = None,
+                             run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Bring the stored claim rows up to the end of the run date, computing only claims with a
+    change that day. Without stored rows, those of the day's beginning are built first."""
+    path = mart_path(_warehouse(spark, warehouse, "claim-changes"), "claim_rows")
+    if not wh.table_exists(spark, path):
+        build_claim_rows(_src(spark, root), path, run_date)
+    refresh_changed_claims(_src(spark, root), path, run_date)
+    return wh.read_table(spark, path)
+
+
 def mart_grain_report(spark: SparkSession, root: str) -> DataFrame:
     return views.mart_grain_report(_src(spark, root))
 

@@ -2,9 +2,9 @@
 
 A table is replicated in full, or by day: the rows created or updated on the
 run date, merged into the replica by key. Every replica is conformed the same
-way: read with its declared schema, secret columns masked, timestamps cut to
-whole seconds. A replica whose schema drifted from its source is recreated
-and reloaded with all history.
+way: column types mapped from those the source has, secret columns masked,
+timestamps cut to whole seconds. Each run compares the source's columns with
+the replica's; if they drifted, the replica is recreated and reloaded with all history.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from innsure.functions.temporal import as_date, before_day, on_days
 from innsure.operators import maintenance as mt
-from innsure.operators.conform import format_temporals, mask_sensitive
+from innsure.operators.conform import conform_found_types, format_temporals, mask_sensitive
 from innsure.sources import warehouse as wh
 from innsure.sources.scans import scan_table_day
-from innsure.sources.tables import read_source
+from innsure.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +58,9 @@ REPLICATION_SPECS: tuple[ReplicationSpec, ...] = (
 
 
 def conform_replica(df: DataFrame) -> DataFrame:
-    """Mask secret columns and cut timestamps to whole seconds, as replicas store them."""
-    return format_temporals(mask_sensitive(df))
+    """Map column types, mask secret columns and cut timestamps to whole seconds, as replicas
+    store them."""
+    return format_temporals(mask_sensitive(conform_found_types(df)))
 
 
 def replicate_full(source: DataFrame, replica: str) -> bool:
@@ -70,6 +71,19 @@ def replicate_full(source: DataFrame, replica: str) -> bool:
     return wh.replace_table(conform_replica(source), replica)
 
 
+def drifted(source: DataFrame, replica: str) -> bool:
+    """Whether a stored replica's columns are no longer those of its source."""
+    stored = wh.stored_schema(source.sparkSession, replica)
+    return stored is not None and mt.schema_drifted(conform_replica(source).schema, stored)
+
+
+def reload_history(source: DataFrame, replica: str, spec: ReplicationSpec, run_date: dt.date | str) -> bool:
+    """Recreate the replica from every source row dated up to the run date, the newest per key."""
+    history = source.where(before_day(spec.date_column, as_date(run_date) + dt.timedelta(days=1)))
+    newest = conform_replica(mt.dedupe_batch(history, spec.keys, spec.date_column))
+    return wh.replace_table(mt.partitioned(newest, spec.date_column), replica, mt.DAY)
+
+
 def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_date: dt.date | str) -> bool:
     """Merge the run day's rows into the replica, newest version per key.
 
@@ -82,11 +96,8 @@ def replicate_day(source: DataFrame, replica: str, spec: ReplicationSpec, run_da
     d = as_date(run_date)
     # The newest version is chosen on the source's own times, before they are
     # cut to seconds, so versions within one second never tie.
-    if wh.table_exists(spark, replica) and mt.schema_drifted(conform_replica(source).schema,
-                                                              wh.stored_schema(spark, replica)):
-        history = source.where(before_day(spec.date_column, d + dt.timedelta(days=1)))
-        newest = conform_replica(mt.dedupe_batch(history, spec.keys, spec.date_column))
-        return wh.replace_table(mt.partitioned(newest, spec.date_column), replica, mt.DAY)
+    if drifted(source, replica):
+        return reload_history(source, replica, spec, d)
     batch = scan_table_day(source, spec.date_column, d)
     if batch.isEmpty():
         return False
@@ -107,12 +118,16 @@ def replica_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/replica/{table}"
 
 
-def replicate_table(spark: SparkSession, source_root: str, warehouse: str, spec: ReplicationSpec,
-                    run_date: dt.date | str) -> bool:
-    source = read_source(spark, source_root, spec.table)
+def replicate_table(spark: SparkSession, source: str | SourceTables, warehouse: str, spec: ReplicationSpec,
+                    run_date: dt.date | str, history_first: bool = False) -> bool:
+    """Replicate one table. With ``history_first``, a day table without a replica loads all rows
+    up to the run date instead of that day's."""
+    source = SourceTables.of(spark, source).as_found(spec.table)
     replica = replica_path(warehouse, spec.table)
     if spec.date_column is None:
         return replicate_full(source, replica)
+    if history_first and not wh.table_exists(spark, replica):
+        return reload_history(source, replica, spec, run_date)
     return replicate_day(source, replica, spec, run_date)
 
 
@@ -120,8 +135,9 @@ def replica_rows(spark: SparkSession, replica: str) -> int:
     return wh.read_table(spark, replica).count() if wh.table_exists(spark, replica) else 0
 
 
-def replicate_all(spark: SparkSession, source_root: str, warehouse: str, run_date: dt.date | str,
-                  specs: Sequence[ReplicationSpec] = REPLICATION_SPECS, parallelism: int = 4) -> DataFrame:
+def replicate_all(spark: SparkSession, source: str | SourceTables, warehouse: str, run_date: dt.date | str,
+                  specs: Sequence[ReplicationSpec] = REPLICATION_SPECS, parallelism: int = 4,
+                  history_first: bool = False) -> DataFrame:
     """Replicate every listed table for the run date; returns ``(table_name, load_mode, rows)``.
 
     Tables are independent Spark jobs submitted from a few driver threads. A
@@ -129,7 +145,7 @@ def replicate_all(spark: SparkSession, source_root: str, warehouse: str, run_dat
     """
     def one(spec: ReplicationSpec):
         try:
-            replicate_table(spark, source_root, warehouse, spec, run_date)
+            replicate_table(spark, source, warehouse, spec, run_date, history_first)
             return spec.table, spec.load_mode, replica_rows(spark, replica_path(warehouse, spec.table))
         except Exception:
             log.exception("replication of %s failed", spec.table)
@@ -182,10 +198,14 @@ def replay_days(source: DataFrame, replica: str, spec: ReplicationSpec, first: d
     NULL key fail it. One more job plans, per day, the replica days holding
     the previous versions of its keys (:func:`_previous_days`). Each day is
     then one staged write of just those days, reading only that day's
-    increment partition. Days without rows are skipped.
+    increment partition. Days without rows are skipped. If the source's columns drifted from
+    the replica's, the first day reloads all history instead.
     """
     spark = source.sparkSession
     first, last = as_date(first), as_date(last)
+    if drifted(source, replica):
+        reload_history(source, replica, spec, first)
+        return 1 + (replay_days(source, replica, spec, first + dt.timedelta(days=1), last) if first < last else 0)
     keys = list(spec.keys)
     plan = _previous_days(source, replica, spec, first, last)
     if not plan:

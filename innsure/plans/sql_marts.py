@@ -49,11 +49,12 @@ def sql_model(spark: SparkSession, root: str, text: str, values: Mapping[str, ob
 def refresh_sql_mart(spark: SparkSession, root: str, warehouse: str, mart: SqlMart, run_date: dt.date,
                      lookback_days: int = mt.DEFAULT_LOOKBACK_DAYS, values: Mapping[str, object] | None = None) -> DataFrame:
     """Build the mart, or replace its days from `lookback_days` before the run date on, and
-    return the stored report of its model and table row counts."""
+    return the stored report of its model and table row counts. A mart whose SELECT has other
+    columns than it stores is built anew, with all history."""
     model, path = sql_model(spark, root, mart.text, values), mart_path(warehouse, mart.name)
-    if wh.table_exists(spark, path):
-        mt.refresh_lookback(model, path, mart.refresh_column, run_date, lookback_days)
-    else:
+    if mt.schema_drifted(model.schema, wh.stored_schema(spark, path)):
         wh.replace_table(mt.partitioned(model, mart.refresh_column), path, mt.DAY, allow_empty=True)
+    else:
+        mt.refresh_lookback(model, path, mart.refresh_column, run_date, lookback_days)
     report = reconcile_counts(spark, {mart.name: model}, {mart.name: path}, {mart.name: model.count()})
     return write_report(report, f"{warehouse.rstrip('/')}/reports/{mart.name}")

@@ -1,13 +1,15 @@
 """Declared schemas of the operational source tables and readers for them.
 
-Jobs read every source with its declared schema instead of inferring one, so a
-changed source surfaces as a read error or as schema drift rather than as a
-silently different type. Each table is one Parquet dataset named
+Marts read every source with its declared schema instead of inferring one, so a
+changed source surfaces as a read error rather than as a silently different type.
+Replication reads sources as they are found, to notice what changed in them. Each table is one Parquet dataset named
 ``<root>/<table>.parquet`` (a file or a folder of files).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,20 +79,34 @@ def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(source_path(root, table))
 
 
+def read_source_as_found(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Read one source table with all columns and types that its files have now."""
+    return spark.read.option("mergeSchema", True).parquet(source_path(root, table))
+
+
 class SourceTables:
     """Lazy, declared-schema access to the source tables under one root.
 
     ``SourceTables(spark, root).claims`` reads ``<root>/claims.parquet``. Nothing
     is read until a job runs an action, so a job pays only for the columns and
-    rows its plan keeps.
+    rows its plan keeps. ``given`` replaces tables by DataFrames, such as replicas.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.given = dict(given or {})
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | SourceTables) -> SourceTables:
+        """The tables under a folder, unless they are given as such already."""
+        return cls(spark, source) if isinstance(source, str) else source
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.root, name)
+        return self.given[name] if name in self.given else read_source(self.spark, self.root, name)
+
+    def as_found(self, name: str) -> DataFrame:
+        return self.given[name] if name in self.given else read_source_as_found(self.spark, self.root, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:

@@ -36,6 +36,8 @@ JOBS = {
     "mart_grain_report": jobs.mart_grain_report,
     "insurer_loss_ratio": jobs.insurer_loss_ratio,
     "sql_text_mart": jobs.sql_text_mart,
+    "sql_mart_changed_select": jobs.changed_sql_mart,
+    "refresh_claims_by_change": jobs.refresh_claims_by_change,
     "model_row_count": jobs.model_row_count,
     "model_first_date": jobs.model_first_date,
     "labelled_counts": jobs.labelled_source_counts,
