@@ -225,16 +225,13 @@ def choose_strategy(rows: int, threshold: int) -> str:
 def refresh_auto(model: DataFrame, path: str, column: str, run_date: dt.date | str,
                  threshold: int = DEFAULT_FULL_REFRESH_MAX_ROWS,
                  lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> tuple[str, int]:
-    """Refresh a day-partitioned mart by the model's size and return (strategy, model rows
-    seen, capped at threshold + 1).
+    """Refresh a day-partitioned mart by the model's size and return (strategy, model rows).
 
-    The size probe is ``limit(threshold + 1).count()``: for a mart that starts
-    from a left-joined driving table the limit is pushed to that table's scan.
-    Up to the threshold the mart is replaced whole; above it a drifted or
+    Rows are counted where they arise, and only counts are sent on. Up to the threshold the mart is replaced whole; above it a drifted or
     missing mart is backfilled and an unchanged one refreshed over the window.
     """
     spark = model.sparkSession
-    seen = model.limit(threshold + 1).count()
+    seen = model.count()
     strategy = choose_strategy(seen, threshold)
     if strategy == "full":
         full_refresh(model, path, column)

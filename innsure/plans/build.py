@@ -26,9 +26,8 @@ def build_marts(spark: SparkSession, source: str | SourceTables, warehouse: str,
     :func:`innsure.operators.maintenance.refresh_auto`), each stored partitioned by the
     day of its refresh column, then store and return the count reconciliation report.
 
-    The marts refresh concurrently, as independent Spark jobs. A model
-    evaluates at most three times: the bounded size probe, the write, and the
-    reconciliation count (skipped when the probe already gave the exact count).
+    The marts refresh concurrently, as independent Spark jobs. A model evaluates twice: for its
+    size, which the report uses, too, and for the write.
     """
     src = SourceTables.of(spark, source)
     models = {spec.name: spec.build(src) for spec in specs}
@@ -40,6 +39,6 @@ def build_marts(spark: SparkSession, source: str | SourceTables, warehouse: str,
     # The marts are independent tables: their jobs are submitted together.
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
         outcomes = dict(zip([s.name for s in specs], pool.map(refresh, specs)))
-    known = {name: seen for name, (_, seen) in outcomes.items() if seen <= threshold}
+    known = {name: rows for name, (_, rows) in outcomes.items()}
     report = reconcile_counts(spark, models, {s.name: mart_path(warehouse, s.name) for s in specs}, known)
     return write_report(report, f"{warehouse.rstrip('/')}/reports/mart_reconciliation")
