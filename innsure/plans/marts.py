@@ -145,7 +145,7 @@ def mart_revised(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKER
     rows = join_fanout(policies, [
         _product_lines(src, lookups),
         _covered_users(src),
-        user_links_by_policy(live, src.user_policies, "policy_number").withColumnRenamed("user_id", "qapp_user_id"),
+        user_links_by_policy(live, src.user_policies, "policy_number").withColumnRenamed("user_id", "app_user_id"),
         endorsements_by_policy(live, src.endorsments),
         payments_by_policy(live, src.transaction_histories),
     ], "policy_id", bounded=[3])
@@ -174,7 +174,7 @@ def mart_revised(src: SourceTables, markers: Sequence[str] = DEFAULT_TEST_MARKER
         F.col("insurance_old_number").alias("insurance_old_policy_number"), "booker_name", "booker_phone",
         F.col("code").alias("booking_code"), F.col("amount").alias("booking_price"), "days", "room",
         *_details(), "payment_time", "category", "city", "sales_channel", "sales_channel_name",
-        "last_endorse_time", "endorsment_type", "endorse_started_time", "qapp_user_id",
+        "last_endorse_time", "endorsment_type", "endorse_started_time", "app_user_id",
     )
 
 
