@@ -13,7 +13,7 @@ from typing import Any
 _held: dict[str, Any] = {}
 
 #: Bytes that a worker's remembered results may take, and characters of the longest text remembered.
-REMEMBERED_BYTES, LONGEST = 60_000_000, 64
+REMEMBERED_BYTES, LONGEST = 40_000_000, 64
 
 
 def held[T](build: Callable[..., T], *args: object) -> T:
