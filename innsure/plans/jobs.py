@@ -20,7 +20,7 @@ from innsure.operators import maintenance as mt
 from innsure.operators.aggregates import approx_distinct, first_date, labelled_count, row_count, union_all
 from innsure.operators.conform import (date_spine, exclude_patterns, filter_date_range, format_temporals,
                                        mask_sensitive, null_sentinels, stamp_run_date)
-from innsure.plans import marts, views
+from innsure.plans import closing, marts, views
 from innsure.plans.build import build_marts, mart_path
 from innsure.plans.claim_changes import build_claim_rows, refresh_changed_claims
 from innsure.plans.replication import (REPLICATION_SPECS, replay_days, replica_path, replicate_all,
@@ -188,6 +188,23 @@ def insurer_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
     return settlement_months(_src(spark, root))
 
 
+def earned_premium_by_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Premium spread over the nights of each stay, by insurer, country, month of sale and of stay.
+
+    Lines without a premium, a start date or at least one day earn nothing; they are stored
+    in a table of their own, and their number is logged.
+    """
+    lines = closing.night_lines(_src(spark, root))
+    path = f"{_warehouse(spark, warehouse, 'closing')}/quarantine/lines_without_nights"
+    wh.replace_table(lines.where("not earnable").drop("earnable"), path, allow_empty=True)
+    LOG.warning("%d product lines earn no premium: %s", wh.read_table(spark, path).count(), path)
+    return closing.earned_premium_by_month(lines)
+
+
+def claims_at_month_end(spark: SparkSession, root: str) -> DataFrame:
+    return closing.claims_at_month_end(_src(spark, root))
+
+
 #: A mart as a user writes it: policies with their booking's country and amount.
 ISSUED_POLICIES = SqlMart("issued_policies", """
     select p.id as policy_id, p.created_at as policy_time, p.status, b.country_id, b.amount

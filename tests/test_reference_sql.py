@@ -35,6 +35,8 @@ JOBS = {
     "claims_payout_view": jobs.claims_payout_view,
     "mart_grain_report": jobs.mart_grain_report,
     "insurer_loss_ratio": jobs.insurer_loss_ratio,
+    "earned_premium_by_month": jobs.earned_premium_by_month,
+    "claims_at_month_end": jobs.claims_at_month_end,
     "sql_text_mart": jobs.sql_text_mart,
     "sql_mart_changed_select": jobs.changed_sql_mart,
     "refresh_claims_by_change": jobs.refresh_claims_by_change,
@@ -64,7 +66,8 @@ def test_job_matches_reference_sql(spark, sf01, name):
 
 @pytest.mark.parametrize("name", ["extract_booking_details", "latest_endorsement_per_type", "current_claims",
                                   "claims_payout_view", "mart_grain_report", "convert_to_usd",
-                                  "insurer_loss_ratio", "sql_text_mart"])
+                                  "insurer_loss_ratio", "sql_text_mart", "earned_premium_by_month",
+                                  "claims_at_month_end"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     # The odd-row tables add NULLs, repeated rows and repeated keys.
     assert_same_rows(JOBS[name](spark, odd), duck(odd, query(name)))
