@@ -9,17 +9,16 @@ its reducer as one row per map task rather than as one enormous group.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key holding more rows than this in one child table of a fan-out join is
-# joined over several tasks instead of one (see join_fanout). Candidates are
-# keys above HOT_KEY_SHARE of a child's rows; HOT_KEY_SALTS tasks share a hot key.
-HOT_KEY_ROWS = 1_000_000
-HOT_KEY_SHARE = 0.01
-HOT_KEY_SALTS = 32
+from innsure.workspace import new_run_dir
+
+# Joined rows of one key that a single task of a fan-out join makes at most; a key
+# with more is dealt to several tasks (see join_fanout).
+KEY_PART_ROWS = 1_000_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None,
@@ -65,77 +64,84 @@ def _left_chain(parent: DataFrame, children: Sequence[DataFrame], key: str) -> D
     return out
 
 
-def hot_keys(children: Sequence[DataFrame], key: str, min_rows: int,
-             share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding more than ``min_rows`` rows of one of ``children``.
+def large_keys(sides: Sequence[DataFrame], key: str, part_rows: int = KEY_PART_ROWS) -> DataFrame:
+    """Keys with more than ``part_rows`` combinations of their rows in ``sides``.
 
-    Candidates come from a one-pass frequent-items sketch per child (keys
-    above ``share`` of its rows; no shuffle); their exact counts are then taken
-    over the candidates alone. At most ``1 / share`` candidates per child reach
-    the driver, so the list is bounded whatever the data.
+    Rows are counted per key and side, inside each task first. ``cuts`` says into how many parts
+    each side's rows of the key are cut, so that a combination of parts makes about
+    ``part_rows`` rows; ``counts`` holds the rows themselves. Keys missing from the first side drop.
     """
-    def one(child: DataFrame) -> list:
-        column = child.select(key)
-        candidates = [v for v in column.stat.freqItems([key], share).first()[0] if v is not None]
-        if not candidates:
-            return []
-        counts = (column.where(F.col(key).isin(candidates)).groupBy(key).count()
-                  .where(F.col("count") > F.lit(min_rows)).collect())
-        return [r[0] for r in counts]
+    rows = [s.select(key, *[F.lit(int(i == j)).alias(f"n{j}") for j in range(len(sides))]) for i, s in enumerate(sides)]
+    counts = reduce(DataFrame.union, rows).where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.array(*[F.sum(f"n{j}") for j in range(len(sides))]).alias("counts"))
+    size = F.aggregate("counts", F.lit(1.0), lambda product, n: product * F.greatest(n, F.lit(1)))
+    # Every side is cut in proportion to the digits of its row count.
+    share = 1 - F.log(F.lit(float(part_rows))) / F.log("size")
+    return counts.withColumn("size", size).where((F.col("size") > part_rows) & (F.col("counts")[0] > 0)).select(
+        key, "counts", F.transform("counts", lambda n: F.ceil(F.pow(F.greatest(n, F.lit(1)), share))).alias("cuts"))
 
-    # The children are checked by independent jobs, submitted together.
-    with ThreadPoolExecutor(max_workers=max(1, len(children))) as pool:
-        found = list(pool.map(one, children))
-    return sorted({k for keys in found for k in keys})
 
+def _dealt(side: DataFrame, position: int, large: DataFrame, key: str) -> DataFrame:
+    """Rows of large keys, each once for every ``_cell`` that its part of the side belongs to.
 
-def _with_placeholders(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
-    """``child`` plus one all-NULL row for each parent key it lacks, so an inner join
-    with it keeps every parent row as a left join would."""
-    missing = parent_keys.join(child.select(key).distinct(), key, "left_anti")
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields if f.name != key]
-    return child.unionByName(missing.select(key, *nulls))
+    A cell is one combination of the sides' parts, numbered like digits of a number.
+    A key without rows in the side gets one row of NULLs.
+    """
+    # Equal rows are numbered, so that they do not all fall into one part.
+    columns = [F.col(f"`{c}`") for c in side.columns]
+    kept = side.join(large.select(key), key, "left_semi").groupBy(*columns).count()
+    numbered = kept.select(*columns, F.explode(F.sequence(F.lit(1), "count")).alias("_copy"))
+    absent = large.where(F.col("counts")[position] == 0).select(key)
+    rows = numbered.unionByName(absent, allowMissingColumns=True).join(large, key)
+    product = lambda cuts: F.aggregate(cuts, F.lit(1).cast("long"), lambda a, n: a * n)
+    cut, below = F.col("cuts")[position], product(F.slice("cuts", 1, position))
+    part = F.pmod(F.xxhash64(*columns, "_copy"), cut)
+    placed = rows.select(*columns, part.alias("_part"), cut.alias("_cut"), below.alias("_below"), (product("cuts") / cut).cast("long").alias("_others"))
+    cell = lambda i: F.floor(i / F.col("_below")) * F.col("_below") * F.col("_cut") + F.col("_part") * F.col("_below") + i % F.col("_below")
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_others") - 1), cell)
+    return placed.select(*columns, F.explode(cells).alias("_cell"))
+
+
+def _whole(side: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """All rows of large keys in every cell."""
+    cells = F.aggregate("cuts", F.lit(1).cast("long"), lambda a, n: a * n)
+    return side.join(large.select(key, F.explode(F.sequence(F.lit(0).cast("long"), cells - 1)).alias("_cell")), key)
 
 
 def join_fanout(parent: DataFrame, children: Sequence[DataFrame], key: str,
-                hot_key_rows: int | None = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS,
-                bounded: Sequence[int] = ()) -> DataFrame:
+                part_rows: int | None = KEY_PART_ROWS, bounded: Sequence[int] = ()) -> DataFrame:
     """One-to-many left joins of several child tables on one key: each parent row is
     repeated once per combination of its children's rows, or kept once with NULLs
     for a child it has none of.
 
     All joins share ``key``, so Spark shuffles each input once by it and never
-    reshuffles the multiplied rows. A key holding more than ``hot_key_rows``
-    rows of a child (see :func:`hot_keys`) would put all of its combinations in
-    one task; those keys are instead joined on ``(key, salt)``: the child with
-    the most rows of them is spread over ``salts`` tasks and the parent and the
-    other children are repeated for each salt. Their joins are inner joins
-    against children padded with one NULL row per missing key, which gives
-    exactly the left-join result. ``hot_key_rows=None`` skips the check, and
-    children whose positions are listed in ``bounded`` (a few rows per key by
-    construction, such as a newest-row-per-type reduction) are not checked.
+    reshuffles the multiplied rows. A key with more than ``part_rows`` combinations would
+    make all of them in one task. Its rows are instead cut into parts on every side, and each
+    combination of parts is joined by itself, with the same result.
+
+    Finding such keys reads the key columns once, when this function is called. They are
+    stored in the shared folder, so however many there are, Spark knows their size and none
+    passes through the driver. ``part_rows=None`` skips this. Children whose positions
+    are in ``bounded`` (a few rows per key by construction, such as a
+    newest-row-per-type reduction) count as one row.
     """
-    checked = [c for i, c in enumerate(children) if i not in set(bounded)]
-    hot = [] if hot_key_rows is None else hot_keys(checked, key, hot_key_rows)
-    if not hot:
+    if part_rows is None:
+        return _left_chain(parent, children, key)
+    spark = parent.sparkSession
+    sides = [parent, *children]
+    few = [i + 1 for i in bounded]
+    path = new_run_dir(spark, "large-keys")
+    large_keys([s.where(F.lit(i not in few)) for i, s in enumerate(sides)], key, part_rows).write.parquet(path)
+    large = spark.read.parquet(path)
+    if large.isEmpty():
         return _left_chain(parent, children, key)
-    is_hot = F.col(key).isin(hot)
-    cold = _left_chain(parent.where(~is_hot | F.col(key).isNull()), [c.where(~is_hot) for c in children], key)
-    hot_parent = parent.where(is_hot)
-    hot_children = [c.where(is_hot) for c in children]
-    sizes = [c.count() for c in hot_children]
-    spread = sizes.index(max(sizes))
-    keys = hot_parent.select(key).distinct()
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    out = hot_parent.withColumn("_salt", every_salt)
-    for i, child in enumerate(hot_children):
-        padded = _with_placeholders(child, keys, key)
-        if i == spread:
-            padded = padded.withColumn("_salt", F.pmod(F.xxhash64(*padded.columns), F.lit(salts)).cast("int"))
-        else:
-            padded = padded.withColumn("_salt", every_salt)
-        out = out.join(padded, [key, "_salt"], "inner")
-    return cold.unionByName(out.drop("_salt"))
+    rest = [s.join(large.select(key), key, "left_anti") for s in sides]
+    out = _dealt(parent, 0, large, key)
+    for i, child in enumerate(children, 1):
+        # A bounded child is not cut: every cell has all of its rows, so a left join is exact.
+        rows = _whole(child, large, key) if i in few else _dealt(child, i, large, key)
+        out = out.join(rows, [key, "_cell"], "left" if i in few else "inner")
+    return _left_chain(rest[0], rest[1:], key).unionByName(out.drop("_cell"))
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

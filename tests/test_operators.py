@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +12,7 @@ from innsure.operators import maintenance as mt
 from innsure.operators.aggregates import approx_distinct, first_date, labelled_count, row_count, union_all
 from innsure.operators.conform import (conform_by_name, conform_source_types, date_spine, mask_sensitive,
                                        name_rule_type, null_sentinels, warehouse_type)
-from innsure.operators.relational import existing_rows, latest_per_key, new_rows
+from innsure.operators.relational import _dealt, existing_rows, join_fanout, large_keys, latest_per_key, new_rows
 
 T10 = dt.datetime(2024, 1, 1, 10)
 T11 = dt.datetime(2024, 1, 1, 11)
@@ -140,13 +141,27 @@ def _fanout_case(spark):
     return parent, [lines, users]
 
 
-def test_fanout_salts_hot_keys_and_matches_plain_left_joins(spark):
-    from innsure.operators.relational import _left_chain, hot_keys, join_fanout
+def _rows(df):
+    return sorted(tuple(r) for r in df.fillna(-1).fillna("-").collect())
+
+
+@pytest.mark.parametrize("bounded", [[], [1]])
+@pytest.mark.parametrize("part_rows", [2, 7, 50, 10_000, None])
+def test_fanout_equals_plain_left_joins_however_keys_are_cut(spark, part_rows, bounded):
     parent, children = _fanout_case(spark)
-    assert hot_keys(children, "k", 50) == [1]
-    expected = sorted(tuple(r) for r in _left_chain(parent, children, "k").fillna(-1).collect())
-    salted = join_fanout(parent, children, "k", hot_key_rows=50, salts=4)
-    assert "_salt" not in salted.columns
-    assert sorted(tuple(r) for r in salted.fillna(-1).collect()) == expected
-    plain = join_fanout(parent, children, "k", hot_key_rows=None)
-    assert sorted(tuple(r) for r in plain.fillna(-1).collect()) == expected
+    expected = _rows(parent.join(children[0], "k", "left").join(children[1], "k", "left"))
+    joined = join_fanout(parent, children, "k", part_rows=part_rows, bounded=bounded)
+    assert joined.columns == ["k", "p", "line", "user"]
+    assert _rows(joined) == expected
+
+
+def test_fanout_deals_a_large_key_to_several_tasks(spark):
+    # Made-up rows: one key has 2,000 rows in each child, all equal in the second.
+    parent = spark.createDataFrame([(1,), (2,)], "k long")
+    left = spark.range(2_000).select(F.lit(1).cast("long").alias("k"), "id")
+    right = spark.range(2_000).select(F.lit(1).cast("long").alias("k"), F.lit("same").alias("user"))
+    cells = _dealt(left, 1, large_keys([parent, left, right], "k", 40_000), "k").groupBy("_cell").count().collect()
+    assert len(cells) >= 100 and max(r["count"] for r in cells) < 2_000 / 5
+    joined = join_fanout(parent, [left, right], "k", part_rows=40_000)
+    assert joined.groupBy("k").count().sort("k").collect() == [(1, 4_000_000), (2, 1)]
+    assert joined.where("k = 1").groupBy("id").count().where("count <> 2000").isEmpty()
