@@ -27,7 +27,10 @@ BOOKING_DETAIL_PATHS: Mapping[str, str] = {
 
 
 def parse_json_lenient(text: str | Column) -> Column:
-    """VARIANT of the text, or NULL when the text is NULL or not valid JSON."""
+    """VARIANT of the text, or NULL when the text is NULL or not valid JSON.
+
+    An object that repeats a key is invalid, unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``; the last value then counts."""
     c = F.col(text) if isinstance(text, str) else text
     # The parser stops behind the first value. Text after it shows when the whole stands inside
     # an array and inside an object, where no such text is valid in both.

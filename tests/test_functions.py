@@ -136,3 +136,13 @@ def test_json_with_text_behind_it_is_invalid(spark):
 def test_exact_times_have_no_newline_behind_them(spark):
     df = spark.createDataFrame([("2024-01-02 03:04:05",), ("2024-01-02 03:04:05\n",)], "t string")
     assert [r[0] is not None for r in df.select(parse_exact_seconds("t")).collect()] == [True, False]
+
+
+def test_repeated_json_keys_take_the_last_value_where_the_session_allows_them(spark):
+    df = spark.createDataFrame([('{"city": "a", "city": "b", "totalBookingPrice": 45000000.0}',)], "details string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        row = df.select(parse_json_lenient("details").alias("d")).select(*json_text_fields("d")).first()
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert (row.city, row.total_booking_price) == ("b", "45000000.0")
