@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import re
+from codecs import charmap_decode
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,6 +28,7 @@ LATIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f
 #: the code points from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+SPELLING = "".join(chr(BYTE_CHARS.get(b, b)) for b in range(256))
 
 
 class TextEncoder:
@@ -51,13 +54,18 @@ class TextEncoder:
         """Ids of one lower-case word of letters, straight from the library's merge model."""
         known = self.memory.results
         if word not in known:
-            tokens = self.library.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARS))
-            known[word] = b"".join(t.id.to_bytes(4, "little") for t in tokens)
+            # ASCII letters stand for themselves.
+            spelled = word if word.isascii() else charmap_decode(word.encode(), "strict", SPELLING)[0]
+            ids = [t.id for t in self.library.model.tokenize(spelled)]
+            known[word] = pack(f"<{len(ids)}I", *ids)
         return known[word]
 
     def _learn(self, chunks: set[str]) -> None:
         known, others = self.memory.results, []
         for chunk in chunks:
+            if chunk.isascii() and chunk.isalpha():
+                known[chunk] = self._word(chunk.lower())
+                continue
             latin = LATIN.fullmatch(chunk)
             if latin and (not latin[2] or latin[2] in known):
                 known[chunk] = self._word(latin[1].lower()) + known.get(latin[2], b"")

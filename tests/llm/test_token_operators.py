@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from innsure.llm.packing import balanced_steps, pack_documents, pack_lengths
 from innsure.llm.token_counts import count_tokens
 from innsure.llm.token_files import PerfectHash, find_documents, read_documents, write_token_files
+from innsure.llm.token_ids import TextEncoder
 
 __all__ = ["no_docs", "odd_docs"]
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -96,3 +97,11 @@ def test_empty_tables(spark, no_docs, scratch):
     write_token_files(no_docs, f"{scratch}/none", WORD_BPE, files=2)
     keys = spark.createDataFrame([(1, 0)], "key long, copy long")
     assert read_documents(spark, f"{scratch}/none", find_documents(spark, f"{scratch}/none", keys)).count() == 0
+
+
+def test_words_are_spelled_as_the_library_does():
+    library, encoder = Tokenizer.from_file(WORD_BPE), TextEncoder(WORD_BPE)
+    # Made-up words: ASCII, accented, of every Latin letter that is read by words, and punctuated.
+    latin = "".join(chr(c) for c in range(0xC0, 0x250) if chr(c).isalpha())
+    for text in ("Word", "WORD word", "Ünïcødé ünïcødé", latin, " ".join(latin), "don't, (stop)!", "don't é's Ab.", "a1b2 x"):
+        assert list(np.frombuffer(encoder.ids(text), "<u4")) == library.encode(text, add_special_tokens=False).ids, text
