@@ -80,3 +80,19 @@ def test_every_column(spark, mart):
         present = {k: v for k, v in found[8].items() if v is not None}
         constants = {k: v for k, v in EXPECTED[mart].items() if k in present and k not in ("policy_number", "policy_id", "transaction_id")}
         assert present == constants | {"policy_number": "POL-8", "policy_id": 8, "transaction_id": "T-8"} | {k: 0 for k in present if k.endswith("_usd")}
+
+
+@pytest.mark.parametrize("part_rows", [1_000_000, 8])
+def test_packed_policies_give_the_marts_rows(spark, sf001, scratch, part_rows):
+    src = SourceTables(spark, sf001)
+    for name, model in marts.mart_models(src, marts.MART_SPECS, f"{scratch}/packed", part_rows).items():
+        expected = next(s for s in marts.MART_SPECS if s.name == name).build(src)
+        assert model.rows.columns == expected.columns
+        for rows in (model.rows, model.by_day):
+            assert rows.exceptAll(expected).isEmpty() and rows.count() == expected.count() == model.total
+
+
+def test_mart_rows_are_not_shuffled_once_they_multiply(spark, sf001, scratch):
+    for model in marts.mart_models(SourceTables(spark, sf001), marts.MART_SPECS, f"{scratch}/packed").values():
+        plan = model.by_day._jdf.queryExecution().optimizedPlan().toString()
+        assert not model.rebalance and plan.rindex("Generate") < plan.index("RepartitionByExpression")
