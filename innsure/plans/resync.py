@@ -26,10 +26,14 @@ def _range_of(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(HASH_RANGES))
 
 
+def row_checksum(columns: Sequence[str]) -> Column:
+    """Each value counts with its column, so a NULL never stands for a neighbour's."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
 def table_checksums(df: DataFrame, group: Column, columns: Sequence[str]) -> DataFrame:
-    """``part``, ``n`` and ``checksum`` of each group's rows, whatever their order. Each value
-    counts with its column, so a NULL never stands for a neighbour's."""
-    row = F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+    """``part``, ``n`` and ``checksum`` of each group's rows, whatever their order."""
+    row = row_checksum(columns)
     return df.groupBy(group.alias("part")).agg(F.count("*").alias("n"), F.sum(row.cast("decimal(20,0)")).alias("checksum"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from innsure.operators import maintenance as mt
-from innsure.plans.audit import audit_marts
+from innsure.plans.audit import audit_marts, content_differences
 from innsure.plans.reconcile import reconcile_counts, write_report
 from innsure.sources import warehouse as wh
 
@@ -44,3 +44,11 @@ def test_content_audit_finds_changed_values_and_reloads_their_days(spark, scratc
     assert audit() == {1: (2, 2, 1, 1), 3: (1, 1, 1, 1), None: (1, 1, 1, 1), 5: (1, 0, 1, 0), 6: (0, 1, 0, 1)}
     assert sorted(map(repr, wh.read_table(spark, path).collect())) == sorted(map(repr, model.collect()))
     assert audit() == {}
+
+
+def test_content_audit_reads_each_side_once(spark, scratch):
+    spark.range(9).selectExpr("id", "timestamp_seconds(id) at").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    found = content_differences(rows, rows.where("id > 1"), "at")
+    assert [tuple(r)[1:] for r in found.collect()] == [(9, 7, 2, 0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
