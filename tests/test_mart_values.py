@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from innsure.functions.temporal import on_days
 from innsure.plans import marts
 from innsure.sources.tables import SOURCE_SCHEMAS, SourceTables
 
@@ -96,3 +99,16 @@ def test_mart_rows_are_not_shuffled_once_they_multiply(spark, sf001, scratch):
     for model in marts.mart_models(SourceTables(spark, sf001), marts.MART_SPECS, f"{scratch}/packed").values():
         plan = model.by_day._jdf.queryExecution().optimizedPlan().toString()
         assert not model.rebalance and plan.rindex("Generate") < plan.index("RepartitionByExpression")
+
+
+def test_models_of_some_days_pack_only_what_these_need(spark, sf001, scratch):
+    src, window = SourceTables(spark, sf001), (dt.date(2024, 5, 1), dt.date(2024, 6, 30))
+    whole = ["mart_claims"]
+    models = marts.mart_models(src, marts.MART_SPECS, f"{scratch}/packed", days=lambda spec, *_: None if spec.name in whole else window)
+    for s in marts.MART_SPECS:
+        every = s.build(src)
+        expected = every if s.name in whole else every.where(on_days(s.refresh_column, *window))
+        assert models[s.name].total == every.count()
+        assert Counter(models[s.name].by_day.collect()) == Counter(expected.collect())
+    packed = spark.read.parquet(f"{scratch}/packed/policies")
+    assert packed.where(~on_days("created_at", *window) & F.col("n_claims").isNull()).isEmpty()
