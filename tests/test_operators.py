@@ -12,7 +12,7 @@ from innsure.operators import maintenance as mt
 from innsure.operators.aggregates import approx_distinct, first_date, labelled_count, row_count, union_all
 from innsure.operators.conform import (conform_by_name, conform_source_types, date_spine, mask_sensitive,
                                        name_rule_type, null_sentinels, warehouse_type)
-from innsure.operators.relational import _dealt, existing_rows, join_fanout, large_keys, latest_per_key, new_rows
+from innsure.operators.relational import _dealt, existing_rows, join_fanout, large_keys, latest_per_key, new_rows, pack_children, unpack_children
 
 T10 = dt.datetime(2024, 1, 1, 10)
 T11 = dt.datetime(2024, 1, 1, 11)
@@ -165,3 +165,25 @@ def test_fanout_deals_a_large_key_to_several_tasks(spark):
     joined = join_fanout(parent, [left, right], "k", part_rows=40_000)
     assert joined.groupBy("k").count().sort("k").collect() == [(1, 4_000_000), (2, 1)]
     assert joined.where("k = 1").groupBy("id").count().where("count <> 2000").isEmpty()
+
+
+def test_packed_children_of_null_repeated_and_missing_keys(spark):
+    parent = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k long, name string")
+    left = spark.createDataFrame([(1, 10), (1, 10), (1, None), (None, 12), (3, 13)], "k long, x long")
+    right = spark.createDataFrame([(2, "r", T10)], "k long, y string, at timestamp_ntz")
+    packed = pack_children(parent, {"left": left, "right": right}, "k")
+    found = sorted(packed.select("name", "n_left", "n_right", F.col("left").isNull(), F.col("right").isNull()).collect())
+    assert [tuple(r) for r in found] == [
+        ("a", 3, None, False, True), ("a", 3, None, False, True), ("b", None, 1, True, False), ("c", None, None, True, True)]
+    rows = unpack_children(packed.drop("n_left", "n_right"), ["left", "right"])
+    expected = join_fanout(parent, [left, right], "k", part_rows=None)
+    assert rows.columns == expected.columns and rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
+
+
+def test_all_children_are_packed_by_one_grouping_and_one_join(spark):
+    parent = spark.createDataFrame([(1,), (2,)], "k long")
+    children = {name: spark.createDataFrame([(1, 5), (None, 6)], "k long, x long") for name in ("left", "middle", "right")}
+    plan = pack_children(parent, children, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Join"), plan.count("Aggregate"), plan.count("RepartitionByExpression")) == (1, 1, 1)
+    # Each child's rows without a key are left out before the shuffle.
+    assert plan[plan.index("RepartitionByExpression"):].count("Filter isnotnull(k") == 3
